@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.plans import gold, reports, silver
+from ledgerlake.plans import alternate, checks, gold, profiles, reports, silver
 from ledgerlake.sources.tables import read_sources, read_table
 
 
@@ -123,3 +123,157 @@ def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame
 
 def yearly_sales_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.yearly_sales_by_country(star(spark, source_dir))
+
+
+# Quality checks ----------------------------------------------------------------
+
+
+def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = read_sources(spark, source_dir)
+    return checks.check_primary_keys(raw, silver.build_all(raw))
+
+
+def check_untrimmed_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_untrimmed_values(clean_tables(spark, source_dir))
+
+
+def check_product_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_product_cost(silver_products(spark, source_dir))
+
+
+def check_product_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_product_date_order(silver_products(spark, source_dir))
+
+
+def check_sales_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_sales_date_order(silver_sales(spark, source_dir))
+
+
+def check_bronze_due_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_bronze_due_dates(read_table(spark, source_dir, "crm_sales_details"))
+
+
+def check_sales_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_sales_amounts(silver_sales(spark, source_dir))
+
+
+def check_birthdates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_birthdates(silver_demographics(spark, source_dir))
+
+
+def check_creation_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_creation_dates(read_table(spark, source_dir, "crm_cust_info"))
+
+
+def check_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_dimension_keys(star(spark, source_dir))
+
+
+def check_erp_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_erp_ids(clean_tables(spark, source_dir))
+
+
+def check_fact_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_fact_references(star(spark, source_dir))
+
+
+def products_without_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.products_without_category(clean_tables(spark, source_dir))
+
+
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = read_sources(spark, source_dir)
+    clean = silver.build_all(raw)
+    return checks.quality_report(raw, clean, gold.build_star(clean))
+
+
+# Probes ----------------------------------------------------------------------
+
+
+def duplicate_customer_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.duplicate_customer_rows(read_table(spark, source_dir, "crm_cust_info"))
+
+
+def repeated_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.repeated_sales_lines(read_table(spark, source_dir, "crm_sales_details"))
+
+
+def null_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.null_counts(read_sources(spark, source_dir))
+
+
+def order_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.order_date_range(silver_sales(spark, source_dir))
+
+
+def profile_padded_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.profile_padded_values(read_table(spark, source_dir, "crm_cust_info"))
+
+
+def profile_code_domains(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = read_sources(spark, source_dir)
+    return profiles.profile_code_domains(raw, silver.build_all(raw))
+
+
+def profile_code_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.profile_code_mapping(read_sources(spark, source_dir))
+
+
+def find_date_sentinels(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.find_date_sentinels(read_table(spark, source_dir, "crm_sales_details"))
+
+
+def invalid_calendar_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.invalid_calendar_dates(read_table(spark, source_dir, "crm_sales_details"))
+
+
+# Alternate load ------------------------------------------------------------------
+
+
+def alt_clean_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    raw = read_sources(spark, source_dir)
+    return {name: build(raw[table]) for name, (table, build) in alternate.ALT_SILVER_BUILDERS.items()}
+
+
+def alt_silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return alternate.alt_silver_customers(read_table(spark, source_dir, "crm_cust_info"))
+
+
+def alt_silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return alternate.alt_silver_products(read_table(spark, source_dir, "crm_prd_info"))
+
+
+def alt_silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return alternate.alt_silver_sales(read_table(spark, source_dir, "crm_sales_details"))
+
+
+def alt_silver_sales_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
+    return alternate.alt_silver_sales_corrected(read_table(spark, source_dir, "crm_sales_details"))
+
+
+def alt_silver_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
+    return alternate.alt_silver_demographics(read_table(spark, source_dir, "erp_cust_az12"))
+
+
+def alt_silver_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return alternate.alt_silver_locations(read_table(spark, source_dir, "erp_loc_a101"))
+
+
+def alt_silver_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    return alternate.alt_silver_categories(read_table(spark, source_dir, "erp_px_cat_g1v2"))
+
+
+def alt_dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    clean = alt_clean_tables(spark, source_dir)
+    return alternate.alt_dim_customers(
+        clean["alt_silver_customers"], clean["alt_silver_demographics"], clean["alt_silver_locations"]
+    )
+
+
+def alt_dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    clean = alt_clean_tables(spark, source_dir)
+    return alternate.alt_dim_products(clean["alt_silver_products"], clean["alt_silver_categories"])
+
+
+def alt_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return alternate.alt_fact_sales(alt_silver_sales(spark, source_dir))
