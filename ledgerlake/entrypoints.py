@@ -10,8 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.plans import alternate, checks, gold, profiles, reports, silver
-from ledgerlake.sources.tables import read_sources, read_table
+from ledgerlake.plans import alternate, approx, checks, gold, jobs, profiles, reports, silver
+from ledgerlake.session import default_warehouse_root
+from ledgerlake.sinks.warehouse import new_run_id
+from ledgerlake.sources import extracts
+from ledgerlake.sources.tables import read_landing_lines, read_sources, read_table, table_path
+from ledgerlake.streaming import jobs as streams
 
 
 def clean_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -22,10 +26,6 @@ def star(spark: SparkSession, source_dir: str) -> gold.Star:
     return gold.build_star(clean_tables(spark, source_dir))
 
 
-def _without_stamp(df: DataFrame) -> DataFrame:
-    return df.drop("dwh_create_date")
-
-
 # Clean layer ---------------------------------------------------------------
 
 
@@ -277,3 +277,129 @@ def alt_dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def alt_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return alternate.alt_fact_sales(alt_silver_sales(spark, source_dir))
+
+
+# Approximate reports -------------------------------------------------------------
+
+
+def approx_customers_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_customers_per_month(silver_sales(spark, source_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(star(spark, source_dir))
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_top_products(read_table(spark, source_dir, "crm_sales_details"))
+
+
+# Extract readers -------------------------------------------------------------------
+
+
+def parse_customer_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    return extracts.parse_extract(read_landing_lines(spark, source_dir), "crm_cust_info")
+
+
+def parse_product_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    return extracts.parse_extract(read_landing_lines(spark, source_dir), "crm_prd_info")
+
+
+def parse_sales_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    return extracts.parse_extract(read_landing_lines(spark, source_dir), "crm_sales_details")
+
+
+def parse_demographics_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    return extracts.parse_extract(read_landing_lines(spark, source_dir), "erp_cust_az12")
+
+
+def parse_location_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    return extracts.parse_extract(read_landing_lines(spark, source_dir), "erp_loc_a101")
+
+
+def parse_category_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    return extracts.parse_extract(read_landing_lines(spark, source_dir), "erp_px_cat_g1v2")
+
+
+def quarantine_malformed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return extracts.quarantine(read_landing_lines(spark, source_dir))
+
+
+# Jobs that write -------------------------------------------------------------------
+#
+# Each run works in its own folder under the warehouse root, so repeated or
+# concurrent calls never see each other's partial output.
+
+
+def _run_root(spark: SparkSession, job: str) -> str:
+    return f"{default_warehouse_root(spark)}/{job}/{new_run_id()}"
+
+
+def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.load_bronze(spark, read_landing_lines(spark, source_dir), _run_root(spark, "load_bronze"))
+
+
+def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    _, audit = jobs.load_silver(spark, read_sources(spark, source_dir), _run_root(spark, "load_silver"))
+    return audit
+
+
+def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.refresh_warehouse(spark, read_sources(spark, source_dir), _run_root(spark, "refresh_warehouse"))
+
+
+def define_layer_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.define_layer_tables(spark, read_sources(spark, source_dir))
+
+
+def alt_build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    namespace = "alt_silver_" + new_run_id().replace("-", "_").lower()
+    return jobs.alt_build_warehouse(spark, read_sources(spark, source_dir), namespace)
+
+
+def append_sales_from_drop(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = _run_root(spark, "append_sales_from_drop")
+    raw = read_sources(spark, source_dir)
+    jobs.load_silver(spark, raw, root)
+    table = jobs.append_sales_from_drop(spark, read_landing_lines(spark, source_dir), root)
+    return table.drop("dwh_create_date")
+
+
+def upsert_customers_from_drop(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = _run_root(spark, "upsert_customers_from_drop")
+    raw = read_sources(spark, source_dir)
+    jobs.load_silver(spark, raw, root)
+    table = jobs.upsert_customers_from_drop(spark, raw["crm_cust_info"], read_landing_lines(spark, source_dir), root)
+    return table.drop("dwh_create_date")
+
+
+# Streams ---------------------------------------------------------------------------
+
+
+def stream_silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = _run_root(spark, "stream_silver_sales")
+    return streams.stream_silver_sales(
+        spark, table_path(source_dir, "crm_sales_details"), f"{root}/out", f"{root}/checkpoint"
+    )
+
+
+def stream_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = _run_root(spark, "stream_fact_sales")
+    built = star(spark, source_dir)
+    return streams.stream_fact_sales(
+        spark, table_path(source_dir, "crm_sales_details"), built, f"{root}/out", f"{root}/checkpoint"
+    )
+
+
+def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = _run_root(spark, "stream_daily_revenue")
+    return streams.stream_daily_revenue(
+        spark, table_path(source_dir, "crm_sales_details"), root, f"{root}/checkpoint"
+    )
+
+
+def stream_quarantine_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = _run_root(spark, "stream_quarantine_lines")
+    return streams.stream_quarantine_lines(
+        spark, table_path(source_dir, "landing_lines"), root, f"{root}/checkpoint"
+    )
