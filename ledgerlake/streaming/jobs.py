@@ -31,8 +31,23 @@ from ledgerlake.sources.schemas import BRONZE, SOURCE_TABLES
 LANDING_SCHEMA = "file_name STRING, line_no INT, line STRING"
 
 
+def stream_source_path(spark: SparkSession, path: str) -> str:
+    """Path for a file stream source: folders as they are, a single file as a glob matching only itself.
+
+    The file source lists a folder (or glob) for new files; a plain file path is
+    not a folder, so it is written as a glob whose last character is a class.
+    """
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(jpath).isDirectory():
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
+    source = stream_source_path(spark, path)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
 
 
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = None) -> None:
