@@ -8,8 +8,11 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,29 +54,37 @@ def number_rows(
 
     A global ``row_number()`` window would move every row into a single task.  Here
     the rows are range-partitioned and sorted on ``order`` and tagged with their
-    partition and position; that result is checkpointed once so that the range
-    bounds and the in-partition positions are fixed.  A tiny per-partition count
-    table (one row per partition, so its size is bounded by ``partitions``) gives
-    each partition its starting offset through a broadcast join.
+    partition and position, and that result is written once as a staging table in
+    the session's checkpoint folder, which fixes the range bounds and positions
+    (a second evaluation could sample different bounds).  The input is cached
+    while the range bounds are sampled, so it is computed only once.  A tiny
+    per-partition count table (one row per partition, so bounded by
+    ``partitions``) gives each partition its starting offset through a broadcast
+    join.
 
     Rows that tie on every ``order`` column get an arbitrary order among
     themselves; callers list enough columns that tied rows are interchangeable.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
+    staging = f"{ensure_checkpoint_dir(spark).rstrip('/')}/numbered-{uuid.uuid4().hex}"
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     part, pos = "__nr_part", "__nr_pos"
     # A random last key spreads runs of identical rows over several range partitions.
     salt = "__nr_salt"
     sort_keys = list(order) + [F.col(salt)]
-    staged = (
-        df.withColumn(salt, F.rand(17))
-        .repartitionByRange(n, *sort_keys)
-        .sortWithinPartitions(*sort_keys)
-        .withColumn(part, F.spark_partition_id())
-        .withColumn(pos, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    source = df.withColumn(salt, F.rand(17)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (
+            source.repartitionByRange(n, *sort_keys)
+            .sortWithinPartitions(*sort_keys)
+            .withColumn(part, F.spark_partition_id())
+            .withColumn(pos, F.monotonically_increasing_id())
+            .drop(salt)
+            .write.parquet(staging)
+        )
+    finally:
+        source.unpersist()
+    staged = spark.read.parquet(staging)
     counts = staged.groupBy(part).agg(F.count(F.lit(1)).alias("__nr_rows"), F.min(pos).alias("__nr_first"))
     offsets = counts.select(
         part,
@@ -85,7 +96,7 @@ def number_rows(
     return (
         staged.join(F.broadcast(offsets), part)
         .withColumn(name, F.coalesce(F.col("__nr_before"), F.lit(0)) + (F.col(pos) - F.col("__nr_first")) + 1)
-        .drop(part, pos, salt, "__nr_first", "__nr_before")
+        .drop(part, pos, "__nr_first", "__nr_before")
     )
 
 
