@@ -12,6 +12,7 @@ import time
 import traceback
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,7 +54,8 @@ def load_bronze(spark: SparkSession, lines: DataFrame, root: str, on_step: StepH
     """
     wh = Warehouse(spark, root)
     run_id = new_run_id()
-    classified = extracts.classify_lines(lines)
+    # Seven writes read the classified lines; keep them so the lines are scanned once.
+    classified = extracts.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     results = []
     table = "_quarantine"
     started = time.monotonic()
@@ -75,6 +77,8 @@ def load_bronze(spark: SparkSession, lines: DataFrame, root: str, on_step: StepH
     except Exception:
         _audit_failure(wh, run_id, "bronze", table, started)
         raise
+    finally:
+        classified.unpersist()
     wh.publish("bronze", run_id, list(SOURCE_TABLES) + ["_quarantine"])
     wh.audit(
         {
@@ -92,6 +96,61 @@ def load_bronze(spark: SparkSession, lines: DataFrame, root: str, on_step: StepH
     return spark.createDataFrame(results, "table_name STRING, rows_loaded BIGINT, rows_rejected BIGINT, seconds DOUBLE")
 
 
+def load_bronze_from_files(spark: SparkSession, drop_dir: str, root: str, on_step: StepHook = _noop) -> DataFrame:
+    """Replace the six raw tables from the CSV extract files of a drop folder.
+
+    Each file is read by Spark's CSV source in parallel splits, typed by the raw
+    schema; malformed lines go to the quarantine (reason ``malformed``) with their
+    text.  Empty lines are skipped by the reader.  Same output as ``load_bronze``.
+    """
+    from ledgerlake.sources.csv import REJECTED, read_extract
+
+    wh = Warehouse(spark, root)
+    run_id = new_run_id()
+    results = []
+    rejects = []
+    table = SOURCE_TABLES[0]
+    started = time.monotonic()
+    try:
+        for table in SOURCE_TABLES:
+            started = time.monotonic()
+            parsed = read_extract(spark, drop_dir, table).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                good = parsed.filter(F.col(REJECTED).isNull()).drop(REJECTED, "file_name")
+                bad = parsed.filter(F.col(REJECTED).isNotNull()).select(
+                    "file_name",
+                    F.lit(None).cast("int").alias("line_no"),
+                    F.col(REJECTED).alias("line"),
+                    F.lit("malformed").alias("reason"),
+                    F.lit(table).alias("source_table"),
+                )
+                w = wh.write(good, "bronze", table, run_id)
+                r = wh.write(bad, "bronze", f"_quarantine/{table}", run_id)
+            finally:
+                parsed.unpersist()
+            rejects.append(f"_quarantine/{table}")
+            results.append((table, w.rows, r.rows, time.monotonic() - started))
+            on_step(f"bronze.{table}")
+    except Exception:
+        _audit_failure(wh, run_id, "bronze", table, started)
+        raise
+    wh.publish("bronze", run_id, list(SOURCE_TABLES) + rejects)
+    wh.audit(
+        {
+            "run_id": run_id,
+            "layer": "bronze",
+            "table_name": t,
+            "rows_in": loaded + rej,
+            "rows_out": loaded,
+            "rows_rejected": rej,
+            "seconds": secs,
+            "status": "ok",
+        }
+        for t, loaded, rej, secs in results
+    )
+    return spark.createDataFrame(results, "table_name STRING, rows_loaded BIGINT, rows_rejected BIGINT, seconds DOUBLE")
+
+
 def load_silver(
     spark: SparkSession,
     raw: dict[str, DataFrame],

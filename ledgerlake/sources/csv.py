@@ -1,0 +1,55 @@
+"""Typed reader for the CSV extract files themselves, as they arrive in a drop folder.
+
+The extracts are comma-separated by column position with one header line.
+Quotes are ordinary characters (a quoted name holding a comma gives a field too
+many), an empty field is NULL, and dates are ``yyyy-MM-dd``.  Spark's CSV source
+reads them in parallel file splits with the declared schema (never inferred).
+
+``mode='FAILFAST'`` stops at the first malformed line; the default
+``'PERMISSIVE'`` keeps going and returns malformed lines in ``_rejected``, so a
+load can route them to quarantine.  Spark refuses a query that reads only the
+corrupt-record column, so callers store the parsed rows before splitting them.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ledgerlake.sources.schemas import BRONZE, EXTRACT_FILES
+
+REJECTED = "_rejected"
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, mode: str = "PERMISSIVE") -> DataFrame:
+    """Read comma-separated extract files by column position into ``schema``.
+
+    In PERMISSIVE mode the result has an extra ``_rejected`` column holding the raw
+    text of each malformed line (NULL for good lines).
+    """
+    read_schema = schema
+    reader = (
+        spark.read.option("header", True)
+        .option("sep", ",")
+        .option("quote", "\u0000")
+        .option("escape", "\u0000")
+        .option("nullValue", "")
+        .option("dateFormat", "yyyy-MM-dd")
+        .option("timestampNTZFormat", "yyyy-MM-dd")
+        .option("enforceSchema", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("mode", mode)
+    )
+    if mode == "PERMISSIVE":
+        read_schema = T.StructType(list(schema.fields) + [T.StructField(REJECTED, T.StringType(), True)])
+        reader = reader.option("columnNameOfCorruptRecord", REJECTED)
+    return reader.schema(read_schema).csv(path)
+
+
+def read_extract(spark: SparkSession, drop_dir: str, table: str, mode: str = "PERMISSIVE") -> DataFrame:
+    """One source's extract file of a drop folder, typed by the raw table's schema."""
+    return read_csv(spark, f"{drop_dir.rstrip('/')}/{EXTRACT_FILES[table]}", BRONZE[table], mode).withColumn(
+        "file_name", F.input_file_name()
+    )

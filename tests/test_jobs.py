@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck_for, normalized, sf_dir
 from ledgerlake.plans import gold_sql, jobs, jobs_sql
+from ledgerlake.sources import extracts_sql
 from ledgerlake.sinks.warehouse import Warehouse
 from ledgerlake.sources.tables import read_landing_lines, read_sources
 
@@ -122,3 +123,31 @@ def test_alt_build_refuses_to_overwrite(spark):
     with pytest.raises(RuntimeError):
         jobs.alt_build_warehouse(spark, raw, namespace)
     assert spark.table(f"{namespace}.alt_silver_sales").count() == out["alt_silver_sales"]
+
+
+def test_csv_drop_round_trip(spark, scratch, tmp_path_factory):
+    """Write the extract lines of a drop as real CSV files, load them, and compare with the line reader."""
+    import pyarrow.parquet as pq
+
+    source = sf_dir("sf0.001")
+    table = pq.read_table(os.path.join(source, "landing_lines.parquet")).to_pylist()
+    drop = str(tmp_path_factory.mktemp("drop"))
+    by_file: dict = {}
+    for row in table:
+        by_file.setdefault(row["file_name"], []).append((row["line_no"], row["line"]))
+    for name, numbered in by_file.items():
+        rel = "/".join(name.split("/")[-2:])
+        path = os.path.join(drop, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(line for _, line in sorted(numbered)) + "\n")
+    root = _root(scratch, "csv")
+    out = {r.table_name: (r.rows_loaded, r.rows_rejected) for r in jobs.load_bronze_from_files(spark, drop, root).collect()}
+    lines = read_landing_lines(spark, source)
+    ref = {r.table_name: (r.rows_loaded, r.rows_rejected) for r in jobs.load_bronze(spark, lines, _root(scratch, "ref")).collect()}
+    for name, (loaded, _) in ref.items():
+        assert out[name][0] == loaded, name
+    from_files = Warehouse(spark, root).read("bronze", "crm_sales_details")
+    assert_same_rows(from_files, duck_for(source).execute(
+        "SELECT * EXCLUDE (file_name, line_no) FROM (" + extracts_sql.PARSE_SALES_EXTRACT_SQL + ")"
+    ).fetchall())
