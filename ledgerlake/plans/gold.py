@@ -161,20 +161,39 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
 
 @dataclass(frozen=True)
 class Star:
-    """A built star schema: two dimensions and the clean sales they key."""
+    """A star schema: two dimensions and either the clean sales they key or a stored fact.
+
+    Built in one run (``build_star``) the fact is derived from the clean sales;
+    read from a published warehouse (``from_tables``) it is the stored fact, and
+    attributes are looked up through its surrogate keys.
+    """
 
     dim_customers: DataFrame
     dim_products: DataFrame
-    sales: DataFrame
+    sales: DataFrame | None = None
+    stored_fact: DataFrame | None = None
+
+    @classmethod
+    def from_tables(cls, dim_customers: DataFrame, dim_products: DataFrame, fact: DataFrame) -> "Star":
+        return cls(dim_customers=dim_customers, dim_products=dim_products, stored_fact=fact)
 
     @property
     def fact(self) -> DataFrame:
+        if self.stored_fact is not None:
+            return self.stored_fact.select(*FACT_COLUMNS)
         return fact_sales(self.sales, self.dim_products, self.dim_customers)
 
     def fact_with(self, product_columns: Sequence[str] = (), customer_columns: Sequence[str] = ()) -> DataFrame:
-        return fact_with_attributes(
-            self.sales, self.dim_products, self.dim_customers, product_columns, customer_columns
-        )
+        if self.stored_fact is None:
+            return fact_with_attributes(
+                self.sales, self.dim_products, self.dim_customers, product_columns, customer_columns
+            )
+        fact = self.fact
+        if product_columns:
+            fact = fact.join(self.dim_products.select("product_key", *product_columns), "product_key", "left")
+        if customer_columns:
+            fact = fact.join(self.dim_customers.select("customer_key", *customer_columns), "customer_key", "left")
+        return fact.select(*FACT_COLUMNS, *product_columns, *customer_columns)
 
 
 def build_star(clean: dict[str, DataFrame]) -> Star:

@@ -157,3 +157,13 @@ class Warehouse:
         if not self._exists(self.audit_path):
             return self.spark.createDataFrame([], AUDIT_SCHEMA)
         return self.spark.read.schema(AUDIT_SCHEMA).parquet(self.audit_path)
+
+
+def published_star(spark: SparkSession, root: str):
+    """The star schema of the current gold publication under ``root``."""
+    from ledgerlake.plans.gold import Star
+
+    wh = Warehouse(spark, root)
+    return Star.from_tables(
+        wh.read("gold", "dim_customers"), wh.read("gold", "dim_products"), wh.read("gold", "fact_sales")
+    )

@@ -151,3 +151,21 @@ def test_csv_drop_round_trip(spark, scratch, tmp_path_factory):
     assert_same_rows(from_files, duck_for(source).execute(
         "SELECT * EXCLUDE (file_name, line_no) FROM (" + extracts_sql.PARSE_SALES_EXTRACT_SQL + ")"
     ).fetchall())
+
+
+def test_reports_over_the_published_star_match_the_built_star(spark, scratch):
+    from ledgerlake.plans import reports
+    from ledgerlake.sinks.warehouse import published_star
+
+    root = _root(scratch, "reports")
+    raw = read_sources(spark, sf_dir("sf0.001"))
+    jobs.refresh_warehouse(spark, raw, root)
+    stored = published_star(spark, root)
+    source = sf_dir("sf0.001")
+    for report, sql in (
+        (reports.revenue_by_country_and_category, gold_sql.REVENUE_BY_COUNTRY_AND_CATEGORY_SQL),
+        (reports.sales_by_product, gold_sql.SALES_BY_PRODUCT_SQL),
+        (reports.customer_demographics, gold_sql.CUSTOMER_DEMOGRAPHICS_SQL),
+        (reports.top_products_per_category, gold_sql.TOP_PRODUCTS_PER_CATEGORY_SQL),
+    ):
+        assert_same_rows(report(stored), duck_for(source).execute(sql).fetchall())
