@@ -1,7 +1,7 @@
 """Key expressions: how the two source systems' keys are compared and cut apart.
 
 Text keys are matched ignoring case and trailing spaces (leading spaces still
-count), which is how the source database compares them.  ``match_key`` gives the
+count), which is how the source systems compare them.  ``match_key`` gives the
 form to join, group and rank on; the stored value itself is never rewritten.
 """
 

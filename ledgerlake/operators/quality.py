@@ -54,7 +54,7 @@ def duplicate_rows(df: DataFrame, copies: str = "copies") -> DataFrame:
 def leading_space_values(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
     """(table_name, column_name, value, rows) for values beginning with a space.
 
-    Trailing spaces alone pass, as the source database ignores them when comparing.
+    Trailing spaces alone pass, as the source systems ignore them when comparing text.
     """
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])
     exploded = df.select(F.inline(pairs)).filter(F.col("value").startswith(" "))

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the alternate warehouse load."""
+"""DuckDB SQL for the alternate warehouse load."""
 
 from ledgerlake.plans.silver_sql import AS_OF_SQL, compact_date_sql
 

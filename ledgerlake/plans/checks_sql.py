@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality checks and probes."""
+"""DuckDB SQL for the data-quality checks and probes."""
 
 from ledgerlake.plans.gold_sql import STAR_CTE
 from ledgerlake.plans.silver_sql import AS_OF_SQL, CLEAN_TABLES_CTE

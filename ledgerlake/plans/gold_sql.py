@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the star schema and the sales reports.
+"""DuckDB SQL for the star schema and the sales reports.
 
 Each statement is self-contained: it builds the clean tables and the star from
 the raw source views, then computes one result.

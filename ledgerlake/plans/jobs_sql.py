@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the drop merges and the warehouse jobs whose output is fixed."""
+"""DuckDB SQL for the drop merges and the warehouse jobs whose output is fixed."""
 
 
 from ledgerlake.plans.gold_sql import STAR_CTE

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each clean-layer table holds.
+"""DuckDB SQL stating what each clean-layer table holds.
 
 Tables are read as views named after the raw source tables.  The tests run these
 statements on DuckDB and compare their rows with the Spark results.  DuckDB sorts

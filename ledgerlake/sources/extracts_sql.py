@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the typed extract readers and the quarantine."""
+"""DuckDB SQL for the typed extract readers and the quarantine."""
 
 from pyspark.sql import types as T
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final results of the streaming jobs."""
+"""DuckDB SQL for the final results of the streaming jobs."""
 
 from ledgerlake.plans.silver_sql import SILVER_SALES_SQL
 

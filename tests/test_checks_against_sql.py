@@ -1,4 +1,4 @@
-"""Quality checks, probes and the alternate load agree with their reference SQL on DuckDB."""
+"""Quality checks, probes and the alternate load agree with their DuckDB SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Clean tables, star schema and reports agree with their reference SQL on DuckDB."""
+"""Clean tables, star schema and reports agree with their DuckDB SQL."""
 
 from __future__ import annotations
 
