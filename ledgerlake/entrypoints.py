@@ -117,6 +117,10 @@ def report_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.report_customers(star(spark, source_dir))
 
 
+def report_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.report_products(star(spark, source_dir))
+
+
 def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.top_products_per_category(star(spark, source_dir))
 

@@ -44,8 +44,8 @@ fact_sales AS (
 )
 """
 
-# Surrogate keys depend on the order of tied rows only where whole rows are equal,
-# so the dimension statements compare without them; the key checks cover them.
+# Rows that tie on a dimension's numbering order are equal in every column, so the
+# surrogate keys of these statements are exact.
 DIM_CUSTOMERS_SQL = f"WITH {STAR_CTE} SELECT * FROM dim_customers"
 DIM_PRODUCTS_SQL = f"WITH {STAR_CTE} SELECT * FROM dim_products"
 FACT_SALES_SQL = f"WITH {STAR_CTE} SELECT * FROM fact_sales"
@@ -144,3 +144,13 @@ yearly AS (
 SELECT y.country, y.year, y.revenue, y.orders, p.revenue AS prev_revenue
 FROM yearly y LEFT JOIN yearly p
   ON p.country IS NOT DISTINCT FROM y.country AND p.year = y.year - 1"""
+
+REPORT_PRODUCTS_SQL = f"""WITH {STAR_CTE}
+SELECT p.product_key, p.product_number, p.product_name, p.category, p.subcategory,
+       CAST(coalesce(sum(f.sales_amount), 0) AS BIGINT) AS revenue,
+       CAST(coalesce(sum(f.quantity), 0) AS BIGINT) AS units,
+       CAST(count(DISTINCT f.order_number) AS BIGINT) AS orders,
+       CAST(count(DISTINCT f.customer_key) AS BIGINT) AS customers,
+       min(f.order_date) AS first_order_date, max(f.order_date) AS last_order_date
+FROM dim_products p LEFT JOIN fact_sales f USING (product_key)
+GROUP BY p.product_key, p.product_number, p.product_name, p.category, p.subcategory"""

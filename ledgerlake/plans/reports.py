@@ -146,6 +146,37 @@ def report_customers(star: Star) -> DataFrame:
     )
 
 
+def report_products(star: Star) -> DataFrame:
+    """Per product dimension row: revenue, units, orders, distinct customers and first and last order date.
+
+    Products without sales are included with zero measures and NULL dates.  The
+    fact is aggregated per product key before it meets the dimension.
+    """
+    per_product = (
+        star.fact.filter(F.col("product_key").isNotNull())
+        .groupBy("product_key")
+        .agg(
+            revenue(),
+            units(),
+            orders(),
+            F.countDistinct("customer_key").cast("bigint").alias("customers"),
+            F.min("order_date").alias("first_order_date"),
+            F.max("order_date").alias("last_order_date"),
+        )
+    )
+    dims = star.dim_products.select("product_key", "product_number", "product_name", "category", "subcategory")
+    return dims.join(per_product, "product_key", "left").select(
+        "product_key",
+        "product_number",
+        "product_name",
+        "category",
+        "subcategory",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("revenue", "units", "orders", "customers")],
+        "first_order_date",
+        "last_order_date",
+    )
+
+
 def top_products_per_category(star: Star, top: int = 5) -> DataFrame:
     """The ``top`` products by revenue in each category (NULL revenue last, ties by product key)."""
     per_product = (

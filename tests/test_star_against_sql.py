@@ -29,6 +29,7 @@ CASES = {
     "monthly_sales_by_date_kind": gold_sql.MONTHLY_SALES_BY_DATE_KIND_SQL,
     "customer_demographics": gold_sql.CUSTOMER_DEMOGRAPHICS_SQL,
     "report_customers": gold_sql.REPORT_CUSTOMERS_SQL,
+    "report_products": gold_sql.REPORT_PRODUCTS_SQL,
     "top_products_per_category": gold_sql.TOP_PRODUCTS_PER_CATEGORY_SQL,
     "yearly_sales_by_country": gold_sql.YEARLY_SALES_BY_COUNTRY_SQL,
 }
