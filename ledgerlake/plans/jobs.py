@@ -11,6 +11,7 @@ from __future__ import annotations
 import time
 import traceback
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, as_completed
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -31,6 +32,31 @@ def _noop(_: str) -> None:
     return None
 
 
+def _concurrently(tasks: list[tuple[str, Callable[[], object]]]) -> list:
+    """Run independent table writes side by side and return their results in task order.
+
+    Each write is its own Spark job; submitting them from several threads lets the
+    scheduler run small tables' stages together instead of one after another.  The
+    first failure is re-raised once the other writes have finished, with the
+    failing table's name in its ``failed_table`` attribute.
+    """
+    results: dict[str, object] = {}
+    failure: Exception | None = None
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = {pool.submit(fn): name for name, fn in tasks}
+        for future in as_completed(futures):
+            name = futures[future]
+            try:
+                results[name] = future.result()
+            except Exception as exc:
+                if failure is None:
+                    exc.failed_table = name
+                    failure = exc
+    if failure is not None:
+        raise failure
+    return [results[name] for name, _ in tasks]
+
+
 def _audit_failure(wh: Warehouse, run_id: str, layer: str, table: str, started: float) -> None:
     wh.audit(
         [
@@ -69,13 +95,16 @@ def load_bronze(spark: SparkSession, lines: DataFrame, root: str, on_step: StepH
             .collect()
         }
         on_step("bronze._quarantine")
-        for table in SOURCE_TABLES:
-            started = time.monotonic()
+
+        def load(table: str):
+            begun = time.monotonic()
             w = wh.write(extracts.accepted_rows(classified, table, keep_position=False), "bronze", table, run_id)
-            results.append((table, w.rows, int(rejected.get(table, 0)), w.seconds))
             on_step(f"bronze.{table}")
-    except Exception:
-        _audit_failure(wh, run_id, "bronze", table, started)
+            return (table, w.rows, int(rejected.get(table, 0)), time.monotonic() - begun)
+
+        results = _concurrently([(t, lambda t=t: load(t)) for t in SOURCE_TABLES])
+    except Exception as exc:
+        _audit_failure(wh, run_id, "bronze", getattr(exc, "failed_table", table), started)
         raise
     finally:
         classified.unpersist()
@@ -164,19 +193,20 @@ def load_silver(
     """
     wh = Warehouse(spark, root)
     run_id = new_run_id()
-    results = []
-    table = None
     started = time.monotonic()
+
+    def load(table: str):
+        begun = time.monotonic()
+        obs_in = Observation(f"silver_in_{table}_{run_id[-8:]}")
+        observed = raw[table].observe(obs_in, F.count(F.lit(1)).alias("rows"))
+        w = wh.write(silver.BUILDERS[table](observed, as_of), "silver", table, run_id)
+        on_step(f"silver.{table}")
+        return (table, int(obs_in.get["rows"]), w.rows, time.monotonic() - begun)
+
     try:
-        for table, build in silver.BUILDERS.items():
-            started = time.monotonic()
-            obs_in = Observation(f"silver_in_{table}_{run_id[-8:]}")
-            observed = raw[table].observe(obs_in, F.count(F.lit(1)).alias("rows"))
-            w = wh.write(build(observed, as_of), "silver", table, run_id)
-            results.append((table, int(obs_in.get["rows"]), w.rows, w.seconds))
-            on_step(f"silver.{table}")
-    except Exception:
-        _audit_failure(wh, run_id, "silver", table or "", started)
+        results = _concurrently([(t, lambda t=t: load(t)) for t in SOURCE_TABLES])
+    except Exception as exc:
+        _audit_failure(wh, run_id, "silver", getattr(exc, "failed_table", ""), started)
         raise
     wh.publish("silver", run_id, SOURCE_TABLES)
     wh.audit(
@@ -216,11 +246,21 @@ def refresh_warehouse(
     table = "dim_customers"
     started = time.monotonic()
     try:
-        built = gold.build_star(clean)
-        for table, df in (("dim_customers", built.dim_customers), ("dim_products", built.dim_products)):
-            started = time.monotonic()
-            counts[table] = wh.write(df, "gold", table, run_id).rows
-            on_step(f"gold.{table}")
+        builders = {
+            "dim_customers": lambda: gold.dim_customers(
+                clean["crm_cust_info"], clean["erp_cust_az12"], clean["erp_loc_a101"]
+            ),
+            "dim_products": lambda: gold.dim_products(clean["crm_prd_info"], clean["erp_px_cat_g1v2"]),
+        }
+
+        def publish_dimension(name: str) -> int:
+            rows = wh.write(builders[name](), "gold", name, run_id).rows
+            on_step(f"gold.{name}")
+            return rows
+
+        dims = ("dim_customers", "dim_products")
+        for name, rows in zip(dims, _concurrently([(d, lambda d=d: publish_dimension(d)) for d in dims])):
+            counts[name] = rows
         stored = gold.Star(
             dim_customers=spark.read.parquet(wh.table_path("gold", "dim_customers", run_id)),
             dim_products=spark.read.parquet(wh.table_path("gold", "dim_products", run_id)),
@@ -239,8 +279,8 @@ def refresh_warehouse(
             if (check, checked_table) in failed:
                 wh.write(offending, "quality", f"{check}__{checked_table}", run_id)
         on_step("gold.quality_report")
-    except Exception:
-        _audit_failure(wh, run_id, "gold", table, started)
+    except Exception as exc:
+        _audit_failure(wh, run_id, "gold", getattr(exc, "failed_table", table), started)
         raise
     wh.publish("gold", run_id, list(GOLD_TABLES) + ["quality_report"])
     wh.audit(
