@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.keys import match_key
 from ledgerlake.operators.ranking import number_rows
+from ledgerlake.session import run_concurrently
 
 NOT_AVAILABLE = "n/a"
 
@@ -197,9 +198,11 @@ class Star:
 
 
 def build_star(clean: dict[str, DataFrame]) -> Star:
-    """Dimensions and fact from the six clean tables."""
-    return Star(
-        dim_customers=dim_customers(clean["crm_cust_info"], clean["erp_cust_az12"], clean["erp_loc_a101"]),
-        dim_products=dim_products(clean["crm_prd_info"], clean["erp_px_cat_g1v2"]),
-        sales=clean["crm_sales_details"],
+    """Dimensions and fact from the six clean tables; the two dimensions are numbered concurrently."""
+    customers, products = run_concurrently(
+        [
+            ("dim_customers", lambda: dim_customers(clean["crm_cust_info"], clean["erp_cust_az12"], clean["erp_loc_a101"])),
+            ("dim_products", lambda: dim_products(clean["crm_prd_info"], clean["erp_px_cat_g1v2"])),
+        ]
     )
+    return Star(dim_customers=customers, dim_products=products, sales=clean["crm_sales_details"])

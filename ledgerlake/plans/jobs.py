@@ -11,7 +11,6 @@ from __future__ import annotations
 import time
 import traceback
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor, as_completed
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.plans import alternate, checks, gold, silver
-from ledgerlake.session import DEFAULT_AS_OF, load_time
+from ledgerlake.session import DEFAULT_AS_OF, load_time, run_concurrently
 from ledgerlake.sinks.warehouse import Warehouse, new_run_id
 from ledgerlake.sources import extracts
 from ledgerlake.sources.schemas import SOURCE_TABLES
@@ -32,31 +31,6 @@ def _noop(_: str) -> None:
     return None
 
 
-def _concurrently(tasks: list[tuple[str, Callable[[], object]]]) -> list:
-    """Run independent table writes side by side and return their results in task order.
-
-    Each write is its own Spark job; submitting them from several threads lets the
-    scheduler run small tables' stages together instead of one after another.  The
-    first failure is re-raised once the other writes have finished, with the
-    failing table's name in its ``failed_table`` attribute.
-    """
-    results: dict[str, object] = {}
-    failure: Exception | None = None
-    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
-        futures = {pool.submit(fn): name for name, fn in tasks}
-        for future in as_completed(futures):
-            name = futures[future]
-            try:
-                results[name] = future.result()
-            except Exception as exc:
-                if failure is None:
-                    exc.failed_table = name
-                    failure = exc
-    if failure is not None:
-        raise failure
-    return [results[name] for name, _ in tasks]
-
-
 def _audit_failure(wh: Warehouse, run_id: str, layer: str, table: str, started: float) -> None:
     wh.audit(
         [
@@ -102,7 +76,7 @@ def load_bronze(spark: SparkSession, lines: DataFrame, root: str, on_step: StepH
             on_step(f"bronze.{table}")
             return (table, w.rows, int(rejected.get(table, 0)), time.monotonic() - begun)
 
-        results = _concurrently([(t, lambda t=t: load(t)) for t in SOURCE_TABLES])
+        results = run_concurrently([(t, lambda t=t: load(t)) for t in SOURCE_TABLES])
     except Exception as exc:
         _audit_failure(wh, run_id, "bronze", getattr(exc, "failed_table", table), started)
         raise
@@ -204,7 +178,7 @@ def load_silver(
         return (table, int(obs_in.get["rows"]), w.rows, time.monotonic() - begun)
 
     try:
-        results = _concurrently([(t, lambda t=t: load(t)) for t in SOURCE_TABLES])
+        results = run_concurrently([(t, lambda t=t: load(t)) for t in SOURCE_TABLES])
     except Exception as exc:
         _audit_failure(wh, run_id, "silver", getattr(exc, "failed_table", ""), started)
         raise
@@ -259,7 +233,7 @@ def refresh_warehouse(
             return rows
 
         dims = ("dim_customers", "dim_products")
-        for name, rows in zip(dims, _concurrently([(d, lambda d=d: publish_dimension(d)) for d in dims])):
+        for name, rows in zip(dims, run_concurrently([(d, lambda d=d: publish_dimension(d)) for d in dims])):
             counts[name] = rows
         stored = gold.Star(
             dim_customers=spark.read.parquet(wh.table_path("gold", "dim_customers", run_id)),

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, as_completed
 
 from pyspark.sql import SparkSession
 
@@ -47,3 +49,28 @@ def default_warehouse_root(spark: SparkSession) -> str:
     """Folder for the warehouse's layer tables: ``ledgerlake`` under the SQL warehouse folder."""
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     return f"{base}/ledgerlake"
+
+
+def run_concurrently(tasks: list[tuple[str, Callable[[], object]]]) -> list:
+    """Run independent Spark actions side by side and return their results in task order.
+
+    Each action is its own Spark job; submitting them from several threads lets the
+    scheduler run their stages together instead of one after another.  The first
+    failure is re-raised once the others have finished, with the failing task's
+    name in its ``failed_table`` attribute.
+    """
+    results: dict[str, object] = {}
+    failure: Exception | None = None
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = {pool.submit(fn): name for name, fn in tasks}
+        for future in as_completed(futures):
+            name = futures[future]
+            try:
+                results[name] = future.result()
+            except Exception as exc:
+                if failure is None:
+                    exc.failed_table = name
+                    failure = exc
+    if failure is not None:
+        raise failure
+    return [results[name] for name, _ in tasks]
