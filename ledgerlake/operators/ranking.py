@@ -49,6 +49,7 @@ def number_rows(
     order: Sequence[Column],
     name: str,
     partitions: int | None = None,
+    staging: str | None = None,
 ) -> DataFrame:
     """Add ``name``: 1..N without gaps, following ``order`` (give each as a sort Column).
 
@@ -64,9 +65,11 @@ def number_rows(
 
     Rows that tie on every ``order`` column get an arbitrary order among
     themselves; callers list enough columns that tied rows are interchangeable.
+    ``staging`` names the staging folder (a new one under the checkpoint folder by
+    default); a job that stores the result can remove it afterwards.
     """
     spark = df.sparkSession
-    staging = f"{ensure_checkpoint_dir(spark).rstrip('/')}/numbered-{uuid.uuid4().hex}"
+    staging = staging or f"{ensure_checkpoint_dir(spark).rstrip('/')}/numbered-{uuid.uuid4().hex}"
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     part, pos = "__nr_part", "__nr_pos"
     # A random last key spreads runs of identical rows over several range partitions.

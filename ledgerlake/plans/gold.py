@@ -37,7 +37,9 @@ FACT_COLUMNS = (
 )
 
 
-def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+def dim_customers(
+    customers: DataFrame, demographics: DataFrame, locations: DataFrame, staging: str | None = None
+) -> DataFrame:
     """Clean customers with birth date, ERP gender fallback and country; numbered by customer id.
 
     Text keys match ignoring case and trailing spaces.  Every matching ERP row
@@ -64,7 +66,7 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
         F.col("cst_create_date").alias("create_date"),
     )
     order = [F.col(c).asc_nulls_first() for c in ("customer_id", "country", "gender", "birthdate")]
-    numbered = number_rows(rows, order, "customer_key")
+    numbered = number_rows(rows, order, "customer_key", staging=staging)
     return numbered.select(
         "customer_key",
         "customer_id",
@@ -97,14 +99,14 @@ def current_products_with_category(products: DataFrame, categories: DataFrame) -
     )
 
 
-def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
+def dim_products(products: DataFrame, categories: DataFrame, staging: str | None = None) -> DataFrame:
     """Current product versions with category, numbered by start date and product number."""
     rows = current_products_with_category(products, categories)
     order = [
         F.col(c).asc_nulls_first()
         for c in ("start_date", "product_number", "product_id", "category", "subcategory", "maintenance")
     ]
-    numbered = number_rows(rows, order, "product_key")
+    numbered = number_rows(rows, order, "product_key", staging=staging)
     return numbered.select(
         "product_key",
         "product_id",

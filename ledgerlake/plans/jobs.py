@@ -216,15 +216,18 @@ def refresh_warehouse(
     silver_run, _ = load_silver(spark, raw, root, as_of, on_step)
     clean = {t: spark.read.parquet(wh.table_path("silver", t, silver_run)) for t in SOURCE_TABLES}
     run_id = new_run_id()
+    staging = f"{wh.root}/_staging/run={run_id}"
     counts: dict[str, int] = {}
     table = "dim_customers"
     started = time.monotonic()
     try:
         builders = {
             "dim_customers": lambda: gold.dim_customers(
-                clean["crm_cust_info"], clean["erp_cust_az12"], clean["erp_loc_a101"]
+                clean["crm_cust_info"], clean["erp_cust_az12"], clean["erp_loc_a101"], f"{staging}/dim_customers"
+            ),
+            "dim_products": lambda: gold.dim_products(
+                clean["crm_prd_info"], clean["erp_px_cat_g1v2"], f"{staging}/dim_products"
             ),
-            "dim_products": lambda: gold.dim_products(clean["crm_prd_info"], clean["erp_px_cat_g1v2"]),
         }
 
         def publish_dimension(name: str) -> int:
@@ -249,13 +252,19 @@ def refresh_warehouse(
         wh.write(checks.quality_report(raw, clean, stored, as_of), "gold", table, run_id)
         report = spark.read.parquet(wh.table_path("gold", table, run_id))
         failed = {(r.check_name, r.table_name) for r in report.filter(~F.col("passed")).collect()}
-        for check, checked_table, offending in checks.violations(raw, clean, stored, as_of):
-            if (check, checked_table) in failed:
-                wh.write(offending, "quality", f"{check}__{checked_table}", run_id)
+        keep = [
+            (f"{check}__{checked_table}", offending)
+            for check, checked_table, offending in checks.violations(raw, clean, stored, as_of)
+            if (check, checked_table) in failed
+        ]
+        run_concurrently([(n, lambda n=n, df=df: wh.write(df, "quality", n, run_id)) for n, df in keep])
         on_step("gold.quality_report")
     except Exception as exc:
         _audit_failure(wh, run_id, "gold", getattr(exc, "failed_table", table), started)
         raise
+    finally:
+        # The numbering staging folders were made by this run; the stored dimensions replace them.
+        wh.remove(staging)
     wh.publish("gold", run_id, list(GOLD_TABLES) + ["quality_report"])
     wh.audit(
         {"run_id": run_id, "layer": "gold", "table_name": t, "rows_out": n, "status": "ok"} for t, n in counts.items()

@@ -6,6 +6,7 @@ Layout under a root folder (a shared file system path on a cluster)::
     <root>/_publications/                    one row per published run (layer, run_id, tables)
     <root>/_audit/                           one row per table load (counts, seconds, status)
     <root>/_drops/<layer>/<table>/           drop files already appended to a table
+    <root>/_staging/run=<run_id>/            scratch of one run, removed by that run when it is done
 
 A run writes new folders only; nothing it writes is visible until it appends its
 publication row.  That append is a single-file Spark job commit, so readers see
@@ -123,6 +124,14 @@ class Warehouse:
                 self.audit_path
             )
 
+    def remove(self, path: str) -> None:
+        """Delete a folder under the root; only for folders the calling run created itself."""
+        if not path.startswith(f"{self.root}/_staging/"):
+            raise ValueError(f"refusing to remove {path}: not a staging folder of this warehouse")
+        jvm = self.spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+
     # reading ----------------------------------------------------------------
 
     def _exists(self, path: str) -> bool:

@@ -169,3 +169,11 @@ def test_reports_over_the_published_star_match_the_built_star(spark, scratch):
         (reports.top_products_per_category, gold_sql.TOP_PRODUCTS_PER_CATEGORY_SQL),
     ):
         assert_same_rows(report(stored), duck_for(source).execute(sql).fetchall())
+
+
+def test_refresh_removes_its_own_staging_folders(spark, scratch):
+    root = _root(scratch, "staging")
+    jobs.refresh_warehouse(spark, read_sources(spark, sf_dir("sf0.001")), root)
+    staging = os.path.join(root, "_staging")
+    assert not os.path.exists(staging) or os.listdir(staging) == []
+    assert Warehouse(spark, root).read("gold", "dim_customers").count() > 0
