@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.plans import alternate, checks, gold, silver
-from ledgerlake.session import DEFAULT_AS_OF, load_time, run_concurrently
+from ledgerlake.session import DEFAULT_AS_OF, load_time_literal, run_concurrently
 from ledgerlake.sinks.warehouse import Warehouse, new_run_id
 from ledgerlake.sources import extracts
 from ledgerlake.sources.schemas import SOURCE_TABLES
@@ -355,7 +355,7 @@ def append_sales_from_drop(spark: SparkSession, lines: DataFrame, root: str, as_
     parsed = extracts.accepted_rows(classified, "crm_sales_details")
     cleaned = parsed.select(
         *silver.clean_sales_columns(parsed),
-        F.lit(load_time(as_of)).cast("timestamp_ntz").alias("dwh_create_date"),
+        load_time_literal(as_of).alias("dwh_create_date"),
         F.sha2(F.col("file_name"), 256).substr(1, 16).alias("drop_file"),
         "file_name",
     )

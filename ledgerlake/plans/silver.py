@@ -18,13 +18,13 @@ from ledgerlake.functions import codes, keys
 from ledgerlake.functions.amounts import repaired_amounts
 from ledgerlake.functions.dates import compact_to_date
 from ledgerlake.operators.ranking import close_validity, latest_per_key
-from ledgerlake.session import DEFAULT_AS_OF, as_date, load_time
+from ledgerlake.session import DEFAULT_AS_OF, as_date, load_time_literal
 
 CUSTOMER_TIEBREAK = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")
 
 
 def _stamp(as_of):
-    return F.lit(load_time(as_of)).cast("timestamp_ntz").alias("dwh_create_date")
+    return load_time_literal(as_of).alias("dwh_create_date")
 
 
 def newest_customer_revisions(raw: DataFrame) -> DataFrame:

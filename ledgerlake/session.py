@@ -21,6 +21,13 @@ def load_time(as_of: dt.date | dt.datetime) -> dt.datetime:
     return dt.datetime(as_of.year, as_of.month, as_of.day)
 
 
+def load_time_literal(as_of: dt.date | dt.datetime):
+    """The load timestamp as a TIMESTAMP_NTZ literal, independent of any session time zone."""
+    from pyspark.sql import functions as F
+
+    return F.lit(load_time(as_of).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def as_date(as_of: dt.date | dt.datetime) -> dt.date:
     return as_of.date() if isinstance(as_of, dt.datetime) else as_of
 
