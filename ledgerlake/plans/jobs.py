@@ -19,12 +19,13 @@ from pyspark.sql import types as T
 
 from ledgerlake.plans import alternate, checks, gold, silver
 from ledgerlake.session import DEFAULT_AS_OF, load_time_literal, run_concurrently
-from ledgerlake.sinks.warehouse import Warehouse, new_run_id
+from ledgerlake.sinks.warehouse import BUCKET_COLUMN, Warehouse, bucket_of, new_run_id
 from ledgerlake.sources import extracts
 from ledgerlake.sources.schemas import SOURCE_TABLES
 
 StepHook = Callable[[str], None]
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
+CUSTOMER_KEY = "cst_id"
 
 
 def _noop(_: str) -> None:
@@ -160,10 +161,13 @@ def load_silver(
     root: str,
     as_of=DEFAULT_AS_OF,
     on_step: StepHook = _noop,
+    buckets: int = 64,
 ) -> tuple[str, DataFrame]:
     """Replace the six clean tables, stamped with ``as_of`` as load time.
 
-    Returns the run id and (table_name, rows_in, rows_out, seconds) per table.
+    The clean customer table is stored in ``buckets`` hash buckets of the customer
+    id, so drop merges rewrite only the buckets they touch.  Returns the run id and
+    (table_name, rows_in, rows_out, seconds) per table.
     """
     wh = Warehouse(spark, root)
     run_id = new_run_id()
@@ -173,7 +177,10 @@ def load_silver(
         begun = time.monotonic()
         obs_in = Observation(f"silver_in_{table}_{run_id[-8:]}")
         observed = raw[table].observe(obs_in, F.count(F.lit(1)).alias("rows"))
-        w = wh.write(silver.BUILDERS[table](observed, as_of), "silver", table, run_id)
+        bucket_key = CUSTOMER_KEY if table == "crm_cust_info" else None
+        w = wh.write(
+            silver.BUILDERS[table](observed, as_of), "silver", table, run_id, bucket_key=bucket_key, buckets=buckets
+        )
         on_step(f"silver.{table}")
         return (table, int(obs_in.get["rows"]), w.rows, time.monotonic() - begun)
 
@@ -214,7 +221,7 @@ def refresh_warehouse(
     """
     wh = Warehouse(spark, root)
     silver_run, _ = load_silver(spark, raw, root, as_of, on_step)
-    clean = {t: spark.read.parquet(wh.table_path("silver", t, silver_run)) for t in SOURCE_TABLES}
+    clean = {t: wh.read_version("silver", t, silver_run) for t in SOURCE_TABLES}
     run_id = new_run_id()
     staging = f"{wh.root}/_staging/run={run_id}"
     counts: dict[str, int] = {}
@@ -391,24 +398,45 @@ def upsert_customers_from_drop(
     lines: DataFrame,
     root: str,
     as_of=DEFAULT_AS_OF,
+    buckets: int = 64,
 ) -> DataFrame:
-    """Merge the customer revisions of a drop into the clean customer table by customer id.
+    """Merge the customer revisions of a drop into the clean customer table, in place, by customer id.
 
     Only ids present in the drop are recomputed: their raw revisions and the drop's
-    are ranked together with the clean-load rules, and every other customer's row
-    is carried over unchanged.  The merged table is published as a new version, so
-    merging the same drop again gives the same table.
+    are ranked together with the clean-load rules.  Only the hash buckets holding
+    those ids are rewritten (dynamic partition overwrite of the current version);
+    every other bucket's files stay untouched.  The new bucket contents are staged
+    first, since a folder cannot be overwritten while it is being read.  Merging the
+    same drop again gives the same table.
     """
     wh = Warehouse(spark, root)
-    current = wh.read("silver", "crm_cust_info")
+    run_id = wh.current_run("silver", "crm_cust_info")
+    if run_id is None:
+        raise LookupError("the clean customer table has not been loaded")
     classified = extracts.classify_lines(lines.filter(F.col("file_name").endswith("source_crm/cust_info.csv")))
     wh.write(extracts.rejected_lines(classified), "quarantine", "crm_cust_info", new_run_id())
     drop = extracts.accepted_rows(classified, "crm_cust_info", keep_position=False)
-    touched = drop.select("cst_id").filter(F.col("cst_id").isNotNull()).distinct()
-    revisions = raw_customers.join(touched, "cst_id", "left_semi").unionByName(drop)
+    touched = drop.select(CUSTOMER_KEY).filter(F.col(CUSTOMER_KEY).isNotNull()).distinct()
+    # At most ``buckets`` values, so this small list is safe to bring to the driver.
+    touched_buckets = [
+        r[0] for r in touched.select(bucket_of(F.col(CUSTOMER_KEY), buckets)).distinct().collect()
+    ]
+    if not touched_buckets:
+        return wh.read("silver", "crm_cust_info")
+    stored = spark.read.parquet(wh.table_path("silver", "crm_cust_info", run_id))
+    kept = (
+        stored.filter(F.col(BUCKET_COLUMN).isin(touched_buckets))
+        .drop(BUCKET_COLUMN)
+        .join(touched, CUSTOMER_KEY, "left_anti")
+    )
+    revisions = raw_customers.join(touched, CUSTOMER_KEY, "left_semi").unionByName(drop)
     recomputed = silver.silver_customers(revisions, as_of)
-    kept = current.join(touched, "cst_id", "left_anti")
-    run_id = new_run_id()
-    wh.write(kept.unionByName(recomputed), "silver", "crm_cust_info", run_id)
-    wh.publish("silver", run_id, ["crm_cust_info"])
+    staging = f"{wh.root}/_staging/run={new_run_id()}"
+    try:
+        kept.unionByName(recomputed).write.parquet(f"{staging}/crm_cust_info")
+        wh.replace_buckets(
+            spark.read.parquet(f"{staging}/crm_cust_info"), "silver", "crm_cust_info", run_id, CUSTOMER_KEY, buckets
+        )
+    finally:
+        wh.remove(staging)
     return wh.read("silver", "crm_cust_info")

@@ -28,6 +28,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Partition column of tables stored in hash buckets of their key; readers never see it.
+BUCKET_COLUMN = "key_bucket"
+
 PUBLICATION_SCHEMA = T.StructType(
     [
         T.StructField("layer", T.StringType()),
@@ -59,6 +62,11 @@ def new_run_id() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
+def bucket_of(key, buckets: int):
+    """Hash bucket (0 .. buckets-1) of a key column."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
 @dataclass
 class TableWrite:
     table: str
@@ -98,8 +106,17 @@ class Warehouse:
         table: str,
         run_id: str,
         partition_by: Sequence[str] = (),
+        bucket_key: str | None = None,
+        buckets: int = 64,
     ) -> TableWrite:
-        """Write one table version, counting its rows during the write itself."""
+        """Write one table version, counting its rows during the write itself.
+
+        With ``bucket_key`` the rows are stored in ``buckets`` hash buckets of that
+        key (one folder each), so later merges can rewrite only the buckets they touch.
+        """
+        if bucket_key is not None:
+            df = df.withColumn(BUCKET_COLUMN, bucket_of(F.col(bucket_key), buckets))
+            partition_by = [*partition_by, BUCKET_COLUMN]
         obs = Observation(f"write_{layer}_{table}_{uuid.uuid4().hex[:6]}")
         started = time.monotonic()
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
@@ -108,6 +125,24 @@ class Warehouse:
         writer.parquet(self.table_path(layer, table, run_id))
         return TableWrite(table, int(obs.get["rows"]), time.monotonic() - started)
 
+    def replace_buckets(self, df: DataFrame, layer: str, table: str, run_id: str, bucket_key: str, buckets: int) -> int:
+        """Replace, in place, the buckets of a stored table version that ``df``'s rows fall in.
+
+        ``df`` must hold the complete new content of each bucket it touches and must
+        not read the target folder (stage it first).  Dynamic partition overwrite
+        replaces exactly those bucket folders; the others stay as they are.
+        """
+        obs = Observation(f"buckets_{layer}_{table}_{uuid.uuid4().hex[:6]}")
+        (
+            df.withColumn(BUCKET_COLUMN, bucket_of(F.col(bucket_key), buckets))
+            .observe(obs, F.count(F.lit(1)).alias("rows"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET_COLUMN)
+            .parquet(self.table_path(layer, table, run_id))
+        )
+        return int(obs.get["rows"])
+
     def publish(self, layer: str, run_id: str, tables: Iterable[str]) -> None:
         """Make ``tables`` of ``run_id`` the current version of ``layer``, all at once."""
         row = [(layer, run_id, list(tables), dt.datetime.now())]
@@ -160,7 +195,11 @@ class Warehouse:
         run_id = self.current_run(layer, table)
         if run_id is None:
             raise LookupError(f"{layer}.{table} has never been published under {self.root}")
-        return self.spark.read.parquet(self.table_path(layer, table, run_id))
+        return self.read_version(layer, table, run_id)
+
+    def read_version(self, layer: str, table: str, run_id: str) -> DataFrame:
+        """One stored version of a table, without its storage-only bucket column."""
+        return self.spark.read.parquet(self.table_path(layer, table, run_id)).drop(BUCKET_COLUMN)
 
     def audit_log(self) -> DataFrame:
         if not self._exists(self.audit_path):

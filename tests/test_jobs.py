@@ -177,3 +177,41 @@ def test_refresh_removes_its_own_staging_folders(spark, scratch):
     staging = os.path.join(root, "_staging")
     assert not os.path.exists(staging) or os.listdir(staging) == []
     assert Warehouse(spark, root).read("gold", "dim_customers").count() > 0
+
+
+def test_upsert_rewrites_only_the_buckets_it_touches(spark, scratch):
+    from ledgerlake.sinks.warehouse import BUCKET_COLUMN
+
+    root = _root(scratch, "buckets")
+    source = sf_dir("odd")
+    raw = read_sources(spark, source)
+    jobs.load_silver(spark, raw, root, buckets=16)
+    wh = Warehouse(spark, root)
+    folder = wh.table_path("silver", "crm_cust_info", wh.current_run("silver", "crm_cust_info")).replace("file:", "")
+
+    def listing():
+        return {
+            d: sorted(f for f in os.listdir(os.path.join(folder, d)) if f.endswith(".parquet"))
+            for d in os.listdir(folder)
+            if d.startswith(BUCKET_COLUMN)
+        }
+
+    before = listing()
+    lines = read_landing_lines(spark, source)
+    jobs.upsert_customers_from_drop(spark, raw["crm_cust_info"], lines, root, buckets=16)
+    after = listing()
+    assert set(before) == set(after)
+    changed = {d for d in before if before[d] != after[d]}
+    assert changed and len(changed) <= len(before)
+    drop_ids = {r.cst_id for r in jobs.extracts.parse_extract(lines, "crm_cust_info").collect() if r.cst_id is not None}
+    from ledgerlake.sinks.warehouse import bucket_of
+    from pyspark.sql import functions as F
+
+    touched = {
+        f"{BUCKET_COLUMN}={r[0]}"
+        for r in spark.createDataFrame([(i,) for i in drop_ids], "cst_id BIGINT")
+        .select(bucket_of(F.col("cst_id"), 16))
+        .distinct()
+        .collect()
+    }
+    assert changed == touched
