@@ -1,7 +1,7 @@
 """Structured Streaming versions of the sales load and the landing-drop reader.
 
 Each job reads its source files as a file stream (new files are picked up as they
-land, ``max_files_per_trigger`` at a time), applies the same column rules as the
+land, up to ``max_files_per_trigger`` per micro-batch; drop files one at a time), applies the same column rules as the
 batch jobs, and keeps its progress in a checkpoint folder, so a stopped job
 restarted with the same checkpoint resumes without losing or repeating rows:
 
@@ -45,7 +45,7 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 100) -> DataFrame:
     source = stream_source_path(spark, path)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
 
@@ -98,7 +98,7 @@ def stream_daily_revenue(spark: SparkSession, sales_path: str, root: str, checkp
 
 def stream_quarantine_lines(spark: SparkSession, lines_path: str, root: str, checkpoint: str) -> DataFrame:
     """Route landing lines to the six raw tables and the quarantine as drop files land; returns the quarantine."""
-    lines = read_stream(spark, lines_path, LANDING_SCHEMA)
+    lines = read_stream(spark, lines_path, LANDING_SCHEMA, max_files_per_trigger=1)
     base = root.rstrip("/")
 
     def route(batch: DataFrame, batch_id: int) -> None:

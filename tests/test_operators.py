@@ -139,3 +139,12 @@ def test_key_count_keeps_only_repeated_keys(spark):
 
     got = with_key_count(df, match_key(F.col("k")), "n", min_count=2).collect()
     assert sorted((r.k, r.n) for r in got) == [("SO1 ", 2), ("so1", 2)]
+
+
+def test_clean_tables_have_their_declared_schemas(spark):
+    from ledgerlake.sources.schemas import BRONZE, SILVER
+
+    for table, build in silver.BUILDERS.items():
+        raw = spark.createDataFrame([], BRONZE[table])
+        got = [(f.name, f.dataType) for f in build(raw).schema.fields]
+        assert got == [(f.name, f.dataType) for f in SILVER[table].fields], table
