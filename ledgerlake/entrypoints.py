@@ -109,6 +109,10 @@ def monthly_sales_by_date_kind(spark: SparkSession, source_dir: str) -> DataFram
     return reports.monthly_sales_by_date_kind(star(spark, source_dir))
 
 
+def sales_by_ship_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.sales_by_ship_delay(star(spark, source_dir))
+
+
 def customer_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.customer_demographics(star(spark, source_dir))
 

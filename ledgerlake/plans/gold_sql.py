@@ -154,3 +154,8 @@ SELECT p.product_key, p.product_number, p.product_name, p.category, p.subcategor
        min(f.order_date) AS first_order_date, max(f.order_date) AS last_order_date
 FROM dim_products p LEFT JOIN fact_sales f USING (product_key)
 GROUP BY p.product_key, p.product_number, p.product_name, p.category, p.subcategory"""
+
+SALES_BY_SHIP_DELAY_SQL = f"""WITH {STAR_CTE}
+SELECT CAST(datediff('day', order_date, shipping_date) AS INTEGER) AS ship_delay_days, count(*) AS lines,
+       CAST(sum(sales_amount) AS BIGINT) AS revenue, CAST(count(DISTINCT order_number) AS BIGINT) AS orders
+FROM fact_sales GROUP BY ALL"""

@@ -93,6 +93,18 @@ def monthly_sales_by_date_kind(star: Star) -> DataFrame:
     )
 
 
+def sales_by_ship_delay(star: Star) -> DataFrame:
+    """Lines, revenue and orders per shipping delay in days (ship date minus order date).
+
+    Negative delays are lines shipped before they were ordered; lines missing
+    either date form the NULL group.  Revenue sums to the fact's total.
+    """
+    delay = F.datediff("shipping_date", "order_date").cast("int").alias("ship_delay_days")
+    return star.fact.groupBy(delay).agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"), revenue(), orders()
+    )
+
+
 def customer_demographics(star: Star, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Customers and their sales per (age, gender, country) of the customer dimension.
 

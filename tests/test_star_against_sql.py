@@ -30,6 +30,7 @@ CASES = {
     "customer_demographics": gold_sql.CUSTOMER_DEMOGRAPHICS_SQL,
     "report_customers": gold_sql.REPORT_CUSTOMERS_SQL,
     "report_products": gold_sql.REPORT_PRODUCTS_SQL,
+    "sales_by_ship_delay": gold_sql.SALES_BY_SHIP_DELAY_SQL,
     "top_products_per_category": gold_sql.TOP_PRODUCTS_PER_CATEGORY_SQL,
     "yearly_sales_by_country": gold_sql.YEARLY_SALES_BY_COUNTRY_SQL,
 }
