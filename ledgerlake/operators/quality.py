@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.operators.joins import skew_aware_left_join
+
 
 def repeated_or_missing_keys(df: DataFrame, key: str) -> DataFrame:
     """(key_value as text, rows) for each key value on more than one row, plus one row for NULL keys."""
@@ -34,16 +36,17 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
 def with_key_count(df: DataFrame, key: Column, name: str, min_count: int = 1) -> DataFrame:
     """Rows of ``df`` whose non-NULL ``key`` occurs at least ``min_count`` times, with that count in ``name``.
 
-    The count is an aggregate joined back on the key, so a hot key is counted with
-    partial aggregation and its rows are split by AQE's skew handling in the join.
+    The count is an aggregate (partial counts before the shuffle) joined back on the
+    key with a skew-aware join, so the rows of a hot key are not sent to one task.
     """
     keyed = df.withColumn("__count_key", key).filter(F.col("__count_key").isNotNull())
     counts = (
-        keyed.groupBy("__count_key")
+        keyed.groupBy(F.col("__count_key").alias("__counted_key"))
         .agg(F.count(F.lit(1)).alias(name))
         .filter(F.col(name) >= min_count)
     )
-    return keyed.join(counts, "__count_key").drop("__count_key")
+    joined = skew_aware_left_join(keyed, counts, F.col("__count_key"), "__counted_key")
+    return joined.filter(F.col(name).isNotNull()).drop("__count_key")
 
 
 def duplicate_rows(df: DataFrame, copies: str = "copies") -> DataFrame:

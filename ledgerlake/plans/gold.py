@@ -4,10 +4,10 @@ Dimensions carry gap-free surrogate keys (``number_rows``), so they are
 materialised once per build; the fact then attaches those keys to every clean
 sales line with two left joins.  Unmatched lines stay, with NULL keys.
 
-Join strategy: the planner broadcasts a dimension only when its measured size is
-under ``spark.sql.autoBroadcastJoinThreshold`` (AQE re-checks at run time);
-otherwise it is a sort-merge join on the key, where AQE's skew handling splits a
-hot customer (one account can hold a tenth of all lines) over several tasks.
+Join strategy: lines without a key skip the lookups, hot keys (one account can
+hold a tenth of all lines) join a broadcast of their own dimension rows, and the
+rest are broadcast only when the planner measures the dimension under
+``spark.sql.autoBroadcastJoinThreshold``; otherwise it is a sort-merge join.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.keys import match_key
+from ledgerlake.operators.joins import DEFAULT_HOT_SHARE, skew_aware_left_join
 from ledgerlake.operators.ranking import number_rows
 from ledgerlake.session import run_concurrently
 
@@ -128,20 +129,23 @@ def fact_with_attributes(
     customers: DataFrame,
     product_columns: Sequence[str] = (),
     customer_columns: Sequence[str] = (),
+    hot_share: float | None = DEFAULT_HOT_SHARE,
 ) -> DataFrame:
     """The sales fact, plus chosen dimension attributes taken in the same join.
 
     Because each surrogate key names exactly one dimension row, carrying
     attributes through the key lookup equals joining the finished fact back to
     the dimension on its surrogate key, without a second pass over the fact.
+    Both lookups are skew-aware: lines without a key skip the join and hot keys
+    (one account can hold a large share of all lines) join a broadcast of their
+    own dimension rows.  ``hot_share=None`` turns that off (streaming input).
     """
     prod = products.select(
-        "product_key", match_key(F.col("product_number")).alias("__prd_match"), *product_columns
-    )
-    cust = customers.select("customer_key", F.col("customer_id").alias("__cust_match"), *customer_columns)
-    joined = sales.join(prod, match_key(F.col("sls_prd_key")) == F.col("__prd_match"), "left").join(
-        cust, F.col("sls_cust_id") == F.col("__cust_match"), "left"
+        match_key(F.col("product_number")).alias("__prd_match"), "product_key", *product_columns
     )
+    cust = customers.select(F.col("customer_id").alias("__cust_match"), "customer_key", *customer_columns)
+    with_product = skew_aware_left_join(sales, prod, match_key(F.col("sls_prd_key")), "__prd_match", hot_share)
+    joined = skew_aware_left_join(with_product, cust, F.col("sls_cust_id"), "__cust_match", hot_share)
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
@@ -157,9 +161,11 @@ def fact_with_attributes(
     )
 
 
-def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def fact_sales(
+    sales: DataFrame, products: DataFrame, customers: DataFrame, hot_share: float | None = DEFAULT_HOT_SHARE
+) -> DataFrame:
     """Every clean sales line with its product and customer surrogate keys."""
-    return fact_with_attributes(sales, products, customers)
+    return fact_with_attributes(sales, products, customers, hot_share=hot_share)
 
 
 @dataclass(frozen=True)

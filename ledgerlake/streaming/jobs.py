@@ -74,7 +74,8 @@ def stream_fact_sales(
 ) -> DataFrame:
     """Attach the (fixed, batch-built) dimension keys to sales lines as they land; returns the fact table."""
     sales = clean_sales_stream(read_stream(spark, sales_path, BRONZE["crm_sales_details"]))
-    fact = gold.fact_sales(sales, star.dim_products, star.dim_customers)
+    # Hot-key detection needs a pass over the input, which a stream does not have.
+    fact = gold.fact_sales(sales, star.dim_products, star.dim_customers, hot_share=None)
     run_until_caught_up(fact.writeStream.format("parquet").option("path", out), checkpoint)
     return spark.read.parquet(out)
 

@@ -148,3 +148,19 @@ def test_clean_tables_have_their_declared_schemas(spark):
         raw = spark.createDataFrame([], BRONZE[table])
         got = [(f.name, f.dataType) for f in build(raw).schema.fields]
         assert got == [(f.name, f.dataType) for f in SILVER[table].fields], table
+
+
+def test_skew_aware_join_equals_plain_left_join(spark):
+    from ledgerlake.operators.joins import hot_keys, skew_aware_left_join
+
+    # Made-up rows: key 7 holds 40% of the left side, NULL keys 20%; the right side repeats key 3.
+    left_rows = [(i, 7) for i in range(400)] + [(i, None) for i in range(400, 600)]
+    left_rows += [(i, i % 50) for i in range(600, 1000)]
+    left = spark.createDataFrame(left_rows, "id INT, k INT")
+    right = spark.createDataFrame([(k, f"v{k}") for k in range(0, 40)] + [(3, "again"), (7, "seven-b")], "rk INT, v STRING")
+    assert 7 in hot_keys(left, F.col("k"), 0.1)
+    got = skew_aware_left_join(left, right, F.col("k"), "rk", hot_share=0.1)
+    want = left.join(right, left.k == right.rk, "left").select("id", "k", "v")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
