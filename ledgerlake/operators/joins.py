@@ -1,19 +1,23 @@
 """Left joins that stay balanced when a few keys hold a large share of the rows.
 
 A sort-merge join sends every row of a key to one task, so a key holding a third
-of the fact would make one task do a third of the join.  ``skew_aware_left_join``
-splits the left side three ways:
+of the fact would make one task do a third of the join, and all NULL keys (which
+never match) would land in one task as well.  ``skew_aware_left_join`` handles
+both in a single pass over the left side:
 
-* rows whose key is NULL can never match, so they skip the join entirely;
-* rows of *hot* keys join a broadcast of just the right-side rows of those keys
-  (at most ``1 / hot_share`` keys, so the broadcast has a proven bound);
-* all other rows take the ordinary join, which the planner may still broadcast
-  when the right side is small.
+* rows of *hot* keys take their right-side attributes from a broadcast of just the
+  right rows of those keys (at most ``1 / hot_share`` keys, a proven bound), a
+  map-side join with no shuffle;
+* the ordinary join then runs on a three-part key: a flag that is true only for
+  rows that still need the join, the key, and a salt.  Hot and NULL-key rows get
+  the flag false (so they match nothing) and their input partition's number as
+  salt, so they spread over the shuffle as widely as the input is split instead of
+  piling into one task (the number is stable when a task is retried).
 
-Hot keys are found in one pass over the key column with ``DataFrame.stat.freqItems``
-(a mergeable frequent-items sketch).  It may return a few keys that are not hot;
-that only moves them to the broadcast branch, and the result is the same for
-any classification.
+Each output row takes its attributes from whichever of the two joins matched it.
+Hot keys are found with ``DataFrame.stat.freqItems`` (a mergeable frequent-items
+sketch over the key column); a key wrongly taken for hot only changes which join
+serves it, never the result.
 """
 
 from __future__ import annotations
@@ -21,14 +25,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Keys holding at least this share of the left rows go through the broadcast branch.
+# Keys holding at least this share of the left rows take the broadcast path.
 DEFAULT_HOT_SHARE = 0.01
 
 
 def hot_keys(df: DataFrame, key: Column, share: float = DEFAULT_HOT_SHARE) -> list:
     """Non-NULL values of ``key`` that may hold ``share`` or more of the rows (a superset of them)."""
-    items = df.select(key.alias("__hot_key")).stat.freqItems(["__hot_key"], support=share).first()[0]
-    return [k for k in items if k is not None]
+    return hot_keys_of(df, [key], share)[0]
+
+
+def hot_keys_of(df: DataFrame, keys: list[Column], share: float = DEFAULT_HOT_SHARE) -> list[list]:
+    """Candidate hot values of several key columns, found together in one pass."""
+    names = [f"__hot_key{i}" for i in range(len(keys))]
+    row = df.select(*[k.alias(n) for k, n in zip(keys, names)]).stat.freqItems(names, support=share).first()
+    return [[v for v in row[i] if v is not None] for i in range(len(keys))]
 
 
 def skew_aware_left_join(
@@ -37,33 +47,50 @@ def skew_aware_left_join(
     left_key: Column,
     right_key: str,
     hot_share: float | None = DEFAULT_HOT_SHARE,
+    hot: list | None = None,
 ) -> DataFrame:
-    """``left`` LEFT JOIN ``right`` ON ``left_key = right[right_key]``, keeping ``right_key`` out of the result.
+    """``left`` LEFT JOIN ``right`` ON ``left_key = right[right_key]``, without ``right_key`` in the result.
 
-    ``right`` should hold ``right_key`` plus the columns to carry over.
+    ``right`` holds ``right_key`` plus the columns to carry over.  Hot keys are
+    ``hot`` when given, else detected with one pass over the key column;
+    ``hot_share=None`` skips detection (for example on streaming input).
     """
     carried = [c for c in right.columns if c != right_key]
     keyed = left.withColumn("__join_key", left_key)
-    missing = keyed.filter(F.col("__join_key").isNull()).select(
-        *left.columns, *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in carried]
-    )
-    present = keyed.filter(F.col("__join_key").isNotNull())
-    hot = hot_keys(present, F.col("__join_key"), hot_share) if hot_share else []
-
-    side_all = right.withColumnRenamed(right_key, "__right_key")
+    if hot is None:
+        hot = hot_keys(keyed, F.col("__join_key"), hot_share) if hot_share else []
+    is_hot = F.col("__join_key").isin(hot) if hot else F.lit(False)
 
-    def joined(part: DataFrame, side: DataFrame) -> DataFrame:
-        return part.join(side, F.col("__join_key") == F.col("__right_key"), "left").select(*left.columns, *carried)
+    if hot:
+        hot_side = right.filter(F.col(right_key).isin(hot)).select(
+            F.col(right_key).alias("__hot_rk"), *[F.col(c).alias(f"__hot_{c}") for c in carried]
+        )
+        keyed = keyed.join(F.broadcast(hot_side), F.col("__join_key") == F.col("__hot_rk"), "left")
 
-    parts = [missing]
+    needs_join = F.col("__join_key").isNotNull() & ~is_hot
+    routed = keyed.select(
+        "*",
+        needs_join.alias("__route"),
+        F.when(needs_join, F.lit(0)).otherwise(F.spark_partition_id()).cast("long").alias("__salt"),
+    )
+    side = right.select(
+        F.lit(True).alias("__side_route"),
+        F.col(right_key).alias("__side_key"),
+        F.lit(0).cast("long").alias("__side_salt"),
+        *[F.col(c).alias(f"__side_{c}") for c in carried],
+    )
+    joined = routed.join(
+        side,
+        (F.col("__route") == F.col("__side_route"))
+        & (F.col("__join_key") == F.col("__side_key"))
+        & (F.col("__salt") == F.col("__side_salt")),
+        "left",
+    )
     if hot:
-        is_hot = F.col("__join_key").isin(hot)
-        hot_side = side_all.filter(F.col("__right_key").isin(hot))
-        parts.append(joined(present.filter(is_hot), F.broadcast(hot_side)))
-        parts.append(joined(present.filter(~is_hot), side_all))
+        values = [
+            F.when(F.col("__hot_rk").isNotNull(), F.col(f"__hot_{c}")).otherwise(F.col(f"__side_{c}")).alias(c)
+            for c in carried
+        ]
     else:
-        parts.append(joined(present, side_all))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+        values = [F.col(f"__side_{c}").alias(c) for c in carried]
+    return joined.select(*left.columns, *values)

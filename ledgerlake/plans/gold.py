@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.keys import match_key
-from ledgerlake.operators.joins import DEFAULT_HOT_SHARE, skew_aware_left_join
+from ledgerlake.operators.joins import DEFAULT_HOT_SHARE, hot_keys_of, skew_aware_left_join
 from ledgerlake.operators.ranking import number_rows
 from ledgerlake.session import run_concurrently
 
@@ -144,8 +144,11 @@ def fact_with_attributes(
         match_key(F.col("product_number")).alias("__prd_match"), "product_key", *product_columns
     )
     cust = customers.select(F.col("customer_id").alias("__cust_match"), "customer_key", *customer_columns)
-    with_product = skew_aware_left_join(sales, prod, match_key(F.col("sls_prd_key")), "__prd_match", hot_share)
-    joined = skew_aware_left_join(with_product, cust, F.col("sls_cust_id"), "__cust_match", hot_share)
+    product_key, customer_key = match_key(F.col("sls_prd_key")), F.col("sls_cust_id")
+    # Hot values of both keys come from one pass over the clean sales.
+    hot_products, hot_customers = hot_keys_of(sales, [product_key, customer_key], hot_share) if hot_share else ([], [])
+    with_product = skew_aware_left_join(sales, prod, product_key, "__prd_match", hot=hot_products)
+    joined = skew_aware_left_join(with_product, cust, customer_key, "__cust_match", hot=hot_customers)
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
