@@ -12,8 +12,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 #: The answer for texts without letters.
 UNDETERMINED = "und"
@@ -100,20 +102,20 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc
     return LanguageModel(languages, marks.T @ np.linalg.solve(inner, against_marks.T @ truth).astype(np.float32))
 
 
-def predict(docs: DataFrame, model: LanguageModel, text: str = "text", keep: list[str | Column] = ("doc_id",)) -> DataFrame:
-    """The columns in ``keep``, lang_pred and score for every row.
+def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+    """``docs`` with lang_pred and score for every row.
 
-    The prediction reads the whole text and nothing else.  A text that is null or has no letters
-    gets ``und`` with score 0.  A kept column named lang_pred or score is replaced.
+    The prediction reads the whole ``text`` and nothing else.  A text that is null or has no
+    letters gets ``und`` with score 0.  Columns already named lang_pred or score are replaced.
     """
-    kept = docs.select(*keep).drop("lang_pred", "score")
+    docs = docs.drop("lang_pred", "score")
     shared = docs.sparkSession.sparkContext.broadcast(model)  # languages x buckets: it doesn't grow with the data
 
-    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            names, scores = shared.value.predict(part["_text"].where(part["_text"].notna(), None).tolist())
-            yield part.drop(columns="_text").assign(lang_pred=names, score=scores)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, scores = shared.value.predict(batch.column(text).to_pylist())
+            added = [pa.array(names, pa.string()), pa.array(scores, pa.float64())]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, "lang_pred", "score"])
 
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    rows = docs.select(*[c for c in keep], F.col(text).cast("string").alias("_text")).drop("lang_pred", "score")
-    return rows.mapInPandas(run, f"{columns}, lang_pred string, score double")
+    added = [StructField("lang_pred", StringType()), StructField("score", DoubleType())]
+    return docs.mapInArrow(run, StructType([*docs.schema, *added]))

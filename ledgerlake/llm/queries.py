@@ -7,12 +7,31 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import bpe_codec, fingerprints, language, main_text, quality, token_counts
+from ledgerlake.llm import (
+    bpe_codec,
+    chunks,
+    fingerprints,
+    language,
+    main_text,
+    mixing,
+    near_dups,
+    quality,
+    surrogates,
+    token_counts,
+)
 from ledgerlake.sources.tables import table_path
 
 #: Tokens that a training sequence holds.
 TOKEN_LIMIT = 4096
 
+#: Sources in name order weigh so much in the mix, over and over.
+SOURCE_WEIGHTS = (5, 2, 1)
+
+
+def surrogate_secret(spark: SparkSession) -> str:
+    """The key of all surrogates, from the session; keep it as secret as the texts themselves."""
+    return spark.conf.get("spark.ledgerlake.surrogate.secret", "ledgerlake")
+
 
 def _read(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
@@ -32,9 +51,9 @@ def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """The language of every document, told by a model that three quarters of them may teach."""
     docs = _read(spark, source_dir, "documents")
-    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4 == 2).alias("held_out")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     model = language.fit(docs.where(~held_out))
-    return language.predict(docs, model, keep=["doc_id", held_out])
+    return language.predict(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
 
 
 def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -63,3 +82,24 @@ def document_token_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Text measures of every document and whether it passes the quality rules."""
     return quality.judge(_read(spark, source_dir, "documents"))
+
+
+def document_surrogates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's text with personal data and secrets replaced by surrogates."""
+    docs = _read(spark, source_dir, "documents").select("doc_id", "text")
+    return surrogates.replace_entities(docs, surrogate_secret(spark))
+
+
+def document_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles."""
+    return near_dups.near_duplicates(_read(spark, source_dir, "documents"), size=3, percent=85)
+
+
+def document_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes."""
+    return mixing.words_taken(_read(spark, source_dir, "documents"), SOURCE_WEIGHTS)
+
+
+def document_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier document has as well."""
+    return chunks.remove_repeats(_read(spark, source_dir, "documents"))
