@@ -1,8 +1,8 @@
 """Near-duplicate documents by MinHash with tensored banding, confirmed on whole shingle sets.
 
-Documents with similar word shingles should meet under one of many table keys.  The keys are all
-pairs of values from two small collections, so ``2 n`` short hash values make ``n * n`` tables,
-and only documents that share a value in both collections get any key at all.
+Documents with similar word shingles should meet under one of many table keys.  The keys are
+pairs of values from two small collections, so few hash values make many tables, and only
+documents that share a value in both collections get any key at all.
 """
 
 from __future__ import annotations
@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.links import components, settled
 
-#: Values in each of the two collections, and minimums combined in a value.  A pair of similarity
-#: s meets with probability (1 - (1 - s**MINIMUMS)**VALUES)**2: 0.99999 at 0.8.
-VALUES = 12
-MINIMUMS = 2
-_SEEDS = np.random.default_rng(20).integers(0, 1 << 63, 2 * VALUES * MINIMUMS, np.uint64) * np.uint64(2) + np.uint64(1)
+#: Values in each of the two collections, and minimums combined in a value.
+VALUES = 18
+MINIMUMS = 4
+#: Each value of the one collection is paired with so many of the other.  All pairs would find
+#: hardly more: two sets of similarity 0.85 miss each other about once in 100,000 times.
+PARTNERS = 4
+_SEEDS = np.random.default_rng(20).integers(0, 1 << 31, 2 * VALUES * MINIMUMS, np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -45,9 +47,10 @@ def shingles(text: str | None, size: int) -> np.ndarray:
 
 def band_values(found: np.ndarray) -> np.ndarray:
     """The values of both collections for one shingle set."""
-    least = np.full(len(_SEEDS), np.iinfo(np.uint64).max, np.uint64)
-    for i in range(0, len(found), 4096):
-        np.minimum(least, _mix(found[None, i : i + 4096] * _SEEDS[:, None]).min(axis=1), out=least)
+    least = np.full(len(_SEEDS), np.iinfo(np.uint32).max, np.uint32)
+    high = (found >> np.uint64(32)).astype(np.uint32)
+    for i in range(0, len(high), 4096):
+        np.minimum(least, (high[i : i + 4096] * _SEEDS[:, None]).min(axis=1), out=least)
     values = np.arange(2 * VALUES, dtype=np.uint64)
     for column in least.reshape(2 * VALUES, MINIMUMS).T:
         values = _mix(values * np.uint64(0xD6E8FEB86659FD93) + column)
@@ -77,17 +80,13 @@ def _table_keys(sets: DataFrame) -> DataFrame:
     """key, id and n of all sets that share a value with another in both collections."""
     values = sets.select("id", "n", F.posexplode("bands").alias("at", "value"))
     shared = values.groupBy("value").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    own = (
-        values.join(shared.select("value"), "value")
-        .groupBy("id", "n")
-        .agg(
-            F.collect_list(F.when(F.col("at") < VALUES, F.col("value"))).alias("left"),
-            F.collect_list(F.when(F.col("at") >= VALUES, F.col("value"))).alias("right"),
-        )
+    own = values.join(shared.select("value"), "value").groupBy("id", "n").agg(
+        F.map_from_entries(F.collect_list(F.struct("at", "value"))).alias("values")
     )
-    pairs = own.select("id", "n", F.explode("left").alias("left"), "right")
-    pairs = pairs.select("id", "n", "left", F.explode("right").alias("right"))
-    return pairs.select(F.xxhash64("left", "right").alias("key"), "id", "n")
+    pairs = [(i, VALUES + (i + step) % VALUES) for i in range(VALUES) for step in range(PARTNERS)]
+    met = lambda i, j: F.map_contains_key("values", F.lit(i)) & F.map_contains_key("values", F.lit(j))
+    keys = F.array(*[F.when(met(i, j), F.xxhash64(F.try_element_at("values", F.lit(i)), F.try_element_at("values", F.lit(j)))) for i, j in pairs])
+    return own.select(F.explode(F.array_compact(keys)).alias("key"), "id", "n")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -142,28 +141,31 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text: str
             members = keys.join(labels, keys["id"] == labels["node"], "left").select(
                 "key", "id", "n", F.coalesce("component", "id").alias("component")
             )
-        slot = F.pmod(F.xxhash64("id", F.lit(hubs)), F.lit(hubs))
-        chosen = (
-            members.groupBy("key", slot.alias("slot"))
-            .agg(F.min(F.struct("id", "n", "component")).alias("hub"), F.min("component").alias("low"), F.max("component").alias("high"))
+        members = settled(members)
+        slot = F.pmod(F.xxhash64("id", F.lit(hubs)), F.lit(hubs)).alias("slot")
+        chosen = members.groupBy("key", slot).agg(
+            F.min(F.struct("id", "n", "component")).alias("hub"), F.min("component").alias("low"), F.max("component").alias("high")
+        )
+        still_open = chosen.groupBy("key").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high")
+        chosen = settled(
+            chosen.join(still_open.select("key"), "key").select("key", *[F.col(f"hub.{c}").alias(f"hub_{c}") for c in ("id", "n", "component")])
         )
-        open_keys = chosen.groupBy("key").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high")
-        chosen = chosen.join(open_keys.select("key"), "key").select("key", "hub")
-        met = settled(members.join(chosen, "key"))
-        if met.isEmpty():
+        if chosen.isEmpty():
             break
+        similar_size = 100 * F.least("n", "hub_n") >= percent * F.greatest("n", "hub_n")
         pairs = (
-            met.where("component <> hub.component")
-            .where(100 * F.least("n", "hub.n") >= percent * F.greatest("n", "hub.n"))
-            .select(F.greatest("id", "hub.id").alias("a"), F.least("id", "hub.id").alias("b"))
+            members.alias("m")
+            .join(chosen.alias("c"), (F.col("m.key") == F.col("c.key")) & (F.col("component") != F.col("hub_component")) & similar_size)
+            .select(F.greatest("id", "hub_id").alias("a"), F.least("id", "hub_id").alias("b"))
             .distinct()
         )
         links = _confirmed(settled(pairs), texts, size, percent)
         if labels is not None:
             links = links.union(labels.select("node", "component"))
         labels = components(links)
-        been_hub = F.max(F.col("id") == F.col("hub.id")).alias("been_hub")
-        keys = settled(met.groupBy("key", "id", "n").agg(been_hub).where("not been_hub").drop("been_hub"))
+        been_hub = chosen.select("key", F.col("hub_id").alias("id"))
+        keys = members.drop("component").join(been_hub, ["key", "id"], "left_anti")
+        keys = keys.join(chosen.select("key").distinct(), "key", "left_semi")
         hubs *= 8
     found = nodes.select("digest", F.col("id").alias("node"))
     if labels is not None:
