@@ -60,24 +60,24 @@ def lines(html: str) -> list[tuple[str, int, bool]]:
     """
     out: list[tuple[str, int, bool]] = []
     text: list[str] = []
-    linked = 0
+    plain = 0
     # Open elements, each with: is outside, is in an article, is in a link.
     stack: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]
 
     def end_block() -> None:
-        nonlocal linked
+        nonlocal plain
         line = " ".join(unescape("".join(text)).split())
         if line:
             _, outside, article, _ = stack[-1]
-            out.append(("", 0, article) if outside else (line, max(0, len(line) - linked), article))
+            out.append(("", 0, article) if outside else (line, plain, article))
         text.clear()
-        linked = 0
+        plain = 0
 
     def add(piece: str) -> None:
-        nonlocal linked
+        nonlocal plain
         text.append(piece)
-        if stack[-1][3]:
-            linked += len(piece.strip())
+        if not stack[-1][3]:
+            plain += len(piece.strip())
 
     at = 0
     for m in _TOKENS.finditer(html):
@@ -139,8 +139,12 @@ def extract(html: str | None, window: int = 3, surge: int = 80) -> str:
     if not full:
         return ""
     first, last = full[0], min(full[-1] + window, len(sizes))
+    while not sizes[first]:
+        first += 1
     while first and sizes[first - 1]:
         first -= 1
+    while not sizes[last - 1]:
+        last -= 1
     while last < len(sizes) and sizes[last]:
         last += 1
     return "\n\n".join(text for text, _, _ in found[first:last] if text)
