@@ -8,11 +8,10 @@ both in a single pass over the left side:
 * rows of *hot* keys take their right-side attributes from a broadcast of just the
   right rows of those keys (at most ``1 / hot_share`` keys, a proven bound), a
   map-side join with no shuffle;
-* the ordinary join then runs on a three-part key: a flag that is true only for
-  rows that still need the join, the key, and a salt.  Hot and NULL-key rows get
-  the flag false (so they match nothing) and their input partition's number as
-  salt, so they spread over the shuffle as widely as the input is split instead of
-  piling into one task (the number is stable when a task is retried).
+* the ordinary join then runs on one computed key: ``k`` and the key for rows that still
+  need the join, ``s`` and a hash of the row's first column for hot and NULL-key rows.  The
+  latter match nothing and spread over all tasks.  (A constant flag beside the key would be
+  taken out of the join condition, and the rows would pile up on the bare key again.)
 
 Each output row takes its attributes from whichever of the two joins matched it.
 Hot keys are found with ``DataFrame.stat.freqItems`` (a mergeable frequent-items
@@ -68,24 +67,17 @@ def skew_aware_left_join(
         keyed = keyed.join(F.broadcast(hot_side), F.col("__join_key") == F.col("__hot_rk"), "left")
 
     needs_join = F.col("__join_key").isNotNull() & ~is_hot
-    routed = keyed.select(
-        "*",
-        needs_join.alias("__route"),
-        F.when(needs_join, F.lit(0)).otherwise(F.spark_partition_id()).cast("long").alias("__salt"),
+    routed = keyed.withColumn(
+        "__route",
+        F.when(needs_join, F.concat(F.lit("k"), F.col("__join_key").cast("string"))).otherwise(
+            F.concat(F.lit("s"), F.xxhash64(left.columns[0]).cast("string"))
+        ),
     )
     side = right.select(
-        F.lit(True).alias("__side_route"),
-        F.col(right_key).alias("__side_key"),
-        F.lit(0).cast("long").alias("__side_salt"),
+        F.concat(F.lit("k"), F.col(right_key).cast("string")).alias("__side_route"),
         *[F.col(c).alias(f"__side_{c}") for c in carried],
     )
-    joined = routed.join(
-        side,
-        (F.col("__route") == F.col("__side_route"))
-        & (F.col("__join_key") == F.col("__side_key"))
-        & (F.col("__salt") == F.col("__side_salt")),
-        "left",
-    )
+    joined = routed.join(side, F.col("__route") == F.col("__side_route"), "left")
     if hot:
         values = [
             F.when(F.col("__hot_rk").isNotNull(), F.col(f"__hot_{c}")).otherwise(F.col(f"__side_{c}")).alias(c)

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from ledgerlake.plans import alternate, checks, gold, silver
 from ledgerlake.session import DEFAULT_AS_OF, load_time_literal, run_concurrently
-from ledgerlake.sinks.warehouse import BUCKET_COLUMN, Warehouse, bucket_of, new_run_id
+from ledgerlake.sinks.warehouse import BUCKET_COLUMN, DROP_COLUMN, FULL_LOAD, Warehouse, bucket_of, new_run_id
 from ledgerlake.sources import extracts
 from ledgerlake.sources.schemas import SOURCE_TABLES
 
@@ -41,7 +41,7 @@ def _audit_failure(wh: Warehouse, run_id: str, layer: str, table: str, started:
                 "table_name": table,
                 "seconds": time.monotonic() - started,
                 "status": "failed",
-                "error": traceback.format_exc(limit=3)[-2000:],
+                "error": traceback.format_exc(),
             }
         ]
     )
@@ -162,11 +162,14 @@ def load_silver(
     as_of=DEFAULT_AS_OF,
     on_step: StepHook = _noop,
     buckets: int = 64,
+    publish: bool = True,
 ) -> tuple[str, DataFrame]:
     """Replace the six clean tables, stamped with ``as_of`` as load time.
 
     The clean customer table is stored in ``buckets`` hash buckets of the customer
-    id, so drop merges rewrite only the buckets they touch.  Returns the run id and
+    id, so drop merges rewrite only the buckets they touch.  The new tables hold what the raw
+    tables hold: drops merged into the old ones must be merged again, or be in the raw tables.
+    With ``publish=False`` the caller publishes the run.  Returns the run id and
     (table_name, rows_in, rows_out, seconds) per table.
     """
     wh = Warehouse(spark, root)
@@ -178,9 +181,10 @@ def load_silver(
         obs_in = Observation(f"silver_in_{table}_{run_id[-8:]}")
         observed = raw[table].observe(obs_in, F.count(F.lit(1)).alias("rows"))
         bucket_key = CUSTOMER_KEY if table == "crm_cust_info" else None
-        w = wh.write(
-            silver.BUILDERS[table](observed, as_of), "silver", table, run_id, bucket_key=bucket_key, buckets=buckets
-        )
+        built, parts = silver.BUILDERS[table](observed, as_of), ()
+        if table == "crm_sales_details":  # drop files are added as partitions of their own
+            built, parts = built.withColumn(DROP_COLUMN, F.lit(FULL_LOAD)), (DROP_COLUMN,)
+        w = wh.write(built, "silver", table, run_id, parts, bucket_key=bucket_key, buckets=buckets)
         on_step(f"silver.{table}")
         return (table, int(obs_in.get["rows"]), w.rows, time.monotonic() - begun)
 
@@ -189,7 +193,8 @@ def load_silver(
     except Exception as exc:
         _audit_failure(wh, run_id, "silver", getattr(exc, "failed_table", ""), started)
         raise
-    wh.publish("silver", run_id, SOURCE_TABLES)
+    if publish:
+        wh.publish("silver", run_id, SOURCE_TABLES)
     wh.audit(
         {
             "run_id": run_id,
@@ -216,11 +221,11 @@ def refresh_warehouse(
 
     The dimensions are written first and the fact is keyed from the written
     dimensions, so stored keys always agree.  Offending rows of each failed check
-    are kept next to the report.  Nothing of the gold layer becomes visible unless
-    every step succeeds.
+    are kept next to the report.  Clean tables and star are published together, and
+    only if every step succeeds.
     """
     wh = Warehouse(spark, root)
-    silver_run, _ = load_silver(spark, raw, root, as_of, on_step)
+    silver_run, _ = load_silver(spark, raw, root, as_of, on_step, publish=False)
     clean = {t: wh.read_version("silver", t, silver_run) for t in SOURCE_TABLES}
     run_id = new_run_id()
     staging = f"{wh.root}/_staging/run={run_id}"
@@ -272,7 +277,7 @@ def refresh_warehouse(
     finally:
         # The numbering staging folders were made by this run; the stored dimensions replace them.
         wh.remove(staging)
-    wh.publish("gold", run_id, list(GOLD_TABLES) + ["quality_report"])
+    wh.publish_together([("silver", silver_run, SOURCE_TABLES), ("gold", run_id, [*GOLD_TABLES, "quality_report"])])
     wh.audit(
         {"run_id": run_id, "layer": "gold", "table_name": t, "rows_out": n, "status": "ok"} for t, n in counts.items()
     )
@@ -339,72 +344,52 @@ def alt_build_warehouse(
 # Drops merged into existing clean tables -------------------------------------------
 
 
+def _quarantine_drop(wh: Warehouse, classified: DataFrame, table: str) -> None:
+    """Keep a drop's rejected lines, once per file; read them as ``quarantine.<table>_from_drops``."""
+    name = f"{table}_from_drops"
+    if wh.replace_drops(extracts.rejected_lines(classified), "quarantine", name, "drops"):
+        wh.publish("quarantine", "drops", [name])
+
+
 def append_sales_from_drop(spark: SparkSession, lines: DataFrame, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Append the parsed sales lines of each drop file to the current clean sales table, once per file.
 
-    Each drop file lands in its own partition (``drop_file``) of the clean table's
-    current version, written with dynamic partition overwrite: a rerun, or the
-    rerun of a stopped run, replaces that partition instead of adding lines twice.
-    Files already recorded as appended are skipped.  Rejected lines are quarantined.
+    Each drop file lands in its own partition of the table's current version, so
+    ``Warehouse.read`` shows its lines, and the rerun of a stopped run replaces that
+    partition instead of adding lines twice.  Files recorded as appended are skipped.
+    Rejected lines are quarantined.  Returns the whole clean sales table.
     """
     wh = Warehouse(spark, root)
     run_id = wh.current_run("silver", "crm_sales_details")
     if run_id is None:
         raise LookupError("the clean sales table has not been loaded")
-    target = wh.table_path("silver", "crm_sales_details", run_id)
+    started = time.monotonic()
+    lines = lines.filter(F.col("file_name").endswith("source_crm/sales_details.csv"))
     log_path = f"{wh.drops_path('silver', 'crm_sales_details')}/run={run_id}"
-    done = set()
     if wh._exists(log_path):
-        done = {r.file_name for r in spark.read.parquet(log_path).select("file_name").distinct().collect()}
-    classified = extracts.classify_lines(lines.filter(F.col("file_name").endswith("source_crm/sales_details.csv")))
-    classified = classified.filter(~F.col("file_name").isin(list(done))) if done else classified
-    wh.write(extracts.rejected_lines(classified), "quarantine", "crm_sales_details", new_run_id())
+        lines = lines.join(spark.read.parquet(log_path).select("file_name").distinct(), "file_name", "left_anti")
+    classified = extracts.classify_lines(lines)
+    _quarantine_drop(wh, classified, "crm_sales_details")
     parsed = extracts.accepted_rows(classified, "crm_sales_details")
     cleaned = parsed.select(
-        *silver.clean_sales_columns(parsed),
-        load_time_literal(as_of).alias("dwh_create_date"),
-        F.sha2(F.col("file_name"), 256).substr(1, 16).alias("drop_file"),
-        "file_name",
+        *silver.clean_sales_columns(parsed), load_time_literal(as_of).alias("dwh_create_date"), "file_name"
     )
-    obs = Observation(f"append_{run_id[-8:]}")
-    (
-        cleaned.drop("file_name")
-        .observe(obs, F.count(F.lit(1)).alias("rows"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("drop_file")
-        .parquet(f"{target}/_appended")
-    )
-    appended = cleaned.select("file_name").distinct()
-    appended.withColumn("appended_at", F.current_timestamp()).write.mode("append").parquet(log_path)
-    return clean_sales_with_drops(spark, root)
-
-
-def clean_sales_with_drops(spark: SparkSession, root: str) -> DataFrame:
-    """The current clean sales table: its loaded rows plus every appended drop file."""
-    wh = Warehouse(spark, root)
-    run_id = wh.current_run("silver", "crm_sales_details")
-    target = wh.table_path("silver", "crm_sales_details", run_id)
-    base = spark.read.parquet(target)
-    if not wh._exists(f"{target}/_appended"):
-        return base
-    drops = spark.read.parquet(f"{target}/_appended").drop("drop_file")
-    return base.unionByName(drops)
+    rows = wh.replace_drops(cleaned, "silver", "crm_sales_details", run_id, keep_name=False)
+    lines.select("file_name").distinct().withColumn("appended_at", F.current_timestamp()).write.mode("append").parquet(log_path)
+    wh.audit([{"run_id": run_id, "layer": "silver", "table_name": "crm_sales_details", "rows_out": rows,
+               "seconds": time.monotonic() - started, "status": "appended"}])
+    return wh.read("silver", "crm_sales_details")
 
 
 def upsert_customers_from_drop(
-    spark: SparkSession,
-    raw_customers: DataFrame,
-    lines: DataFrame,
-    root: str,
-    as_of=DEFAULT_AS_OF,
-    buckets: int = 64,
+    spark: SparkSession, raw_customers: DataFrame, lines: DataFrame, root: str, as_of=DEFAULT_AS_OF
 ) -> DataFrame:
     """Merge the customer revisions of a drop into the clean customer table, in place, by customer id.
 
-    Only ids present in the drop are recomputed: their raw revisions and the drop's
-    are ranked together with the clean-load rules.  Only the hash buckets holding
-    those ids are rewritten (dynamic partition overwrite of the current version);
+    Only ids present in the drop are recomputed: their revisions in the raw table and in
+    all drops merged so far, which are stored, are ranked together with the clean-load
+    rules.  So an older revision in a later drop never wins.  Only the hash buckets
+    holding those ids are rewritten (dynamic partition overwrite of the current version);
     every other bucket's files stay untouched.  The new bucket contents are staged
     first, since a folder cannot be overwritten while it is being read.  Merging the
     same drop again gives the same table.
@@ -414,23 +399,24 @@ def upsert_customers_from_drop(
     if run_id is None:
         raise LookupError("the clean customer table has not been loaded")
     classified = extracts.classify_lines(lines.filter(F.col("file_name").endswith("source_crm/cust_info.csv")))
-    wh.write(extracts.rejected_lines(classified), "quarantine", "crm_cust_info", new_run_id())
-    drop = extracts.accepted_rows(classified, "crm_cust_info", keep_position=False)
-    touched = drop.select(CUSTOMER_KEY).filter(F.col(CUSTOMER_KEY).isNotNull()).distinct()
+    _quarantine_drop(wh, classified, "crm_cust_info")
+    accepted = extracts.accepted_rows(classified, "crm_cust_info").drop("line_no")
+    if not wh.replace_drops(accepted, "revisions", "crm_cust_info", run_id, keep_name=False):
+        return wh.read("silver", "crm_cust_info")
+    touched = accepted.select(CUSTOMER_KEY).filter(F.col(CUSTOMER_KEY).isNotNull()).distinct()
+    buckets = wh.bucket_count("silver", "crm_cust_info", run_id) or 64
     # At most ``buckets`` values, so this small list is safe to bring to the driver.
     touched_buckets = [
         r[0] for r in touched.select(bucket_of(F.col(CUSTOMER_KEY), buckets)).distinct().collect()
     ]
-    if not touched_buckets:
-        return wh.read("silver", "crm_cust_info")
     stored = spark.read.parquet(wh.table_path("silver", "crm_cust_info", run_id))
     kept = (
         stored.filter(F.col(BUCKET_COLUMN).isin(touched_buckets))
         .drop(BUCKET_COLUMN)
         .join(touched, CUSTOMER_KEY, "left_anti")
     )
-    revisions = raw_customers.join(touched, CUSTOMER_KEY, "left_semi").unionByName(drop)
-    recomputed = silver.silver_customers(revisions, as_of)
+    merged = wh.read_version("revisions", "crm_cust_info", run_id)
+    recomputed = silver.silver_customers(raw_customers.unionByName(merged).join(touched, CUSTOMER_KEY, "left_semi"), as_of)
     staging = f"{wh.root}/_staging/run={new_run_id()}"
     try:
         kept.unionByName(recomputed).write.parquet(f"{staging}/crm_cust_info")

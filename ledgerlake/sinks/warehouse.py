@@ -62,9 +62,15 @@ def new_run_id() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
+#: Partition column of tables that grow by drop files: a digest of the file's name.
+DROP_COLUMN = "_drop"
+#: Its value for rows of the full load.
+FULL_LOAD = "load"
+
+
 def bucket_of(key, buckets: int):
-    """Hash bucket (0 .. buckets-1) of a key column."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    """Hash bucket of a key column, written ``<buckets>_<number>`` so that a table tells its own count."""
+    return F.concat(F.lit(f"{buckets}_"), F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string"))
 
 
 @dataclass
@@ -143,10 +149,37 @@ class Warehouse:
         )
         return int(obs.get["rows"])
 
+    def replace_drops(self, df: DataFrame, layer: str, table: str, run_id: str, keep_name: bool = True) -> int:
+        """Add the rows of drop files to a stored table, or replace them if they are there already.
+
+        ``df`` has the name of each row's file in ``file_name``, which is stored with
+        ``keep_name``.  Every file has its own partition.
+        """
+        obs = Observation(f"drops_{layer}_{table}_{uuid.uuid4().hex[:6]}")
+        (
+            df.withColumn(DROP_COLUMN, F.sha2("file_name", 256))
+            .drop(*([] if keep_name else ["file_name"]))
+            .observe(obs, F.count(F.lit(1)).alias("rows"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(DROP_COLUMN)
+            .parquet(self.table_path(layer, table, run_id))
+        )
+        return int(obs.get["rows"])
+
+    def bucket_count(self, layer: str, table: str, run_id: str) -> int | None:
+        """In how many hash buckets a table version was written; None for an empty one."""
+        row = self.spark.read.parquet(self.table_path(layer, table, run_id)).select(BUCKET_COLUMN).first()
+        return int(row[0].split("_")[0]) if row else None
+
     def publish(self, layer: str, run_id: str, tables: Iterable[str]) -> None:
         """Make ``tables`` of ``run_id`` the current version of ``layer``, all at once."""
-        row = [(layer, run_id, list(tables), dt.datetime.now())]
-        self.spark.createDataFrame(row, PUBLICATION_SCHEMA).coalesce(1).write.mode("append").parquet(
+        self.publish_together([(layer, run_id, tables)])
+
+    def publish_together(self, versions: Iterable[tuple[str, str, Iterable[str]]]) -> None:
+        """Publish versions of several layers, each (layer, run id, tables), in one written file."""
+        rows = [(layer, run_id, list(tables), dt.datetime.now()) for layer, run_id, tables in versions]
+        self.spark.createDataFrame(rows, PUBLICATION_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.publications_path
         )
 
@@ -198,8 +231,8 @@ class Warehouse:
         return self.read_version(layer, table, run_id)
 
     def read_version(self, layer: str, table: str, run_id: str) -> DataFrame:
-        """One stored version of a table, without its storage-only bucket column."""
-        return self.spark.read.parquet(self.table_path(layer, table, run_id)).drop(BUCKET_COLUMN)
+        """One stored version of a table, without its storage-only partition columns."""
+        return self.spark.read.parquet(self.table_path(layer, table, run_id)).drop(BUCKET_COLUMN, DROP_COLUMN)
 
     def audit_log(self) -> DataFrame:
         if not self._exists(self.audit_path):

@@ -198,7 +198,7 @@ def test_upsert_rewrites_only_the_buckets_it_touches(spark, scratch):
 
     before = listing()
     lines = read_landing_lines(spark, source)
-    jobs.upsert_customers_from_drop(spark, raw["crm_cust_info"], lines, root, buckets=16)
+    jobs.upsert_customers_from_drop(spark, raw["crm_cust_info"], lines, root)
     after = listing()
     assert set(before) == set(after)
     changed = {d for d in before if before[d] != after[d]}
@@ -215,3 +215,53 @@ def test_upsert_rewrites_only_the_buckets_it_touches(spark, scratch):
         .collect()
     }
     assert changed == touched
+
+
+def test_appended_lines_and_quarantine_can_be_read(spark, scratch):
+    root, source = _root(scratch, "append-read"), sf_dir("sf0.001")
+    jobs.load_silver(spark, read_sources(spark, source), root)
+    wh = Warehouse(spark, root)
+    before = wh.read("silver", "crm_sales_details").count()
+    lines = read_landing_lines(spark, source)
+    for _ in range(2):
+        returned = jobs.append_sales_from_drop(spark, lines, root).count()
+        parsed = jobs.extracts.parse_extract(lines, "crm_sales_details").count()
+        assert wh.read("silver", "crm_sales_details").count() == returned == before + parsed
+        rejected = jobs.extracts.quarantine(lines).filter("file_name LIKE '%sales_details.csv'").count()
+        assert wh.read("quarantine", "crm_sales_details_from_drops").count() == rejected > 0
+
+
+def test_older_revision_in_a_later_drop_does_not_win(spark, scratch):
+    root = _root(scratch, "revisions")
+    raw = read_sources(spark, sf_dir("sf0.001"))
+    jobs.load_silver(spark, raw, root, buckets=5)
+
+    def merge(drop, day, name):  # one made-up revision of one made-up customer
+        text = ["cst_id,cst_key,cst_firstname,cst_lastname,cst_marital_status,cst_gndr,cst_create_date",
+                f"987654321,CU987654321,{name},Test,S,F,{day}"]
+        rows = [(f"{drop}/source_crm/cust_info.csv", i, line) for i, line in enumerate(text, 1)]
+        lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+        return jobs.upsert_customers_from_drop(spark, raw["crm_cust_info"], lines, root)
+
+    merge("drop1", "2025-12-01", "New")
+    table = merge("drop2", "2025-01-01", "Old")
+    assert [r.cst_firstname for r in table.filter("cst_id = 987654321").collect()] == ["New"]
+    assert table.groupBy("cst_id").count().filter("count > 1").count() == 0
+
+
+def test_stopped_refresh_leaves_every_published_table(spark, scratch):
+    root = _root(scratch, "stopped")
+    raw = read_sources(spark, sf_dir("sf0.001"))
+    jobs.refresh_warehouse(spark, raw, root)
+    wh = Warehouse(spark, root)
+    tables = [("silver", t) for t in raw] + [("gold", t) for t in ("dim_customers", "dim_products", "fact_sales")]
+    before = [wh.current_run(*t) for t in tables]
+    for step in ("silver.crm_cust_info", "gold.dim_products", "gold.fact_sales", "gold.quality_report"):
+
+        def stop(name, step=step):
+            if name == step:
+                raise RuntimeError("stopped")
+
+        with pytest.raises(RuntimeError):
+            jobs.refresh_warehouse(spark, raw, root, on_step=stop)
+        assert [wh.current_run(*t) for t in tables] == before

@@ -164,3 +164,24 @@ def test_skew_aware_join_equals_plain_left_join(spark):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
+
+
+def test_hot_and_missing_keys_spread_over_the_join(spark):
+    """With 40% of the rows on one key and 20% without one, no task gets far more than its share."""
+    from pyspark.sql import functions as F
+
+    from ledgerlake.operators.joins import skew_aware_left_join
+
+    old = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold", "spark.sql.shuffle.partitions")}
+    for k, v in zip(old, ("false", "-1", "16")):
+        spark.conf.set(k, v)
+    try:
+        left = spark.range(100_000).select("id", F.when(F.col("id") % 5 < 2, 7).when(F.col("id") % 5 < 4, F.col("id")).alias("key"))
+        right = spark.range(100_000).select(F.col("id").alias("rk"), (F.col("id") * 2).alias("twice"))
+        joined = skew_aware_left_join(left, right, F.col("key"), "rk")
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 100_000 and max(sizes) < 2 * 100_000 / 16
+        assert joined.filter("NOT (twice <=> key * 2)").count() == 0
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
