@@ -14,6 +14,7 @@ from ledgerlake.plans import alternate, approx, checks, gold, jobs, profiles, re
 from ledgerlake.session import default_warehouse_root
 from ledgerlake.sinks.warehouse import new_run_id
 from ledgerlake.sources import extracts
+from ledgerlake.sources.schemas import SOURCE_TABLES
 from ledgerlake.sources.tables import read_landing_lines, read_sources, read_table, table_path
 from ledgerlake.streaming import jobs as streams
 
@@ -227,6 +228,14 @@ def profile_code_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiles.profile_code_mapping(read_sources(spark, source_dir))
 
 
+def incomplete_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.incomplete_customers(read_table(spark, source_dir, "crm_cust_info"))
+
+
+def incomplete_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.incomplete_products(read_table(spark, source_dir, "crm_prd_info"))
+
+
 def find_date_sentinels(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiles.find_date_sentinels(read_table(spark, source_dir, "crm_sales_details"))
 
@@ -238,11 +247,6 @@ def invalid_calendar_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 # Alternate load ------------------------------------------------------------------
 
 
-def alt_clean_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    raw = read_sources(spark, source_dir)
-    return {name: build(raw[table]) for name, (table, build) in alternate.ALT_SILVER_BUILDERS.items()}
-
-
 def alt_silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return alternate.alt_silver_customers(read_table(spark, source_dir, "crm_cust_info"))
 
@@ -272,15 +276,39 @@ def alt_silver_categories(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def alt_dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    clean = alt_clean_tables(spark, source_dir)
     return alternate.alt_dim_customers(
-        clean["alt_silver_customers"], clean["alt_silver_demographics"], clean["alt_silver_locations"]
+        alt_silver_customers(spark, source_dir),
+        alt_silver_demographics(spark, source_dir),
+        alt_silver_locations(spark, source_dir),
     )
 
 
 def alt_dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    clean = alt_clean_tables(spark, source_dir)
-    return alternate.alt_dim_products(clean["alt_silver_products"], clean["alt_silver_categories"])
+    return alternate.alt_dim_products(alt_silver_products(spark, source_dir), alt_silver_categories(spark, source_dir))
+
+
+def sales_with_product_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return alternate.sales_with_product_versions(
+        read_table(spark, source_dir, "crm_sales_details"), read_table(spark, source_dir, "crm_prd_info")
+    )
+
+
+def products_with_category_prefix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return alternate.products_with_category_prefix(
+        read_table(spark, source_dir, "crm_prd_info"), read_table(spark, source_dir, "erp_px_cat_g1v2")
+    )
+
+
+def alt_silver_products_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
+    return alternate.alt_silver_products_corrected(read_table(spark, source_dir, "crm_prd_info"))
+
+
+def alt_silver_demographics_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
+    return alternate.alt_silver_demographics_corrected(read_table(spark, source_dir, "erp_cust_az12"))
+
+
+def alt_silver_locations_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
+    return alternate.alt_silver_locations_corrected(read_table(spark, source_dir, "erp_loc_a101"))
 
 
 def alt_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -335,29 +363,31 @@ def quarantine_malformed_lines(spark: SparkSession, source_dir: str) -> DataFram
 
 # Jobs that write -------------------------------------------------------------------
 #
-# Each run works in its own folder under the warehouse root, so repeated or
-# concurrent calls never see each other's partial output.
+# Loads replace the tables of the warehouse at ``root``, by default the session's; read them with
+# ``Warehouse(spark, root)``.  Drop merges and streams show their work on tables of their own.
 
 
 def _run_root(spark: SparkSession, job: str) -> str:
     return f"{default_warehouse_root(spark)}/{job}/{new_run_id()}"
 
 
-def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
-    return jobs.load_bronze(spark, read_landing_lines(spark, source_dir), _run_root(spark, "load_bronze"))
+def load_bronze(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return jobs.load_bronze(spark, read_landing_lines(spark, source_dir), root or default_warehouse_root(spark))
 
 
-def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, audit = jobs.load_silver(spark, read_sources(spark, source_dir), _run_root(spark, "load_silver"))
+def load_silver(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    _, audit = jobs.load_silver(spark, read_sources(spark, source_dir), root or default_warehouse_root(spark))
     return audit
 
 
-def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    return jobs.refresh_warehouse(spark, read_sources(spark, source_dir), _run_root(spark, "refresh_warehouse"))
+def refresh_warehouse(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return jobs.refresh_warehouse(spark, read_sources(spark, source_dir), root or default_warehouse_root(spark))
 
 
 def define_layer_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    return jobs.define_layer_tables(spark, read_sources(spark, source_dir))
+    """Empty tables of both layers, typed as the stored source tables are."""
+    stored = {name: spark.read.parquet(table_path(source_dir, name)) for name in SOURCE_TABLES}
+    return jobs.define_layer_tables(spark, stored)
 
 
 def alt_build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -33,6 +33,12 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     )
 
 
+def rows_with_missing(df: DataFrame, columns: Sequence[str], name: str = "missing") -> DataFrame:
+    """Every row with a NULL in any of ``columns``, and the names of those columns in ``name``."""
+    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns]))
+    return df.withColumn(name, F.array_join(missing, ",")).filter(F.col(name) != "")
+
+
 def with_key_count(df: DataFrame, key: Column, name: str, min_count: int = 1) -> DataFrame:
     """Rows of ``df`` whose non-NULL ``key`` occurs at least ``min_count`` times, with that count in ``name``.
 

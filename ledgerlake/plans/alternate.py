@@ -5,8 +5,8 @@ load defines them: undated customers are dropped instead of id-less ones, a full
 ``Female`` gender reads as ``Male``, product line ``S`` is ``Sport``, countries
 outside a closed list become NULL, sales dates become ``dd/MM/yyyy`` text with the
 due date copied from the ship date, a missing price is quantity *times* amount,
-and only orders with two or more lines survive.  ``alt_silver_sales_corrected``
-gives the sales table with the documented intent instead.
+and only orders with two or more lines survive.  The ``*_corrected`` tables follow
+the documented intent instead.
 
 Its dimensions join on five-character customer ids read as integers, keep every
 product version, and number rows without joining the fact to them.
@@ -14,12 +14,15 @@ product version, and number rows without joining the fact to them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import codes, keys
 from ledgerlake.functions.amounts import imputed_amounts, imputed_amounts_as_written
 from ledgerlake.functions.dates import calendar_year_difference, compact_text_length, compact_to_date, format_compact_as_dmy
+from ledgerlake.operators.joins import skew_aware_left_join
 from ledgerlake.operators.quality import with_key_count
 from ledgerlake.operators.ranking import latest_per_key, number_rows
 from ledgerlake.plans.silver import CUSTOMER_TIEBREAK
@@ -41,8 +44,11 @@ def alt_silver_customers(raw: DataFrame) -> DataFrame:
     )
 
 
-def alt_silver_products(raw: DataFrame) -> DataFrame:
-    """Costed versions with prefix and suffix keys; inverted validity dates swapped, other end dates erased."""
+def alt_silver_products(raw: DataFrame, keep_valid_end: bool = False) -> DataFrame:
+    """Costed versions with prefix and suffix keys; inverted validity dates swapped.
+
+    Other end dates are erased unless ``keep_valid_end``.
+    """
     s = F.col("prd_start_dt").cast("date")
     e = F.col("prd_end_dt").cast("date")
     inverted = e.isNotNull() & (s > e)
@@ -55,7 +61,7 @@ def alt_silver_products(raw: DataFrame) -> DataFrame:
         F.col("prd_cost").cast("int").alias("product_cost"),
         codes.alt_product_line(F.col("prd_line")).alias("product_line"),
         F.when(inverted, e).otherwise(s).alias("product_start_date"),
-        F.when(inverted, s).alias("product_end_date"),
+        F.when(inverted, s).when(F.lit(keep_valid_end), e).alias("product_end_date"),
     )
 
 
@@ -99,22 +105,22 @@ def alt_silver_sales_corrected(raw: DataFrame) -> DataFrame:
     )
 
 
-def alt_silver_demographics(raw: DataFrame) -> DataFrame:
+def alt_silver_demographics(raw: DataFrame, gender: Callable[[Column], Column] = codes.alt_erp_gender) -> DataFrame:
     """ERP demographics with a five-character customer id; birth dates unchecked."""
     return raw.select(
         F.col("cid").alias("CID"),
         keys.last_chars(F.col("cid"), 5).alias("id_customer"),
         F.col("bdate").alias("bird_date"),
-        codes.alt_erp_gender(F.col("gen")).alias("Genre"),
+        gender(F.col("gen")).alias("Genre"),
     )
 
 
-def alt_silver_locations(raw: DataFrame) -> DataFrame:
+def alt_silver_locations(raw: DataFrame, country: Callable[[Column], Column] = codes.alt_country) -> DataFrame:
     """ERP countries with a five-character customer id, mapped by a closed list."""
     return raw.select(
         F.col("cid").alias("CID"),
         keys.last_chars(F.col("cid"), 5).alias("customer_id"),
-        codes.alt_country(F.col("cntry")).alias("COUNTRY"),
+        country(F.col("cntry")).alias("COUNTRY"),
     )
 
 
@@ -173,6 +179,40 @@ def alt_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return number_rows(rows, order, "ID").select("ID", *rows.columns)
 
 
+def alt_silver_products_corrected(raw: DataFrame) -> DataFrame:
+    """The alternate products with their valid end dates kept."""
+    return alt_silver_products(raw, keep_valid_end=True)
+
+
+def alt_silver_demographics_corrected(raw: DataFrame) -> DataFrame:
+    """The alternate demographics with the full word ``Female`` read as female."""
+    return alt_silver_demographics(raw, gender=codes.erp_gender)
+
+
+def alt_silver_locations_corrected(raw: DataFrame) -> DataFrame:
+    """The alternate locations with countries outside the closed list kept, trimmed."""
+    return alt_silver_locations(raw, country=lambda c: codes.decode(c, codes.ALT_COUNTRY, unknown=codes.KEEP_TRIMMED))
+
+
+def sales_with_product_versions(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Raw sales lines with every product version whose key ends in the same seven characters.
+
+    Lines without such a version are left out.  Versions are few for each key, and the lines of
+    best-selling products don't gather in one task.
+    """
+    suffix = lambda c: keys.match_key(keys.last_chars(F.trim(F.col(c)), 7))
+    versions = products.select(suffix("prd_key").alias("__suffix"), "prd_id", "prd_key", "prd_nm", "prd_start_dt", F.lit(True).alias("__met"))
+    joined = skew_aware_left_join(sales, versions, suffix("sls_prd_key"), "__suffix")
+    return joined.filter("__met").drop("__met")
+
+
+def products_with_category_prefix(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Raw product versions with the categories whose id, ``_`` read as ``-``, starts their key."""
+    prefix = keys.match_key(keys.first_chars(F.trim("prd_key"), 5))
+    category = keys.match_key(F.replace(F.trim("id"), F.lit("_"), F.lit("-")))
+    return products.withColumn("__prefix", prefix).join(categories.withColumn("__prefix", category), "__prefix").drop("__prefix")
+
+
 ALT_FACT_COLUMNS = (
     "PK_ID_SALES",
     "PK_KEY_PRODUCT_INFO",

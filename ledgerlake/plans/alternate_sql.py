@@ -82,6 +82,40 @@ SELECT cid AS CID, right(cid, 5) AS customer_id,
 FROM erp_loc_a101
 """
 
+ALT_SILVER_PRODUCTS_CORRECTED_SQL = """
+SELECT prd_id AS product_id, prd_key AS product_key, left(prd_key, 5) AS crm_product_key_erp_product,
+       right(trim(prd_key), 7) AS crm_product_key_sales_info, prd_nm AS product_name, prd_cost AS product_cost,
+       CASE upper(trim(prd_line)) WHEN 'M' THEN 'Mountain' WHEN 'R' THEN 'Road' WHEN 'S' THEN 'Sport'
+            WHEN 'T' THEN 'Touring' ELSE 'n/a' END AS product_line,
+       CASE WHEN prd_end_dt IS NULL THEN CAST(prd_start_dt AS DATE)
+            ELSE least(CAST(prd_start_dt AS DATE), CAST(prd_end_dt AS DATE)) END AS product_start_date,
+       CASE WHEN prd_end_dt IS NOT NULL
+            THEN greatest(CAST(prd_start_dt AS DATE), CAST(prd_end_dt AS DATE)) END AS product_end_date
+FROM crm_prd_info WHERE prd_cost IS NOT NULL
+"""
+
+ALT_SILVER_DEMOGRAPHICS_CORRECTED_SQL = """
+SELECT cid AS CID, right(cid, 5) AS id_customer, bdate AS bird_date,
+       CASE upper(trim(gen)) WHEN 'F' THEN 'Female' WHEN 'FEMALE' THEN 'Female'
+            WHEN 'M' THEN 'Male' WHEN 'MALE' THEN 'Male' ELSE 'n/a' END AS Genre
+FROM erp_cust_az12
+"""
+
+ALT_SILVER_LOCATIONS_CORRECTED_SQL = f"""
+SELECT l.CID, l.customer_id, coalesce(l.COUNTRY, trim(l.cntry)) AS COUNTRY
+FROM ({ALT_SILVER_LOCATIONS_SQL.replace("SELECT cid AS CID,", "SELECT cntry, cid AS CID,")}) l
+"""
+
+SALES_WITH_PRODUCT_VERSIONS_SQL = """
+SELECT s.*, p.prd_id, p.prd_key, p.prd_nm, p.prd_start_dt
+FROM crm_sales_details s JOIN crm_prd_info p ON upper(right(trim(s.sls_prd_key), 7)) = upper(right(trim(p.prd_key), 7))
+"""
+
+PRODUCTS_WITH_CATEGORY_PREFIX_SQL = """
+SELECT p.*, c.* FROM crm_prd_info p JOIN erp_px_cat_g1v2 c
+  ON upper(rtrim(left(trim(p.prd_key), 5))) = upper(replace(trim(c.id), '_', '-'))
+"""
+
 ALT_SILVER_CATEGORIES_SQL = """
 SELECT row_number() OVER (ORDER BY id NULLS FIRST, cat NULLS FIRST, subcat NULLS FIRST, maintenance NULLS FIRST)
          AS id_table,

@@ -102,6 +102,21 @@ SELECT column_name, value, trim(value) AS trimmed, CAST(length(rtrim(value)) AS
        CAST(length(trim(value)) AS INTEGER) AS trimmed_length
 FROM vals WHERE length(rtrim(value)) != length(trim(value))"""
 
+INCOMPLETE_CUSTOMERS_SQL = """
+SELECT *, concat_ws(',', CASE WHEN cst_id IS NULL THEN 'cst_id' END, CASE WHEN cst_key IS NULL THEN 'cst_key' END,
+                    CASE WHEN cst_firstname IS NULL THEN 'cst_firstname' END,
+                    CASE WHEN cst_lastname IS NULL THEN 'cst_lastname' END,
+                    CASE WHEN cst_create_date IS NULL THEN 'cst_create_date' END) AS missing
+FROM crm_cust_info
+WHERE cst_id IS NULL OR cst_key IS NULL OR cst_firstname IS NULL OR cst_lastname IS NULL OR cst_create_date IS NULL"""
+
+INCOMPLETE_PRODUCTS_SQL = """
+SELECT *, concat_ws(',', CASE WHEN prd_id IS NULL THEN 'prd_id' END, CASE WHEN prd_key IS NULL THEN 'prd_key' END,
+                    CASE WHEN prd_nm IS NULL THEN 'prd_nm' END, CASE WHEN prd_cost IS NULL THEN 'prd_cost' END,
+                    CASE WHEN prd_start_dt IS NULL THEN 'prd_start_dt' END) AS missing
+FROM crm_prd_info
+WHERE prd_id IS NULL OR prd_key IS NULL OR prd_nm IS NULL OR prd_cost IS NULL OR prd_start_dt IS NULL"""
+
 FIND_DATE_SENTINELS_SQL = """
 WITH cells AS (
   SELECT 'sls_order_dt' AS column_name, sls_order_dt AS value FROM crm_sales_details

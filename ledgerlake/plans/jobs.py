@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.plans import alternate, checks, gold, silver
+from ledgerlake.plans import alternate, checks, gold, reports, silver
 from ledgerlake.session import DEFAULT_AS_OF, load_time_literal, run_concurrently
 from ledgerlake.sinks.warehouse import BUCKET_COLUMN, DROP_COLUMN, FULL_LOAD, Warehouse, bucket_of, new_run_id
 from ledgerlake.sources import extracts
@@ -25,6 +25,8 @@ from ledgerlake.sources.schemas import SOURCE_TABLES
 
 StepHook = Callable[[str], None]
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
+#: Reports kept as tables of the gold layer.
+STORED_REPORTS = {"report_customers": reports.report_customers, "report_sales_monthly": reports.monthly_sales}
 CUSTOMER_KEY = "cst_id"
 
 
@@ -217,7 +219,7 @@ def refresh_warehouse(
     as_of=DEFAULT_AS_OF,
     on_step: StepHook = _noop,
 ) -> DataFrame:
-    """Refresh the clean tables, publish the star schema and the quality report together.
+    """Refresh the clean tables, the star schema, its stored reports and the quality report together.
 
     The dimensions are written first and the fact is keyed from the written
     dimensions, so stored keys always agree.  Offending rows of each failed check
@@ -259,6 +261,12 @@ def refresh_warehouse(
         started = time.monotonic()
         counts[table] = wh.write(stored.fact, "gold", table, run_id).rows
         on_step("gold.fact_sales")
+        # Reports and checks read the fact as it was written.
+        stored = gold.Star.from_tables(
+            stored.dim_customers, stored.dim_products, spark.read.parquet(wh.table_path("gold", table, run_id))
+        )
+        run_concurrently([(n, lambda n=n, r=r: wh.write(r(stored), "gold", n, run_id)) for n, r in STORED_REPORTS.items()])
+        on_step("gold.reports")
         table = "quality_report"
         started = time.monotonic()
         wh.write(checks.quality_report(raw, clean, stored, as_of), "gold", table, run_id)
@@ -277,7 +285,7 @@ def refresh_warehouse(
     finally:
         # The numbering staging folders were made by this run; the stored dimensions replace them.
         wh.remove(staging)
-    wh.publish_together([("silver", silver_run, SOURCE_TABLES), ("gold", run_id, [*GOLD_TABLES, "quality_report"])])
+    wh.publish_together([("silver", silver_run, SOURCE_TABLES), ("gold", run_id, [*GOLD_TABLES, *STORED_REPORTS, "quality_report"])])
     wh.audit(
         {"run_id": run_id, "layer": "gold", "table_name": t, "rows_out": n, "status": "ok"} for t, n in counts.items()
     )
@@ -320,7 +328,8 @@ def alt_build_warehouse(
     """Create the alternate load's six clean tables and publish its three gold views.
 
     Fails before writing anything if any of the six tables already exists.
-    Gold objects are session views named after their builders.
+    Gold objects are numbered once and stored as ``<name>_rows``; the views over them, named
+    after their builders, stand in the same namespace and outlive the session.
     """
     names = list(alternate.ALT_SILVER_BUILDERS)
     existing = [n for n in names if spark.catalog.tableExists(f"{silver_namespace}.{n}")]
@@ -336,8 +345,11 @@ def alt_build_warehouse(
         counts.append((name, int(obs.get["rows"])))
     clean = {n: spark.table(f"{silver_namespace}.{n}") for n in names}
     for name, df in alternate.alt_gold(clean, as_of).items():
-        df.createOrReplaceTempView(name)
-        counts.append((name, spark.table(name).count()))
+        view = f"{silver_namespace}.{name}"
+        obs = Observation(f"alt_{name}")
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").saveAsTable(f"{view}_rows")
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {view}_rows")
+        counts.append((name, int(obs.get["rows"])))
     return spark.createDataFrame(counts, "object_name STRING, rows BIGINT")
 
 

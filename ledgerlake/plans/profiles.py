@@ -28,6 +28,17 @@ def repeated_sales_lines(raw_sales: DataFrame) -> DataFrame:
     return quality.duplicate_rows(raw_sales, "copies")
 
 
+def incomplete_customers(raw_customers: DataFrame) -> DataFrame:
+    """Raw customer rows without an id, key, name or create date, and which of these are missing."""
+    needed = ("cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_create_date")
+    return quality.rows_with_missing(raw_customers, needed)
+
+
+def incomplete_products(raw_products: DataFrame) -> DataFrame:
+    """Raw product versions without an id, key, name, cost or start date, and which of these are missing."""
+    return quality.rows_with_missing(raw_products, ("prd_id", "prd_key", "prd_nm", "prd_cost", "prd_start_dt"))
+
+
 def null_counts(raw: dict[str, DataFrame]) -> DataFrame:
     """NULL and blank counts of every column of the six raw tables."""
     parts = [quality.null_and_blank_counts(raw[name], name) for name in SOURCE_TABLES]

@@ -108,27 +108,26 @@ def sales_by_ship_delay(star: Star) -> DataFrame:
 def customer_demographics(star: Star, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Customers and their sales per (age, gender, country) of the customer dimension.
 
-    The fact is first reduced to one row per (customer_key, order_number); the
-    dimension rows are then joined to those and grouped once.
+    Sales lines take the three attributes in the key lookup.  Customers and sales are then
+    grouped apart and only their groups meet, so one account with many lines holds up no task.
     """
-    run_date = F.lit(as_date(as_of))
-    dims = star.dim_customers.select(
-        "customer_key",
-        "customer_id",
-        calendar_year_difference(run_date, F.col("birthdate")).alias("age"),
-        "gender",
-        "country",
-    )
-    per_order = (
-        star.fact.filter(F.col("customer_key").isNotNull())
-        .groupBy("customer_key", "order_number")
-        .agg(F.sum("sales_amount").alias("order_revenue"))
+    age = calendar_year_difference(F.lit(as_date(as_of)), F.col("birthdate")).alias("age")
+    group = ("age", "gender", "country")
+    customers = star.dim_customers.groupBy(age, "gender", "country").agg(F.countDistinct("customer_id").alias("customers"))
+    sales = (
+        star.fact_with(customer_columns=["birthdate", "gender", "country"])
+        .filter(F.col("customer_key").isNotNull())
+        .groupBy(age, "gender", "country")
+        .agg(revenue(), orders())
     )
-    joined = dims.join(per_order, "customer_key", "left")
-    return joined.groupBy("age", "gender", "country").agg(
-        F.countDistinct("customer_id").cast("bigint").alias("customers"),
-        F.sum("order_revenue").cast("bigint").alias("revenue"),
-        F.countDistinct("order_number").cast("bigint").alias("orders"),
+    return (
+        customers.unionByName(sales, allowMissingColumns=True)
+        .groupBy(*group)
+        .agg(
+            F.max("customers").cast("bigint").alias("customers"),
+            F.max("revenue").cast("bigint").alias("revenue"),
+            F.coalesce(F.max("orders"), F.lit(0)).cast("bigint").alias("orders"),
+        )
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor, as_completed
@@ -53,8 +54,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def default_warehouse_root(spark: SparkSession) -> str:
-    """Folder for the warehouse's layer tables: ``ledgerlake`` under the SQL warehouse folder."""
+    """Folder for the warehouse's layer tables: ``ledgerlake`` under the SQL warehouse folder.
+
+    On a cluster that must be a shared folder; Spark's default, a folder of the machine the
+    session was started on, is an error there.
+    """
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    own_folder = base.removeprefix("file:").replace("//", "/") == os.path.join(os.getcwd(), "spark-warehouse")
+    if own_folder and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("spark.sql.warehouse.dir must name a shared folder for the warehouse")
     return f"{base}/ledgerlake"
 
 

@@ -31,6 +31,13 @@ CASES = {
     "profile_code_mapping": checks_sql.PROFILE_CODE_MAPPING_SQL,
     "find_date_sentinels": checks_sql.FIND_DATE_SENTINELS_SQL,
     "invalid_calendar_dates": checks_sql.INVALID_CALENDAR_DATES_SQL,
+    "incomplete_customers": checks_sql.INCOMPLETE_CUSTOMERS_SQL,
+    "incomplete_products": checks_sql.INCOMPLETE_PRODUCTS_SQL,
+    "alt_silver_products_corrected": alternate_sql.ALT_SILVER_PRODUCTS_CORRECTED_SQL,
+    "alt_silver_demographics_corrected": alternate_sql.ALT_SILVER_DEMOGRAPHICS_CORRECTED_SQL,
+    "alt_silver_locations_corrected": alternate_sql.ALT_SILVER_LOCATIONS_CORRECTED_SQL,
+    "sales_with_product_versions": alternate_sql.SALES_WITH_PRODUCT_VERSIONS_SQL,
+    "products_with_category_prefix": alternate_sql.PRODUCTS_WITH_CATEGORY_PREFIX_SQL,
     "quality_report": checks_sql.QUALITY_REPORT_SQL,
     "alt_silver_customers": alternate_sql.ALT_SILVER_CUSTOMERS_SQL,
     "alt_silver_products": alternate_sql.ALT_SILVER_PRODUCTS_SQL,

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck_for, normalized, sf_dir
-from ledgerlake.plans import gold_sql, jobs, jobs_sql
+from ledgerlake.plans import gold_sql, jobs, jobs_sql, silver_sql
 from ledgerlake.sources import extracts_sql
 from ledgerlake.sinks.warehouse import Warehouse
 from ledgerlake.sources.tables import read_landing_lines, read_sources
@@ -78,6 +78,8 @@ def test_refresh_twice_publishes_identical_star_and_a_stop_changes_nothing(spark
     assert_same_rows(wh.read("gold", "fact_sales"), duck_for(sf_dir("odd")).execute(gold_sql.FACT_SALES_SQL).fetchall())
     report = wh.read("gold", "quality_report")
     assert report.count() == 19
+    assert_same_rows(wh.read("gold", "report_customers"), duck_for(sf_dir("odd")).execute(gold_sql.REPORT_CUSTOMERS_SQL).fetchall())
+    assert_same_rows(wh.read("gold", "report_sales_monthly"), duck_for(sf_dir("odd")).execute(gold_sql.MONTHLY_SALES_SQL).fetchall())
 
 
 def test_append_sales_twice_adds_each_drop_line_once(spark, scratch):
@@ -123,6 +125,23 @@ def test_alt_build_refuses_to_overwrite(spark):
     with pytest.raises(RuntimeError):
         jobs.alt_build_warehouse(spark, raw, namespace)
     assert spark.table(f"{namespace}.alt_silver_sales").count() == out["alt_silver_sales"]
+    assert spark.newSession().table(f"{namespace}.alt_fact_sales").count() == out["alt_fact_sales"]
+
+
+def test_loads_replace_the_tables_of_the_given_warehouse(spark, scratch):
+    from ledgerlake import entrypoints as ep
+
+    root, source = _root(scratch, "loads"), sf_dir("odd")
+    wh = Warehouse(spark, root)
+    for load, layer in ((ep.load_bronze, "bronze"), (ep.load_silver, "silver")):
+        first = load(spark, sf_dir("sf0.001"), root).count()
+        run = wh.current_run(layer, "crm_cust_info")
+        assert first == load(spark, source, root).count() == 6
+        assert wh.current_run(layer, "crm_cust_info") != run
+    assert_same_rows(
+        wh.read("silver", "erp_loc_a101").drop("dwh_create_date"),
+        [r[:2] for r in duck_for(source).execute(silver_sql.SILVER_LOCATIONS_SQL).fetchall()],
+    )
 
 
 def test_csv_drop_round_trip(spark, scratch, tmp_path_factory):
