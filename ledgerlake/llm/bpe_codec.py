@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -35,7 +35,7 @@ class ByteCodec:
     the words are encoded together by walking their trie.
     """
 
-    def __init__(self, config: bytes, max_chunks: int = 600_000):
+    def __init__(self, config: bytes, max_chunks: int = 200_000):
         import regex
 
         spec = json.loads(config)
@@ -45,9 +45,7 @@ class ByteCodec:
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         for content in special:
             self._ids.pop(content.encode(), None)
-        pairs = (m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"])
-        merges = {(as_bytes(a), as_bytes(b)): n for n, (a, b) in enumerate(pairs)}
-        self._last = LastTokens(self._ids, lambda a, b: merges.get((a, b)))
+        self._merges = spec["model"]["merges"]
         self._pieces = {i: p for p, i in self._ids.items()} | {i: c.encode() for c, i in special.items()}
         self._special = {c: np.uint32(i).tobytes() for c, i in special.items()}
         written = "|".join(map(re.escape, sorted(special, key=len, reverse=True)))
@@ -57,6 +55,15 @@ class ByteCodec:
         self._known: dict[str, bytes] = dict(self._special)
         self._max_chunks = max_chunks
 
+    @cached_property
+    def _last(self) -> LastTokens:
+        """Made for the first text to encode; decoding needs neither its time nor its memory."""
+        letters = _byte_letters()
+        as_bytes = lambda piece: bytes(letters[c] for c in piece)
+        pairs = (m if isinstance(m, list) else m.split(" ") for m in self._merges)
+        merges = {(as_bytes(a), as_bytes(b)): n for n, (a, b) in enumerate(pairs)}
+        return LastTokens(self._ids, lambda a, b: merges.get((a, b)))
+
     def _learn(self, chunks: set[str]) -> None:
         """Encode new chunks: all their distinct words in one walk over the words' trie."""
         words = {chunk: [w.encode() for w in self._words(chunk)] for chunk in chunks}
