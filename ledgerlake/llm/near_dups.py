@@ -18,13 +18,45 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.links import components, settled
 
-#: Values in each of the two collections, and minimums combined in a value.
-VALUES = 18
-MINIMUMS = 4
-#: Each value of the one collection is paired with so many of the other.  All pairs would find
-#: hardly more: two sets of similarity 0.85 miss each other about once in 100,000 times.
+#: Two sets that are just similar enough share no table key at most so often.
+MISS_RATE = 1e-5
+#: Each value of the one collection is paired with so many of the other.
 PARTNERS = 4
-_SEEDS = np.random.default_rng(20).integers(0, 1 << 31, 2 * VALUES * MINIMUMS, np.uint32) * np.uint32(2) + np.uint32(1)
+
+
+def miss_rate(similarity: float, values: int, minimums: int) -> float:
+    """How often two sets share no table key: no value of the one collection is shared along with a partner.
+
+    The collections are gone through in a circle.  A state is how many values ago the first
+    collection last had a shared one; up to ``PARTNERS`` ago, the second must not share its value.
+    """
+    shared = similarity**minimums
+    steps = np.zeros((PARTNERS + 1, PARTNERS + 1))
+    for ago in range(PARTNERS + 1):
+        further = min(ago + 1, PARTNERS)
+        steps[ago, 0] = shared * (1 - shared)
+        steps[ago, further] += (1 - shared) * (1 if further == PARTNERS else 1 - shared)
+    return float(np.trace(np.linalg.matrix_power(steps, values)))
+
+
+@lru_cache
+def table_sizes(percent: int) -> tuple[int, int]:
+    """Values in each collection, and minimums combined in a value, for sets as similar as ``percent``.
+
+    More minimums keep less similar sets apart, as long as similar ones share two values in five.
+    """
+    if not 0 < percent <= 100:
+        raise ValueError(f"percent must be from 1 to 100, not {percent}")
+    minimums = max(n for n in range(1, 5) if n == 1 or (percent / 100) ** n >= 0.4)
+    values = PARTNERS
+    while miss_rate(percent / 100, values, minimums) > MISS_RATE:
+        values += 1
+    return values, minimums
+
+
+@lru_cache
+def _seeds(n: int) -> np.ndarray:
+    return np.random.default_rng(20).integers(0, 1 << 31, n, np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -45,19 +77,26 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     return np.unique(joined)
 
 
-def band_values(found: np.ndarray) -> np.ndarray:
+def band_values(found: np.ndarray, percent: int) -> np.ndarray:
     """The values of both collections for one shingle set."""
-    least = np.full(len(_SEEDS), np.iinfo(np.uint32).max, np.uint32)
+    n_values, minimums = table_sizes(percent)
+    seeds = _seeds(2 * n_values * minimums)
+    least = np.full(len(seeds), np.iinfo(np.uint32).max, np.uint32)
     high = (found >> np.uint64(32)).astype(np.uint32)
     for i in range(0, len(high), 4096):
-        np.minimum(least, (high[i : i + 4096] * _SEEDS[:, None]).min(axis=1), out=least)
-    values = np.arange(2 * VALUES, dtype=np.uint64)
-    for column in least.reshape(2 * VALUES, MINIMUMS).T:
+        np.minimum(least, (high[i : i + 4096] * seeds[:, None]).min(axis=1), out=least)
+    values = np.arange(2 * n_values, dtype=np.uint64)
+    for column in least.reshape(2 * n_values, minimums).T:
         values = _mix(values * np.uint64(0xD6E8FEB86659FD93) + column)
     return values.view(np.int64)
 
 
-def _sets(docs: DataFrame, size: int) -> DataFrame:
+def partners(n_values: int) -> list[tuple[int, int]]:
+    """Places of the two values that make each table key."""
+    return [(i, n_values + (i + step) % n_values) for i in range(n_values) for step in range(PARTNERS)]
+
+
+def _sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """id, n_shingles, digest of the shingle set and band values (none for an empty set)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +107,7 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
                     batch.column(0),
                     pa.array(list(map(len, sets)), pa.int64()),
                     pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                    pa.array([band_values(s) if len(s) else [] for s in sets], pa.list_(pa.int64())),
+                    pa.array([band_values(s, percent) if len(s) else [] for s in sets], pa.list_(pa.int64())),
                 ],
                 ["id", "n_shingles", "digest", "bands"],
             )
@@ -76,16 +115,15 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(run, "id long, n_shingles long, digest binary, bands array<long>")
 
 
-def _table_keys(sets: DataFrame) -> DataFrame:
+def _table_keys(sets: DataFrame, percent: int) -> DataFrame:
     """key, id and n of all sets that share a value with another in both collections."""
     values = sets.select("id", "n", F.posexplode("bands").alias("at", "value"))
     shared = values.groupBy("value").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     own = values.join(shared.select("value"), "value").groupBy("id", "n").agg(
         F.map_from_entries(F.collect_list(F.struct("at", "value"))).alias("values")
     )
-    pairs = [(i, VALUES + (i + step) % VALUES) for i in range(VALUES) for step in range(PARTNERS)]
     met = lambda i, j: F.map_contains_key("values", F.lit(i)) & F.map_contains_key("values", F.lit(j))
-    keys = F.array(*[F.when(met(i, j), F.xxhash64(F.try_element_at("values", F.lit(i)), F.try_element_at("values", F.lit(j)))) for i, j in pairs])
+    keys = F.array(*[F.when(met(i, j), F.xxhash64(F.try_element_at("values", F.lit(i)), F.try_element_at("values", F.lit(j)))) for i, j in partners(table_sizes(percent)[0])])
     return own.select(F.explode(F.array_compact(keys)).alias("key"), "id", "n")
 
 
@@ -116,7 +154,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text: str
     """Groups of documents linked by similar sets of ``size``-word shingles.
 
     Two documents are linked if 100 times the shingles they share is at least ``percent`` times
-    the shingles of both.  Returns ``key``, n_shingles, component_id (the smallest key that links
+    the shingles of both; of pairs right at that bound, one in 100,000 may be missed.  Returns ``key``, n_shingles, component_id (the smallest key that links
     lead to) and kept (it is that one) for every row.  Texts without words are linked with
     nothing.  Keys are integers that name one text each; repeated rows get the same answer.
 
@@ -126,14 +164,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text: str
     costs one comparison each, and yet no two nodes that met are left untold.
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
-    sets = settled(_sets(texts, size))
+    sets = settled(_sets(texts, size, percent))
     nodes = settled(
         sets.where("n_shingles > 0")
         .groupBy("digest")
         .agg(F.min(F.struct("id", F.col("n_shingles").alias("n"), "bands")).alias("s"))
         .select("digest", "s.*")
     )
-    keys = settled(_table_keys(nodes))
+    keys = settled(_table_keys(nodes, percent))
     labels, hubs = None, 1
     while True:
         members = keys.withColumn("component", F.col("id"))

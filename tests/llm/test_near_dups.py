@@ -2,7 +2,10 @@
 
 import random
 
-from ledgerlake.llm.near_dups import near_duplicates
+import numpy as np
+import pytest
+
+from ledgerlake.llm.near_dups import band_values, near_duplicates, partners, table_sizes
 
 
 def all_pairs(rows, size, percent):
@@ -41,3 +44,15 @@ def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(7, "a b c d"), (7, "a b c d"), (9, "a b c d")], "doc_id long, text string")
     assert [r.component_id for r in near_duplicates(docs).collect()] == [7, 7, 7]
     assert near_duplicates(docs.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("percent", [60, 80, 85])
+def test_sets_at_the_bound_share_a_table_key(percent):
+    rng, ends = np.random.default_rng(3), np.array(partners(table_sizes(percent)[0]))
+    missed = 0
+    for _ in range(10_000):
+        found = rng.integers(0, 1 << 64, 200, np.uint64)
+        lacking = 100 - percent  # of 200 in both, so they share ``percent`` of all
+        same = band_values(found[lacking:], percent) == band_values(found[:-lacking], percent)
+        missed += not same[ends].all(axis=1).any()
+    assert missed <= 1
