@@ -19,14 +19,12 @@ from ledgerlake.llm.queries import SOURCE_WEIGHTS, surrogate_secret
 from ledgerlake.session import ensure_checkpoint_dir
 from ledgerlake.sources.tables import table_path
 
-#: Documents that score less are in no language of the model; a score of 0.5 is undecided.
-LEAST_LANGUAGE_SCORE = 0.25
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents without letters or in no known language; ``lang`` becomes the language told."""
-    told = language.predict(docs, language.fit(docs)).where(
-        (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
+    model = language.fit(docs)
+    told = language.predict(docs, model).where(
+        (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= model.least_score)
     )
     return told.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 

@@ -50,10 +50,14 @@ def presences(texts: list[str]) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has a column per language; a text's scores are the product of its row with them."""
+    """``weights`` has a column per language; a text's scores are the product of its row with them.
+
+    Texts that score less than ``least_score`` are in none of the languages.
+    """
 
     languages: list[str]
     weights: np.ndarray
+    least_score: float = 0.5
 
     def predict(self, texts: list[str | None], batch: int = 64) -> tuple[list[str], list[float]]:
         """Language and score (0 to 1; 0.5 is as far from the language as from the rest)."""
@@ -72,7 +76,9 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc
 
     Rows without a language, or whose text has no letters, are left out.  The sample is drawn by a
     hash of ``key``, so reruns agree; only the sampled texts' n-gram buckets leave the executors.
-    Without usable rows the model knows no language and answers ``und``.
+    Without usable rows the model knows no language and answers ``und``.  A quarter of the sample
+    is also scored by a model of the others: the lowest score of a text told right there is the
+    model's ``least_score``, but not under 0.5, where a text is more like the rest than the language.
     """
     rows = docs.select(
         F.col(text).cast("string").alias("text"), F.col(lang).alias("lang"), F.xxhash64(F.lit("sample"), key).alias("h")
@@ -95,11 +101,22 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc
     features = np.zeros((len(got), BUCKETS), np.float32)
     for row, found in zip(features, got["buckets"]):
         row[np.frombuffer(found, "<u2")] = 1 / np.sqrt(len(found) / 2)
-    marks = features[(got.groupby("lang").cumcount() < landmarks).to_numpy()]
+    place = got.groupby("lang").cumcount().to_numpy()
+    is_mark, held_out = place < landmarks, place % 4 == 3
+    marks = features[is_mark]
     against_marks = (features @ marks.T).astype(np.float64)
     truth = np.where(got["lang"].to_numpy()[:, None] == np.array(languages, object)[None, :], 1.0, -1.0)
-    inner = against_marks.T @ against_marks + ridge * len(got) * (marks @ marks.T) + 1e-6 * np.eye(len(marks))
-    return LanguageModel(languages, marks.T @ np.linalg.solve(inner, against_marks.T @ truth).astype(np.float32))
+
+    def solved(rows: np.ndarray) -> np.ndarray:
+        own = against_marks[rows][:, rows[is_mark]]
+        among_marks = against_marks[is_mark & rows][:, rows[is_mark]]
+        inner = own.T @ own + ridge * len(own) * among_marks + 1e-6 * np.eye(len(among_marks))
+        return np.linalg.solve(inner, own.T @ truth[rows])
+
+    values = against_marks[held_out][:, ~held_out[is_mark]] @ solved(~held_out)
+    right = truth[held_out][np.arange(len(values)), values.argmax(axis=1)] > 0
+    least = (values.max(axis=1)[right].min(initial=1) + 1) / 2
+    return LanguageModel(languages, marks.T @ solved(np.full(len(got), True)).astype(np.float32), max(0.5, float(least)) if right.any() else 0.5)
 
 
 def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

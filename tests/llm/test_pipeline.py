@@ -1,4 +1,6 @@
-"""The whole corpus pipeline on a small table."""
+"""The whole corpus pipeline on a small table, and its stages on odd rows."""
+
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.conftest import sf_dir
@@ -8,3 +10,18 @@ def test_pipeline(spark):
     got = corpus_pipeline.run(spark, sf_dir("sf0.001")).collect()
     assert got and all(r.n_tokens * 4 == len(r.ids) for r in got)
     assert not any("@mail" in r.text for r in got)
+
+
+def test_unlearned_languages_are_dropped(spark):
+    docs = spark.read.parquet(f"{sf_dir('sf0.01')}/documents.parquet")
+    others = [
+        "Все люди рождаются свободными и равными в своем достоинстве и правах.",
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.",
+        "人人生而自由,在尊严和权利上一律平等。",
+    ]
+    odd = spark.createDataFrame([(-1 - i, t, None, "odd", len(t)) for i, t in enumerate(others)], docs.schema)
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs.union(odd), "").select("doc_id").collect()}
+    assert min(kept) >= 0
+    clean = docs.where(F.size(F.array_distinct(F.split("text", " "))) >= 20)  # fragments of a few words can't be told
+    assert {r.doc_id for r in clean.select("doc_id").collect()} <= kept
