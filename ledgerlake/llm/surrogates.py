@@ -13,24 +13,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.links import settled
+from ledgerlake.llm.quality import STOP_WORDS
 from ledgerlake.llm.text import let
 
 TITLES_MALE = "Mr|Mister|Sir|Herr|Monsieur|Señor|Don|г-н|господин"
 TITLES_FEMALE = "Mrs|Ms|Miss|Madam|Frau|Madame|Mademoiselle|Señora|Señorita|Doña|г-жа|госпожа"
 
+TITLES = f"{TITLES_MALE}|{TITLES_FEMALE}|Dr|Dra|Doctor|Doctora|Docteur|Doktor|Prof|Professor|Professeur|Profesor|Profesora|доктор|профессор"
+
+_NAME = r"\p{Lu}(?:[\p{L}-]|'(?!s(?!\p{L}))){1,30}"
+#: A date is no phone number, though it can start like one.
+_NO_DATE = r"(?!\d{1,2}[./-]\d{1,2}[./-](?:\d{4}|\d{2}(?![ ./-]?\d)))"
+#: The words before the random part of a key, as in sk_live_.
+_KEY_PREFIX = r"(?:[A-Za-z]{2,10}[-_]){1,3}"
+
 #: Each kind with its pattern, the more specific ones first.  All start where no word is going on.
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}",
-    "secret": r"(?=\p{L}*[-_]?\p{L}*\d)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128}|(?:sk|pk|ghp|AKIA)[-_]?[0-9A-Za-z]{16,64})(?![\p{L}\p{N}])",
+    "secret": r"(?:(?=\p{L}*[-_]?\p{L}*\d)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128}|(?:sk|pk|ghp|AKIA|ASIA|AIza)[-_]?[0-9A-Za-z]{16,64})"
+    rf"|{_KEY_PREFIX}(?=[A-Za-z]*\d)(?=\d*[A-Za-z])[0-9A-Za-z]{{16,128}})(?![\p{{L}}\p{{N}}])",
     "address": r"(?<!\.)\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?[\p{L}\p{N}])",
     "account": r"(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|[A-Z]{2}\d{2}[0-9A-Z]{11,30})(?![\p{L}\p{N}])",
-    "phone": r"(?:(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])|\(\d{2,4}\) ?|\d{3}[ .-])\d{3}[ .-]\d{3,4}|\+\d{8,14})(?![\p{L}\p{N}])",
-    "person": rf"(?:{TITLES_MALE}|{TITLES_FEMALE})\.? \p{{Lu}}[\p{{L}}'-]{{1,30}}(?: \p{{Lu}}[\p{{L}}'-]{{1,30}}){{0,2}}",
+    # United States, Spain, Britain, France
+    "identity": r"(?:\d{3}-\d{2}-\d{4}|(?:\d{8}|[XYZ]-?\d{7})-?[A-Z]|[A-Z]{2} ?\d{2} ?\d{2} ?\d{2} ?[A-D]"
+    r"|[12] \d{2} \d{2} \d[\dAB] \d{3} \d{3}(?: \d{2})?)(?![\p{L}\p{N}]|-\d)",
+    # By country code, area code in brackets or leading zero, the digits grouped in any way; or in groups of 3, 3 and 3 or 4.
+    "phone": rf"(?:(?:\+|00)[1-9](?:[ ./()-]{{0,2}}\d){{7,14}}|\(\d{{2,5}}\)(?:[ ./-]?\d){{6,10}}|{_NO_DATE}0[1-9](?:[ ./-]?\d){{7,10}}"
+    r"|\d{3}[ .-]\d{3}[ .-]\d{3,4})(?![\p{L}\p{N}])",
+    "person": rf"(?:(?:{TITLES})\.? ){{1,3}}(?!(?:{TITLES})\b){_NAME}(?: {_NAME}){{0,2}}",
 }
 ANY = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(PATTERNS.values())})"
-_INITIALS = "".join(sorted({t[0] for t in f"{TITLES_MALE}|{TITLES_FEMALE}".split("|")}))
+_INITIALS = "".join(sorted({t[0] for t in TITLES.split("|")}))
 #: Every text with an entity matches this, which is much faster to tell.
-MAYBE = rf"[0-9@]|(?=[{_INITIALS}])(?:{TITLES_MALE}|{TITLES_FEMALE})\.? \p{{Lu}}"
+MAYBE = rf"[0-9@]|(?=[{_INITIALS}])(?:{TITLES})\.? \p{{Lu}}"
+_IS_TITLE = rf"^(?:{TITLES})\.?$"
 
 #: Syllables of invented names.
 LATIN = "ba be bo da de do fa fe ga go ka ke la le li lo ma me mi mo na ne no pa ra re ri ro sa se so ta te to va vi".split()
@@ -44,7 +60,7 @@ def kind_of(entity: Column) -> Column:
 
 def canonical(entity: Column) -> Column:
     """What an entity is, however it is written: its kind and its characters without formatting."""
-    plain = lambda kind: F.regexp_replace(entity, F.when(kind.isin("account", "phone"), "[^0-9A-Za-z]").otherwise(r"\.(?= )"), F.lit(""))
+    plain = lambda kind: F.regexp_replace(entity, F.when(kind.isin("account", "identity", "phone"), "[^0-9A-Za-z]").otherwise(r"\.(?= )"), F.lit(""))
     return let(kind_of(entity), lambda kind: F.concat(kind, F.lit(" "), F.lower(plain(kind))))
 
 
@@ -107,7 +123,7 @@ def _person(entity: Column, secret: Column, attempt: Column) -> Column:
             *[F.element_at(F.array(*map(F.lit, syllables)), _number(digits, i) % len(syllables) + 1) for i in range(4)]
         )
         ending = F.when(family, "").when(cyrillic, F.when(female, "на").otherwise("н")).otherwise(F.when(female, "na").otherwise("n"))
-        return F.when(at == 0, word).otherwise(
+        return F.when(F.rlike(word, F.lit(_IS_TITLE)), word).otherwise(
             let(drawn, lambda d: F.initcap(F.concat(F.when(cyrillic, spell(d, CYRILLIC)).otherwise(spell(d, LATIN)), ending)))
         )
 
@@ -120,6 +136,7 @@ def surrogate(entity: Column, secret: str, attempt: Column) -> Column:
     digits = F.sha2(F.concat_ws("|", key, canonical(entity), attempt), 512)
     domain, end = F.regexp_extract(entity, r"@(.*)\.", 1), F.regexp_extract(entity, r"\.[^.]*$", 0)
     country = F.regexp_extract(entity, r"^\+\d{1,3}(?=[ .(-])", 0)
+    prefix = F.regexp_extract(entity, rf"^{_KEY_PREFIX}", 0)
     email = lambda d: F.concat(
         _recoded(F.substring_index(entity, "@", 1), d), F.lit("@"), _recoded(domain, F.sha2(F.concat_ws("|", key, F.lower(domain)), 512)), end
     )
@@ -129,6 +146,7 @@ def surrogate(entity: Column, secret: str, attempt: Column) -> Column:
         .when(kind == "account", _account(entity, d))
         .when(kind == "phone", F.concat(country, _recoded(F.substr(entity, F.length(country) + 1), d)))
         .when(kind == "person", _person(entity, key, attempt))
+        .when(kind == "secret", F.concat(prefix, _recoded(F.substr(entity, F.length(prefix) + 1), d)))
         .otherwise(_recoded(entity, d))
     ))
     return let(kind_of(entity), by_kind)
@@ -154,11 +172,33 @@ def _retries(entities: DataFrame, secret: str) -> DataFrame:
         tried = settled(tried.join(again, "name", "left").select("name", "entity", (F.col("attempt") + F.coalesce("again", F.lit(0))).alias("attempt")))
 
 
+def _joined(parts: Column, new: Column) -> Column:
+    """The parts of a text with what comes between them; there is one part more."""
+    return F.array_join(F.flatten(F.zip_with(parts, new, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
+
+
+def _names(old: Column, new: Column) -> Column:
+    """Each name in the titled persons of a text, with its surrogate."""
+    both = F.filter(F.zip_with(old, new, lambda a, b: F.struct(a.alias("old"), b.alias("new"))), lambda e: F.rlike(e["old"], F.lit(rf"^(?:{TITLES})\.? ")))
+    words = F.flatten(F.transform(both, lambda e: F.zip_with(
+        F.split(e["old"], " "), F.split(e["new"], " "), lambda a, b: F.struct(a.alias("old"), b.alias("new")))))
+    return F.filter(words, lambda w: ~F.rlike(w["old"], F.lit(_IS_TITLE)) & ~F.lower(w["old"]).isin(STOP_WORDS))
+
+
+def _without_names(text: Column, names: Column) -> Column:
+    """The text with the names replaced where they stand without a title."""
+    olds = F.array_join(F.array_distinct(F.transform(names, lambda w: w["old"])), "|")
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), olds, F.lit(r")(?![\p{L}\p{N}])"))
+    new = lambda found: F.filter(names, lambda w: w["old"] == found)[0]["new"]
+    return let(pattern, lambda p: _joined(F.split(text, p), F.transform(F.regexp_extract_all(text, p, F.lit(0)), new)))
+
+
 def replace_entities(docs: DataFrame, secret: str, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``docs`` with every entity in ``text`` replaced by its surrogate.
 
-    Emails, secrets, internet addresses, account and card numbers, phone numbers and titled names
-    are found in the whole text.  All rows and other columns stay as they are, as do null texts
+    Emails, secrets, internet addresses, account and card numbers, identity numbers, phone numbers
+    and titled names are found in the whole text, and the names of titled persons also where they
+    stand alone in the same text.  All rows and other columns stay as they are, as do null texts
     and texts without entities.  The same ``secret`` gives the same surrogates in every run over
     the same documents; without it they can't be traced back.
     """
@@ -173,9 +213,9 @@ def replace_entities(docs: DataFrame, secret: str, text: str = "text", key: str
         docs, attempts = docs.join(own, docs[key] == own["_key"], "left"), F.col("_attempts")
     attempt = lambda entity: F.coalesce(F.try_element_at(attempts, canonical(entity)), F.lit(0))
     new = lambda entity: let(attempt(entity), lambda n: surrogate(entity, secret, n))
-    # The text around the entities has one part more than there are entities.
-    rebuilt = lambda old: F.array_join(
-        F.flatten(F.zip_with(F.split(F.col(text), ANY), F.transform(old, new), lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), ""
+    between = lambda names: F.transform(
+        F.split(F.col(text), ANY), lambda part: F.when(F.size(names) > 0, _without_names(part, names)).otherwise(part)
     )
+    rebuilt = lambda old: let(F.transform(old, new), lambda n: let(_names(old, n), lambda names: _joined(between(names), n)))
     with_new = let(found, lambda old: F.when(F.size(old) > 0, rebuilt(old)).otherwise(F.col(text)))
     return docs.withColumn(text, F.when(maybe, with_new).otherwise(F.col(text))).drop("_key", "_attempts")
