@@ -8,6 +8,7 @@ that markup names as something else (menus, adverts, forms, comments) count as e
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -35,6 +36,9 @@ OUTSIDE_NAMES = frozenset(
     "subscribe subscription toolbar widget".split()
 )
 
+#: Elements with such an exact class, id or role hold a discussion, which can be longer than its article.
+DISCUSSIONS = frozenset("comment comment-body comments comments-area comment-list disqus disqus_thread replies reply".split())
+
 _TOKENS = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>|<(/?)([a-z][^\s/>]*)([^>]*)>|<[!?/][^>]*>""",
@@ -53,23 +57,34 @@ def _is_outside(name: str, attributes: str, in_article: bool) -> bool:
     return (bool(named & OUTSIDE_NAMES) and name not in ("html", "body", "main")) or bool(_HIDDEN.search(attributes))
 
 
+def _can_wrap(name: str, attributes: str) -> bool:
+    """Whether an element named as something else may still be a wrapper of most of the text."""
+    named = {w for m in _NAMES.findall(attributes) for w in "".join(m).lower().split()}
+    return name not in OUTSIDE - {"form"} and not named & DISCUSSIONS
+
+
 def lines(html: str) -> list[tuple[str, int, bool]]:
     """Every non-empty block in page order: its text, its letters outside links, whether an article holds it.
 
     Blocks outside the article by their markup have no text; they keep their place in the order.
+    Markup can name a wrapper after something else that it holds too.  So an element is not outside
+    if it is or holds the page's fullest article, or most of the text in articles, or of a page without any.
     """
-    out: list[tuple[str, int, bool]] = []
+    out: list[tuple[str, int, tuple[int, ...], tuple[int, ...]]] = []
+    # Elements are numbered by where they start.
+    wrappers: set[int] = set()
+    mains: set[int] = set()
+    around: dict[int, tuple[int, ...]] = {}
     text: list[str] = []
     plain = 0
-    # Open elements, each with: is outside, is in an article, is in a link.
-    stack: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]
+    # Open elements, each with: the elements named as outside and the articles that hold it, is in a link.
+    stack: list[tuple[str, tuple[int, ...], tuple[int, ...], bool]] = [("", (), (), False)]
 
     def end_block() -> None:
         nonlocal plain
         line = " ".join(unescape("".join(text)).split())
         if line:
-            _, outside, article, _ = stack[-1]
-            out.append(("", 0, article) if outside else (line, plain, article))
+            out.append((line, plain, *stack[-1][1:3]))
         text.clear()
         plain = 0
 
@@ -111,13 +126,31 @@ def lines(html: str) -> list[tuple[str, int, bool]]:
                 _, outside, article, link = stack[-1]
             elif name in ("td", "th"):
                 add(" ")
-            now_outside = outside or _is_outside(name, attributes, article)
-            if now_outside != outside:
+            if is_outside := _is_outside(name, attributes, bool(article)):
                 end_block()
-            stack.append((name, now_outside, article or name in ("article", "main"), link or name == "a"))
+                outside = (*outside, m.start())
+                if _can_wrap(name, attributes):
+                    wrappers.add(m.start())
+            if name in ("article", "main"):
+                article = (*article, m.start())
+                around[m.start()] = outside
+                if name == "main":
+                    mains.add(m.start())
+            stack.append((name, outside, article, link or name == "a"))
     add(html[at:])
     end_block()
-    return out
+    if not any(outside for _, _, outside, _ in out):
+        return [(line, size, bool(article)) for line, size, _, article in out]
+    counted = [line for line in out if line[3]] or out
+    in_articles, in_outside = Counter(), Counter()
+    for _, size, outside, article in counted:
+        in_articles.update(dict.fromkeys(article, size))
+        in_outside.update(dict.fromkeys(outside, size))
+    inside = {x for x in wrappers if 2 * in_outside[x] > sum(size for _, size, _, _ in counted)}
+    if in_articles:
+        # Comments and teasers can be article elements too; they count only if there is no other.
+        inside.update(around[max(in_articles, key=lambda x: (wrappers.issuperset(around[x]), x not in mains, in_articles[x], -x))])
+    return [("", 0, bool(article)) if set(outside) - inside else (line, size, bool(article)) for line, size, outside, article in out]
 
 
 def extract(html: str | None, window: int = 3, surge: int = 80) -> str:

@@ -87,6 +87,27 @@ def test_main_text(html, text):
     assert main_text.extract(html) == text
 
 
+ARTICLE = f"<h1>Title</h1><p>{'long text ' * 20}</p>"
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<div class='content with-sidebar'><article>{}</article><div class=sidebar>More</div></div>",
+        "<article class='post has-comments'>{}<div class=comments><article class=comment>First!</article></div></article>",
+        "<form action=/page.aspx><nav>Menu</nav><article>{}</article><aside><article>Teaser</article></aside></form>",
+        "<article class='post has-comments'>{}</article><aside><article>Teaser</article></aside>",
+        "<main><div class='content with-sidebar'><article>{}</article></div><div id=comments><article>First!</article></div></main>",
+        "<main><div class='content with-sidebar'>{}<div class=sidebar>More</div></div></main>",
+        "<div class='content with-sidebar'>{}<div class=sidebar>More</div></div>",
+        "<form action=/page.aspx><nav>Menu</nav><div>{}</div></form>",
+        "<div>{}</div><div class=comments>" + "<p>I have much more to say about this. </p>" * 20 + "</div>",
+    ],
+)
+def test_wrappers_named_after_something_else(html):
+    assert main_text.extract(html.format(ARTICLE)) == "Title\n\n" + " ".join(["long text"] * 20)
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "u", None, 2), (1, "u", "<p>Hi", 2)], "page_id long, url string, html string, n_chars int")
     assert sorted((r.text, r.n_chars) for r in main_text.extract_pages(pages).collect()) == [("", 0), ("Hi", 2)]
