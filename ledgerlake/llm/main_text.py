@@ -2,7 +2,7 @@
 
 Markup is stripped to one line per block of the page.  Text lengths are summed over windows of
 neighbouring lines; the article starts where those sums surge and ends where they dive.  Lines
-that markup names as something else (menus, adverts, forms, comments) count as empty.
+that markup names as something else (menus, adverts, forms, comments) are left out before that.
 """
 
 from __future__ import annotations
@@ -66,7 +66,7 @@ def _can_wrap(name: str, attributes: str) -> bool:
 def lines(html: str) -> list[tuple[str, int, bool]]:
     """Every non-empty block in page order: its text, its letters outside links, whether an article holds it.
 
-    Blocks outside the article by their markup have no text; they keep their place in the order.
+    Blocks outside the article by their markup have no text.
     Markup can name a wrapper after something else that it holds too.  So an element is not outside
     if it is or holds the page's fullest article, or most of the text in articles, or of a page without any.
     """
@@ -126,7 +126,7 @@ def lines(html: str) -> list[tuple[str, int, bool]]:
                 _, outside, article, link = stack[-1]
             elif name in ("td", "th"):
                 add(" ")
-            if is_outside := _is_outside(name, attributes, bool(article)):
+            if _is_outside(name, attributes, bool(article)):
                 end_block()
                 outside = (*outside, m.start())
                 if _can_wrap(name, attributes):
@@ -158,11 +158,12 @@ def extract(html: str | None, window: int = 3, surge: int = 80) -> str:
 
     Text starts where the letters of ``window`` neighbouring lines surge to ``surge`` and ends
     where they last dive below it, each point moved out to the next empty line.  Between the two
-    nothing is dropped.  Words in links don't count, since lists of links are menus.  If the page
+    nothing is dropped but what markup names as something else, which interrupts no window either.
+    Words in links don't count, since lists of links are menus.  If the page
     marks its article with ``article`` or ``main``, lines elsewhere are empty and any letter of
     the article counts.  On pages that never reach ``surge`` the fullest window does.
     """
-    found = lines(html or "")
+    found = [line for line in lines(html or "") if line[0]]
     if marked := any(in_article and text for text, _, in_article in found):
         found = [(text, len(text), True) if in_article else ("", 0, False) for text, _, in_article in found]
     sizes = [size for _, size, _ in found]

@@ -108,6 +108,12 @@ def test_wrappers_named_after_something_else(html):
     assert main_text.extract(html.format(ARTICLE)) == "Title\n\n" + " ".join(["long text"] * 20)
 
 
+def test_dropped_lines_do_not_cut_off_headings():
+    share, long = "<div class=share>Share</div><div class=advert>Buy</div><div class=notice>New</div>", "long text " * 20
+    html = f"<a>Home</a><h1>Title</h1>{share}<p>By Ann</p>{share}<p>{long}</p>{share}<p>The end.</p><ul><li><a>More</a></ul><p>About"
+    assert main_text.extract(html) == f"Title\n\nBy Ann\n\n{long.strip()}\n\nThe end."
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "u", None, 2), (1, "u", "<p>Hi", 2)], "page_id long, url string, html string, n_chars int")
     assert sorted((r.text, r.n_chars) for r in main_text.extract_pages(pages).collect()) == [("", 0), ("Hi", 2)]
