@@ -2,11 +2,13 @@
 
 A gear hash rolls over the bytes of a text and cuts it after some words, wherever they stand, so
 a passage falls into the same chunks in every document, whatever comes before it.  Chunks are
-compared by digest, and long runs of chunks that an earlier document has are removed.
+compared by digest, and long runs of chunks whose neighbours also stand together in an earlier
+document are removed.
 """
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -53,23 +55,41 @@ def chunks(data: bytes) -> tuple[list[int], list[int]]:
     return ends, digests
 
 
+def links(data: bytes, min_words: int) -> list[tuple[int, int, int]]:
+    """What an earlier text must have for a passage: start and end in bytes, and digest, in order.
+
+    Each is two neighbouring chunks, so that common phrases from many texts don't add up to a
+    passage.  A chunk with ``min_words`` words or more counts alone as well.
+    """
+    ends, digests = chunks(data)
+    found, starts = [], [0, *ends]
+    for i, (start, end, digest) in enumerate(zip(starts, ends, digests)):
+        if end - start >= 2 * min_words - 1 and len(data[start:end].split()) >= min_words:
+            found.append((start, end, digest))
+        if i + 1 < len(ends):
+            pair = xxhash.xxh3_64_intdigest(struct.pack("<qq", digest, digests[i + 1])) - (1 << 63)
+            found.append((start, ends[i + 1], pair))
+    return found
+
+
 def _passages(data: bytes, first: dict[int, int], min_words: int) -> list[tuple[int, int, int]]:
-    """Runs of repeated chunks with enough words: start and end in bytes, first document."""
-    found, start, sources = [], 0, []
-    for end, digest in [*zip(*chunks(data)), (None, None)]:
-        if digest in first:
-            sources.append((first[digest], end))
+    """Runs of repeated links with enough words: start and end in bytes, first document."""
+    runs: list[tuple[int, int, int]] = []
+    for start, end, digest in links(data, min_words):
+        if digest not in first:
             continue
-        if sources and len(data[start : sources[-1][1]].split()) >= min_words:
-            found.append((start, sources[-1][1], min(s for s, _ in sources)))
-        start, sources = end, []
-    return found
+        if runs and start < runs[-1][1]:  # they share a chunk
+            runs[-1] = (runs[-1][0], max(end, runs[-1][1]), min(first[digest], runs[-1][2]))
+        else:
+            runs.append((start, end, first[digest]))
+    return [run for run in runs if len(data[run[0] : run[1]].split()) >= min_words]
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 20, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Every text without the passages that documents with a smaller key have as well.
 
-    A passage is a run of repeated chunks with ``min_words`` words or more.  Up to a chunk at
+    A passage is a run of chunks with ``min_words`` words or more, each two neighbours of which
+    also stand together in an earlier document.  Up to a chunk at
     either end of a repeated passage is not seen as such, which is 4 words on average, so the
     bound is well under the length that must be caught.  Returns ``key``, text, n_removed (characters taken
     out) and passages (start and end in characters of the old text, first_doc_id: the smallest key
@@ -81,7 +101,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, text: str = "text", key
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            found = [list(set(chunks((t or "").encode())[1])) for t in batch.column(1).to_pylist()]
+            found = [list({d for _, _, d in links((t or "").encode(), min_words)}) for t in batch.column(1).to_pylist()]
             for i in range(0, len(found), 500):
                 some = found[i : i + 500]
                 owners = np.repeat(ids[i : i + 500], list(map(len, some)))

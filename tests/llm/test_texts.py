@@ -73,6 +73,17 @@ def test_repeated_passages(spark):
     assert chunks.remove_repeats(docs.where("false")).count() == 0
 
 
+def test_common_phrases_are_no_passage(spark):
+    rng = random.Random(8)
+    text = prose(rng, 100)
+    ends, _ = chunks.chunks(text.encode())
+    # Each chunk is known from a document of its own; the 16 characters before it decide where it starts.
+    rows = [(i, f"{prose(rng, 20)} {text[max(0, a - 16) : b]} {prose(rng, 20)}") for i, (a, b) in enumerate(zip([0, *ends], ends))]
+    rows += [(100, text), (101, "x" + " long" * 30), (102, "x" + " long" * 30)]
+    got = {r.doc_id: r.n_removed for r in chunks.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [k for k, n in got.items() if n] == [102]
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
