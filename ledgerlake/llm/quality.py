@@ -13,7 +13,8 @@ from ledgerlake.llm.text import WORD_BREAKS, let, words
 
 SYMBOLS = "#*$%&|<>"
 
-#: Frequent function words of English, German, French and Spanish.
+#: Languages whose stop words are known, and their frequent function words.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = (
     "the and of to in that is was for it with as on by at from this "
     "der die das und ist in zu den mit von für auf ein eine nicht im sich "
@@ -46,7 +47,7 @@ BASE_RULES = (
 RULES = (
     Rule("word_length", lambda m: F.try_divide(m["word_chars"], m["n_words"]), least=2, most=15),
     Rule("symbols_per_word", lambda m: F.try_divide(m["n_symbols"], m["n_words"]), most=0.3),
-    Rule("stop_word_share", lambda m: F.try_divide(m["n_stop_words"], m["n_words"]), least=0.02),
+    Rule("stop_word_share", lambda m: F.when(m["has_stop_words"], F.try_divide(m["n_stop_words"], m["n_words"])).otherwise(1), least=0.02),
     Rule("repeated_line_share", lambda m: F.try_divide(m["n_dup_lines"], m["n_lines"]), most=0.4),
 )
 
@@ -100,17 +101,21 @@ def measures(text: Column) -> Column:
 
 
 def judge(docs: DataFrame, text: str = "text", key: str = "doc_id", base: Sequence[Rule] = BASE_RULES,
-          rules: Sequence[Rule] = RULES) -> DataFrame:
+          rules: Sequence[Rule] = RULES, lang: str = "lang") -> DataFrame:
     """Measures and verdict of every text.
 
     Returns ``key``, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
     kept, and failed_rules: the names of all rules that the text breaks.  Null and empty texts
-    have no words and fail; repeated rows are judged alike; other columns are ignored.
+    have no words and fail; repeated rows are judged alike.  Texts whose ``lang`` has no list of
+    stop words needn't have any; those without a language, or all if there is no such column, must.
+    Other columns are ignored.
     """
-    measured = docs.select(F.col(key), measures(F.col(text).cast("string")).alias("m"))
+    language = F.regexp_extract(F.lower(F.trim(lang)), "^[a-z]*", 0) if lang in docs.columns else F.lit(None)
+    has_stop_words = F.coalesce(language.isin("", *STOP_WORD_LANGUAGES), F.lit(True))
+    measured = docs.select(F.col(key), measures(F.col(text).cast("string")).alias("m"), has_stop_words.alias("_has_stop_words"))
     m = {n: F.col(f"m.{at}{n}") for at, names in (
         ("words.", ("n_words", "n_repeat_words", "n_stop_words")), ("lines.", ("n_lines", "n_dup_lines")), ("", ("word_chars", "n_symbols"))
-    ) for n in names}
+    ) for n in names} | {"has_stop_words": F.col("_has_stop_words")}
     failed = lambda some: F.filter(
         F.array(*[F.when(~r.holds(m), F.lit(r.name)) for r in some]), lambda name: name.isNotNull()
     )

@@ -146,3 +146,11 @@ def test_quality_measures(spark):
         )
         assert r.base_failed == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
         assert not (r.base_failed and r.kept)
+
+
+def test_stop_words_are_asked_of_languages_with_a_list(spark):
+    text = prose(random.Random(9), 200)
+    rows = [(i, text, lang) for i, lang in enumerate(["pl", "ru", "tr", "en", "de-AT", None])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert [r.kept for r in quality.judge(docs).orderBy("doc_id").collect()] == [True] * 3 + [False] * 3
+    assert not any(r.kept for r in quality.judge(docs.drop("lang")).collect())
