@@ -156,7 +156,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text: str
     Two documents are linked if 100 times the shingles they share is at least ``percent`` times
     the shingles of both; of pairs right at that bound, one in 100,000 may be missed.  Returns ``key``, n_shingles, component_id (the smallest key that links
     lead to) and kept (it is that one) for every row.  Texts without words are linked with
-    nothing.  Keys are integers that name one text each; repeated rows get the same answer.
+    nothing.  Keys are integers that name one text each; repeated rows get the same answer.  Rows
+    without a key are linked only to an equal set that has one, and kept if there is none.
 
     Equal sets are one node.  Under each table key, the node with the smallest id is compared with
     all others and then leaves; keys whose nodes are all in one component are done.  Later rounds
@@ -166,7 +167,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text: str
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     sets = settled(_sets(texts, size, percent))
     nodes = settled(
-        sets.where("n_shingles > 0")
+        sets.where("n_shingles > 0 and id is not null")
         .groupBy("digest")
         .agg(F.min(F.struct("id", F.col("n_shingles").alias("n"), "bands")).alias("s"))
         .select("digest", "s.*")
@@ -212,5 +213,5 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text: str
         found = found.select("digest", F.col("node").alias("component"))
     component = F.coalesce("component", "id")
     return sets.join(found, "digest", "left").select(
-        F.col("id").alias(key), "n_shingles", component.alias("component_id"), (component == F.col("id")).alias("kept")
+        F.col("id").alias(key), "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("id"), component.isNull()).alias("kept")
     )

@@ -46,6 +46,13 @@ def test_repeated_rows_and_empty_table(spark):
     assert near_duplicates(docs.where("false")).count() == 0
 
 
+def test_rows_without_a_key_link_nothing(spark):
+    text = " ".join(map(str, range(100)))
+    docs = spark.createDataFrame([(None, text), (3, text), (4, f"{text} end"), (None, "other")], "doc_id long, text string")
+    got = {(r.doc_id, r.component_id, r.kept) for r in near_duplicates(docs).collect()}
+    assert got == {(None, 3, False), (3, 3, True), (4, 3, False), (None, None, True)}
+
+
 @pytest.mark.parametrize("percent", [60, 80, 85])
 def test_sets_at_the_bound_share_a_table_key(percent):
     rng, ends = np.random.default_rng(3), np.array(partners(table_sizes(percent)[0]))

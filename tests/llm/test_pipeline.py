@@ -25,3 +25,12 @@ def test_unlearned_languages_are_dropped(spark):
     assert min(kept) >= 0
     clean = docs.where(F.size(F.array_distinct(F.split("text", " "))) >= 20)  # fragments of a few words can't be told
     assert {r.doc_id for r in clean.select("doc_id").collect()} <= kept
+
+
+def test_near_duplicates_with_missing_and_repeated_ids(spark, scratch):
+    one, other, third = (" ".join(f"{c}{i}" for i in range(100)) for c in "abc")
+    rows = [(None, one), (4, one), (5, f"{one} end"), (7, other), (7, other), (7, third), (None, "a text of its own"), (None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/repeated-ids")
+    docs = spark.read.parquet(f"{scratch}/repeated-ids")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(4, one), (7, other), (7, third), (None, "a text of its own"), (None, None)], key=str)
