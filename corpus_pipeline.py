@@ -19,12 +19,15 @@ from ledgerlake.llm.queries import SOURCE_WEIGHTS, surrogate_secret
 from ledgerlake.session import ensure_checkpoint_dir
 from ledgerlake.sources.tables import table_path
 
+#: Documents that score less are more like the rest than like any known language.  Texts in two
+#: known languages score little more, so a higher bound would drop them.
+LEAST_LANGUAGE_SCORE = 0.5
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents without letters or in no known language; ``lang`` becomes the language told."""
-    model = language.fit(docs)
-    told = language.predict(docs, model).where(
-        (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= model.least_score)
+    told = language.predict(docs, language.fit(docs)).where(
+        (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
     )
     return told.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
