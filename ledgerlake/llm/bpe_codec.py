@@ -10,11 +10,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
-from ledgerlake.llm.bpe import LastTokens, in_slices, tokens_of
+from ledgerlake.llm.bpe import LastTokens, tokens_of
 
 #: How byte-level BPE cuts a text into words before merging.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -97,24 +98,43 @@ def codec(config: bytes) -> ByteCodec:
     return ByteCodec(config)
 
 
-def encode(df: DataFrame, config_path: str, text: str = "text", ids: str = "ids") -> DataFrame:
+def _slices(batch: pa.RecordBatch, text: str, size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of a batch whose texts start within the same ``size`` bytes."""
+    lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    group = (np.cumsum(lengths) - lengths) // size
+    starts = [0, *(np.flatnonzero(np.diff(group)) + 1), len(batch)]
+    for start, end in zip(starts, starts[1:]):
+        yield batch.slice(start, end - start)
+
+
+def encode(df: DataFrame, config_path: str, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
     """Add ``ids``: the token ids of ``text`` as little-endian unsigned 32-bit integers.
 
+    With ``decoded``, the text that those ids stand for is added under that name, which can be
+    ``text`` itself; one codec does both, so a task holds one vocabulary.
     Special tokens written out in a text become their own ids.  Null texts have null ids, empty
-    texts empty ones; every row and column is kept, and a column already named ``ids`` is replaced.
+    texts empty ones; every row and every other column is kept, and columns that have the new
+    names are replaced.
     """
     config = Path(config_path).read_bytes()
-    df = df.drop(ids)
+    added = [ids] if decoded is None else [ids, decoded]
+    kept = [f for f in df.schema if f.name not in added]
+    rows = df.select(*[F.col(f"`{f.name}`") for f in kept if f.name != text], F.col(text).cast("string").alias("__text"))
+    names = [*rows.columns[:-1], *([text] if text not in added else [])]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(config)
-        for batch in batches:
-            texts = batch.column(text).to_pylist()
-            made = [i for some in in_slices(t or "" for t in texts) for i in own.encode(some)]
-            made = pa.array([None if t is None else i for t, i in zip(texts, made)], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns, made], [*batch.schema.names, ids])
-
-    return df.mapInArrow(run, StructType([*df.schema, StructField(ids, BinaryType())]))
+        for part in (part for batch in batches for part in _slices(batch, "__text")):
+            texts = part.column("__text").to_pylist()
+            found = iter(own.encode([t for t in texts if t is not None]))
+            made = [None if t is None else next(found) for t in texts]
+            new = [pa.array(made, pa.binary())]
+            if decoded is not None:
+                new.append(pa.array([None if i is None else own.decode(i) for i in made], pa.string()))
+            yield pa.RecordBatch.from_arrays([*part.columns[: len(names)], *new], [*names, *added])
+
+    fields = {f.name: f.dataType for f in rows.schema} | {text: StringType(), ids: BinaryType()} | {decoded: StringType()}
+    return rows.mapInArrow(run, StructType([StructField(n, fields[n]) for n in [*names, *added]]))
 
 
 def decode(df: DataFrame, config_path: str, ids: str = "ids", text: str = "decoded") -> DataFrame:

@@ -58,3 +58,13 @@ def test_odd_rows(spark, rows):
     encoded = bpe_codec.encode(docs, model("byte_bpe_50k.json"))
     decoded = bpe_codec.decode(encoded, model("byte_bpe_50k.json")).collect()
     assert all(r.decoded == r.text for r in decoded) and len(decoded) == len(rows)
+    both = bpe_codec.encode(docs, model("byte_bpe_50k.json"), decoded="text")
+    assert both.columns == ["doc_id", "key", "ids", "text"]
+    assert sorted(map(str, both.select("text", "ids").collect())) == sorted(map(str, encoded.select("text", "ids").collect()))
+
+
+def test_long_batches_are_cut_between_texts(spark):
+    texts = [None, "", "one " * 5, None, "two " * 7, "x"]
+    batch = spark.createDataFrame([(t,) for t in texts], "text string").toArrow().combine_chunks().to_batches()[0]
+    parts = list(bpe_codec._slices(batch, "text", 16))
+    assert [t for p in parts for t in p.column("text").to_pylist()] == texts and len(parts) == 3
