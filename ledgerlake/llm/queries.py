@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +30,14 @@ SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def surrogate_secret(spark: SparkSession) -> str:
-    """The key of all surrogates, from the session; keep it as secret as the texts themselves."""
-    return spark.conf.get("spark.ledgerlake.surrogate.secret", "ledgerlake")
+    """The key of all surrogates, from the session; keep it as secret as the texts themselves.
+
+    A session without one draws its own, so its surrogates can't be traced back or repeated later.
+    """
+    name = "spark.ledgerlake.surrogate.secret"
+    if not spark.conf.get(name, None):
+        spark.conf.set(name, secrets.token_hex(32))
+    return spark.conf.get(name)
 
 
 def _read(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -70,12 +77,11 @@ def document_token_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     config = _tokenizer("byte_bpe_50k.json")
     docs = _read(spark, source_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    decoded = bpe_codec.decode(bpe_codec.encode(docs, config).drop("text"), config)
-    return decoded.select(
+    return bpe_codec.encode(docs, config, decoded="text").select(
         "doc_id",
         bpe_codec.n_tokens().alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
 
 

@@ -34,3 +34,26 @@ def test_near_duplicates_with_missing_and_repeated_ids(spark, scratch):
     docs = spark.read.parquet(f"{scratch}/repeated-ids")
     kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
     assert sorted(kept, key=str) == sorted([(4, one), (7, other), (7, third), (None, "a text of its own"), (None, None)], key=str)
+
+
+def test_rows_stay_the_same_however_files_are_read(spark, tmp_path):
+    """Between the steps that tell rows apart and keep them, files are cut into other parts."""
+    texts = [f"text {i} of " + " ".join(f"w{i}x{j}" for j in range(30)) for i in range(300)]
+    rows = [(i % 300 or None, texts[i % 300], f"copy {i // 300}") for i in range(600)]
+    spark.createDataFrame(rows, "doc_id long, text string, _row string").repartition(7).write.parquet(f"{tmp_path}/docs")
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(f"{tmp_path}/docs"), "")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        first = sorted(map(str, kept.collect()))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+        again = kept.select("*")
+        assert sorted(map(str, again.collect())) == first and again.select("text").distinct().count() == 300 == len(first)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_stages_take_no_rows(spark):
+    empty = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
+    for name, stage in corpus_pipeline.STAGES:
+        if name != "language":  # nothing to learn a language from is an error there
+            assert stage(spark, empty, "").collect() == []
