@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import bpe_codec, language, mixing, near_dups, surrogates
+from ledgerlake.llm.links import Scratch
 from ledgerlake.llm.queries import SOURCE_WEIGHTS, surrogate_secret
 from ledgerlake.session import ensure_checkpoint_dir
 from ledgerlake.sources.tables import table_path
@@ -25,7 +26,7 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents without letters or in no known language; ``lang`` becomes the language told."""
+    """Drop documents without letters, null texts too, or in no known language; ``lang`` becomes the language told."""
     told = language.predict(docs, language.fit(docs)).where(
         (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
     )
@@ -35,33 +36,37 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates: the one with the smallest doc_id, if any has one.
 
-    Rows are told apart by their place, since a doc_id can be missing or repeated.  ``docs`` are
-    read from files, so their rows have the same places each time.
+    Rows are told apart by numbers written with them once, since a doc_id can be missing or
+    repeated and their order depends on how the files are read.  Texts without words, null ones
+    too, are near duplicates of nothing and stay.
     """
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
-    groups = near_dups.near_duplicates(rows, key="_row").select("_row", "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    row = "row" + "_" * max(map(len, docs.columns))  # a name that docs don't have
+    rows = Scratch(spark).keep(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
+    groups = near_dups.near_duplicates(rows, key=row).select(row, "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))
+    kept = rows.select(row, "doc_id").join(groups, row).groupBy("component_id").agg(first.alias("first")).select(f"first.{row}")
+    return rows.join(kept, row, "left_semi").select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Replace personal data and secrets by surrogates."""
+    """Replace personal data and secrets by surrogates; null and empty texts stay as they are."""
     replaced = surrogates.replace_entities(docs, surrogate_secret(spark))
     return replaced.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Take words of each source by its weight; a document comes once for each time it is taken."""
+    """Take words of each source by its weight; a document comes once for each time it is taken.
+
+    Texts without words, null ones too, have nothing to take.
+    """
     mixed = mixing.mixed_documents(docs, SOURCE_WEIGHTS)
     return mixed.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Token ids of every document, and the text they decode to."""
+    """Token ids of every document, and the text they decode to; both null for a null text."""
     config = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoded = bpe_codec.encode(docs, config).drop("text", "n_chars")
-    return bpe_codec.decode(encoded, config, text="text").withColumn("n_tokens", bpe_codec.n_tokens())
+    return bpe_codec.encode(docs.drop("n_chars"), config, decoded="text").withColumn("n_tokens", bpe_codec.n_tokens())
 
 
 STAGES = [
