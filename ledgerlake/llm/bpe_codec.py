@@ -36,7 +36,7 @@ class ByteCodec:
     the words are encoded together by walking their trie.
     """
 
-    def __init__(self, config: bytes, max_chunks: int = 200_000):
+    def __init__(self, config: bytes, max_chunks: int = 700_000):
         import regex
 
         spec = json.loads(config)
