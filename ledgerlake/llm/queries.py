@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlake.llm import (
     bpe_codec,
     chunks,
+    filter_audit,
     fingerprints,
     language,
     main_text,
@@ -109,3 +110,9 @@ def document_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document without the passages that an earlier document has as well."""
     return chunks.remove_repeats(_read(spark, source_dir, "documents"))
+
+
+def document_filter_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each of five filters removes from every source, in every order of the filters."""
+    labels = _read(spark, source_dir, "labels")
+    return filter_audit.interactions(filter_audit.count_failures(spark, table_path(source_dir, "documents"), labels))
