@@ -17,6 +17,7 @@ from ledgerlake.llm import (
     main_text,
     mixing,
     near_dups,
+    neighbours,
     quality,
     surrogates,
     token_counts,
@@ -116,3 +117,8 @@ def document_filter_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each of five filters removes from every source, in every order of the filters."""
     labels = _read(spark, source_dir, "labels")
     return filter_audit.interactions(filter_audit.count_failures(spark, table_path(source_dir, "documents"), labels))
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return neighbours.nearest(_read(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0)
