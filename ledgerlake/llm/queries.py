@@ -18,6 +18,7 @@ from ledgerlake.llm import (
     mixing,
     near_dups,
     neighbours,
+    phrases,
     quality,
     surrogates,
     token_counts,
@@ -122,3 +123,8 @@ def document_filter_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     return neighbours.nearest(_read(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of every language."""
+    return phrases.collocations(_read(spark, source_dir, "documents"))
