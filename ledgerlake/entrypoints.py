@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.plans import alternate, approx, checks, gold, jobs, profiles, reports, silver
+from ledgerlake.plans import alternate, analyses, approx, checks, gold, jobs, profiles, reports, silver
 from ledgerlake.session import default_warehouse_root
 from ledgerlake.sinks.warehouse import new_run_id
 from ledgerlake.sources import extracts
@@ -315,6 +315,31 @@ def alt_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return alternate.alt_fact_sales(alt_silver_sales(spark, source_dir))
 
 
+# Analyses --------------------------------------------------------------------------
+
+
+def monthly_margin_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.monthly_margin_by_category(
+        silver_sales(spark, source_dir), silver_products(spark, source_dir), silver_categories(spark, source_dir)
+    )
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.products_bought_together(read_table(spark, source_dir, "crm_sales_details"))
+
+
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.customer_retention(star(spark, source_dir))
+
+
+def check_multiplied_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.check_multiplied_orders(silver_sales(spark, source_dir), star(spark, source_dir))
+
+
+def customer_source_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.customer_source_gaps(clean_tables(spark, source_dir))
+
+
 # Approximate reports -------------------------------------------------------------
 
 

@@ -9,7 +9,7 @@ both in a single pass over the left side:
   right rows of those keys (at most ``1 / hot_share`` keys, a proven bound), a
   map-side join with no shuffle;
 * the ordinary join then runs on one computed key: ``k`` and the key for rows that still
-  need the join, ``s`` and a hash of the row's first column for hot and NULL-key rows.  The
+  need the join, ``s`` and a hash of the row's first columns for hot and NULL-key rows.  The
   latter match nothing and spread over all tasks.  (A constant flag beside the key would be
   taken out of the join condition, and the rows would pile up on the bare key again.)
 
@@ -70,7 +70,7 @@ def skew_aware_left_join(
     routed = keyed.withColumn(
         "__route",
         F.when(needs_join, F.concat(F.lit("k"), F.col("__join_key").cast("string"))).otherwise(
-            F.concat(F.lit("s"), F.xxhash64(left.columns[0]).cast("string"))
+            F.concat(F.lit("s"), F.xxhash64(*left.columns[:8]).cast("string"))
         ),
     )
     side = right.select(

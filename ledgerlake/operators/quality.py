@@ -63,10 +63,11 @@ def duplicate_rows(df: DataFrame, copies: str = "copies") -> DataFrame:
 def leading_space_values(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
     """(table_name, column_name, value, rows) for values beginning with a space.
 
-    Trailing spaces alone pass, as the source systems ignore them when comparing text.
+    Trailing spaces alone pass, and so do values made only of spaces, as the source systems ignore
+    trailing spaces when comparing text.
     """
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])
-    exploded = df.select(F.inline(pairs)).filter(F.col("value").startswith(" "))
+    exploded = df.select(F.inline(pairs)).filter(F.col("value").startswith(" ") & (F.trim("value") != ""))
     return exploded.groupBy("column_name", "value").agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
         F.lit(table).alias("table_name"), "column_name", "value", "rows"
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.dates import compact_text_length
 from ledgerlake.functions.keys import match_key
 from ledgerlake.operators import quality
+from ledgerlake.operators.joins import skew_aware_left_join
 from ledgerlake.plans.gold import Star
 from ledgerlake.session import DEFAULT_AS_OF, as_date
 
@@ -183,6 +184,38 @@ def products_without_category(clean: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def check_multiplied_orders(sales: DataFrame, star: Star) -> DataFrame:
+    """Orders with more fact rows than clean lines, because customers or products have several dimension rows.
+
+    A clean line becomes one fact row for each customer row and product row that it matches, so the
+    rows of each key tell how often its lines are repeated, before and without building the fact.
+    """
+    rows = lambda df, key, name: df.groupBy(key.alias("key")).agg(quality.count_rows().alias(name)).where("key is not null")
+    lines = sales.select("sls_ord_num", "sls_cust_id", "sls_prd_key", "sls_sales")
+    lines = skew_aware_left_join(lines, rows(star.dim_customers, F.col("customer_id"), "c"), F.col("sls_cust_id"), "key")
+    lines = skew_aware_left_join(lines, rows(star.dim_products, match_key(F.col("product_number")), "p"), match_key(F.col("sls_prd_key")), "key")
+    times = F.coalesce("c", F.lit(1)) * F.coalesce("p", F.lit(1))
+    return lines.groupBy(F.col("sls_ord_num").alias("order_number")).agg(
+        quality.count_rows().alias("clean_lines"),
+        F.sum(times).cast("bigint").alias("fact_lines"),
+        F.sum("sls_sales").cast("bigint").alias("clean_revenue"),
+        F.sum(F.col("sls_sales") * times).cast("bigint").alias("fact_revenue"),
+        F.max(F.coalesce("c", F.lit(0))).cast("bigint").alias("customer_rows"),
+        F.max(F.coalesce("p", F.lit(0))).cast("bigint").alias("product_rows"),
+    ).where("fact_lines > clean_lines")
+
+
+def customer_source_gaps(clean: dict[str, DataFrame]) -> DataFrame:
+    """Customer numbers that at least one of the three customer sources lacks, and where they occur."""
+    sources = {"in_crm": ("crm_cust_info", "cst_key"), "in_demographics": ("erp_cust_az12", "cid"), "in_locations": ("erp_loc_a101", "cid")}
+    numbers = _union([
+        clean[table].select(match_key(F.col(key)).alias("customer_number"), *[F.lit(flag == source).alias(flag) for flag in sources])
+        for source, (table, key) in sources.items()
+    ])
+    found = numbers.where("customer_number is not null").groupBy("customer_number").agg(*[F.bool_or(flag).alias(flag) for flag in sources])
+    return found.where(" or ".join(f"not {flag}" for flag in sources))
+
+
 def violations(
     raw: dict[str, DataFrame], clean: dict[str, DataFrame], star: Star, as_of=DEFAULT_AS_OF
 ) -> Iterator[tuple[str, str, DataFrame]]:

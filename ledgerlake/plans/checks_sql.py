@@ -25,7 +25,7 @@ vals AS (
   UNION ALL SELECT 'erp_px_cat_g1v2', 'maintenance', maintenance FROM silver_categories
 )
 SELECT table_name, column_name, value, count(*) AS rows FROM vals
-WHERE starts_with(value, ' ') GROUP BY ALL"""
+WHERE starts_with(value, ' ') AND trim(value, ' ') != '' GROUP BY ALL"""
 
 CHECK_PRODUCT_COST_SQL = f"""WITH {CLEAN_TABLES_CTE}
 SELECT prd_id, prd_cost FROM silver_products WHERE prd_cost < 0 OR prd_cost IS NULL"""
