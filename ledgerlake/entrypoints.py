@@ -409,6 +409,16 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, root: str | None = N
     return jobs.refresh_warehouse(spark, read_sources(spark, source_dir), root or default_warehouse_root(spark))
 
 
+def refresh_warehouse_from_drop(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = _run_root(spark, "refresh_warehouse_from_drop")
+    jobs.store_raw(spark, read_sources(spark, source_dir), root)
+    return jobs.refresh_warehouse_from_drop(spark, read_landing_lines(spark, source_dir), root)
+
+
+def refresh_reports(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return jobs.refresh_reports(spark, star(spark, source_dir), root or default_warehouse_root(spark))
+
+
 def define_layer_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Empty tables of both layers, typed as the stored source tables are."""
     stored = {name: spark.read.parquet(table_path(source_dir, name)) for name in SOURCE_TABLES}

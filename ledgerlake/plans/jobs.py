@@ -10,17 +10,20 @@ from __future__ import annotations
 
 import time
 import traceback
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.functions import keys
+from ledgerlake.operators.ranking import latest_per_key
 from ledgerlake.plans import alternate, checks, gold, reports, silver
 from ledgerlake.session import DEFAULT_AS_OF, load_time_literal, run_concurrently
-from ledgerlake.sinks.warehouse import BUCKET_COLUMN, DROP_COLUMN, FULL_LOAD, Warehouse, bucket_of, new_run_id
-from ledgerlake.sources import extracts
+from ledgerlake.sinks.warehouse import ADDED, BUCKET_COLUMN, DROP_COLUMN, FULL_LOAD, Warehouse, bucket_of, new_run_id
+from ledgerlake.sources import extracts, files
 from ledgerlake.sources.schemas import SOURCE_TABLES
 
 StepHook = Callable[[str], None]
@@ -28,6 +31,13 @@ GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
 #: Reports kept as tables of the gold layer.
 STORED_REPORTS = {"report_customers": reports.report_customers, "report_sales_monthly": reports.monthly_sales}
 CUSTOMER_KEY = "cst_id"
+#: Raw tables whose rows a drop replaces, and the key that tells which; the others only grow.
+REPLACED_BY_KEY = {
+    "crm_prd_info": lambda: F.col("prd_id"),
+    "erp_cust_az12": lambda: keys.match_key(keys.strip_nas_prefix(F.col("cid"))),
+    "erp_loc_a101": lambda: keys.match_key(keys.remove_hyphens(F.col("cid"))),
+    "erp_px_cat_g1v2": lambda: keys.match_key(F.col("id")),
+}
 
 
 def _noop(_: str) -> None:
@@ -49,35 +59,29 @@ def _audit_failure(wh: Warehouse, run_id: str, layer: str, table: str, started:
     )
 
 
-def load_bronze(spark: SparkSession, lines: DataFrame, root: str, on_step: StepHook = _noop) -> DataFrame:
-    """Replace the six raw tables with the accepted rows of a drop's extract lines.
+def _load_raw_tables(spark: SparkSession, classified: DataFrame, root: str, on_step: StepHook) -> tuple[list[tuple], list[tuple]]:
+    """Replace the six raw tables and their quarantine, all at once, by classified extract lines.
 
-    Rejected lines go to the quarantine table of the same run.  Output: one row
-    per raw table with rows loaded, rows rejected and seconds.
+    Returns (table, rows loaded, rows rejected, seconds) per table and (file, table, rows loaded,
+    rows rejected) per file with data lines.
     """
     wh = Warehouse(spark, root)
     run_id = new_run_id()
-    # Seven writes read the classified lines; keep them so the lines are scanned once.
-    classified = extracts.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    results = []
+    # Eight passes read the classified lines; keep them so the lines are scanned once.
+    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     table = "_quarantine"
     started = time.monotonic()
     try:
         wh.write(extracts.rejected_lines(classified), "bronze", "_quarantine", run_id)
-        rejected = {
-            r["source_table"]: r["n"]
-            for r in spark.read.parquet(wh.table_path("bronze", "_quarantine", run_id))
-            .groupBy("source_table")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .collect()
-        }
+        accepted = F.col("reason").isNull()
+        files = [tuple(r) for r in classified.groupBy("file_name", "source_table").agg(F.count_if(accepted), F.count_if(~accepted)).collect()]
         on_step("bronze._quarantine")
 
         def load(table: str):
             begun = time.monotonic()
             w = wh.write(extracts.accepted_rows(classified, table, keep_position=False), "bronze", table, run_id)
             on_step(f"bronze.{table}")
-            return (table, w.rows, int(rejected.get(table, 0)), time.monotonic() - begun)
+            return (table, w.rows, sum(f[3] for f in files if f[1] == table), time.monotonic() - begun)
 
         results = run_concurrently([(t, lambda t=t: load(t)) for t in SOURCE_TABLES])
     except Exception as exc:
@@ -99,62 +103,34 @@ def load_bronze(spark: SparkSession, lines: DataFrame, root: str, on_step: StepH
         }
         for t, loaded, rej, secs in results
     )
+    return results, files
+
+
+def load_bronze(spark: SparkSession, lines: DataFrame, root: str, on_step: StepHook = _noop) -> DataFrame:
+    """Replace the six raw tables with the accepted rows of a drop's extract lines.
+
+    Rejected lines go to the quarantine table of the same run.  Output: one row
+    per raw table with rows loaded, rows rejected and seconds.
+    """
+    results, _ = _load_raw_tables(spark, extracts.classify_lines(lines), root, on_step)
     return spark.createDataFrame(results, "table_name STRING, rows_loaded BIGINT, rows_rejected BIGINT, seconds DOUBLE")
 
 
 def load_bronze_from_files(spark: SparkSession, drop_dir: str, root: str, on_step: StepHook = _noop) -> DataFrame:
     """Replace the six raw tables from the CSV extract files of a drop folder.
 
-    Each file is read by Spark's CSV source in parallel splits, typed by the raw
-    schema; malformed lines go to the quarantine (reason ``malformed``) with their
-    text.  Empty lines are skipped by the reader.  Same output as ``load_bronze``.
+    Every line after a file's header is loaded or quarantined with its file and reason, empty lines
+    too.  Output: one row per file with its table, rows loaded and rows rejected.  If any file fails, all
+    tables keep their previous content.
     """
-    from ledgerlake.sources.csv import REJECTED, read_extract
-
-    wh = Warehouse(spark, root)
-    run_id = new_run_id()
-    results = []
-    rejects = []
-    table = SOURCE_TABLES[0]
-    started = time.monotonic()
-    try:
-        for table in SOURCE_TABLES:
-            started = time.monotonic()
-            parsed = read_extract(spark, drop_dir, table).persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                good = parsed.filter(F.col(REJECTED).isNull()).drop(REJECTED, "file_name")
-                bad = parsed.filter(F.col(REJECTED).isNotNull()).select(
-                    "file_name",
-                    F.lit(None).cast("int").alias("line_no"),
-                    F.col(REJECTED).alias("line"),
-                    F.lit("malformed").alias("reason"),
-                    F.lit(table).alias("source_table"),
-                )
-                w = wh.write(good, "bronze", table, run_id)
-                r = wh.write(bad, "bronze", f"_quarantine/{table}", run_id)
-            finally:
-                parsed.unpersist()
-            rejects.append(f"_quarantine/{table}")
-            results.append((table, w.rows, r.rows, time.monotonic() - started))
-            on_step(f"bronze.{table}")
-    except Exception:
-        _audit_failure(wh, run_id, "bronze", table, started)
-        raise
-    wh.publish("bronze", run_id, list(SOURCE_TABLES) + rejects)
-    wh.audit(
-        {
-            "run_id": run_id,
-            "layer": "bronze",
-            "table_name": t,
-            "rows_in": loaded + rej,
-            "rows_out": loaded,
-            "rows_rejected": rej,
-            "seconds": secs,
-            "status": "ok",
-        }
-        for t, loaded, rej, secs in results
-    )
-    return spark.createDataFrame(results, "table_name STRING, rows_loaded BIGINT, rows_rejected BIGINT, seconds DOUBLE")
+    lines = files.read_drop_files(spark, drop_dir)
+    data = lines.where(~F.col("is_header")).select("file_name", F.lit(None).cast("int").alias("line_no"), "line")
+    headers = lines.where("is_header").select("file_name", extracts.extract_kind(F.col("file_name")).alias("table_name"))
+    # One row per file of the folder.
+    found = {tuple(r): (0, 0) for r in headers.where("table_name is not null").distinct().collect()}
+    _, counts = _load_raw_tables(spark, extracts.classify_data_lines(data), root, on_step)
+    found |= {(name, table): (loaded, rejected) for name, table, loaded, rejected in counts}
+    return spark.createDataFrame([(*k, *v) for k, v in found.items()], "file_name STRING, table_name STRING, rows_loaded BIGINT, rows_rejected BIGINT")
 
 
 def load_silver(
@@ -218,13 +194,14 @@ def refresh_warehouse(
     root: str,
     as_of=DEFAULT_AS_OF,
     on_step: StepHook = _noop,
+    along: Sequence[tuple[str, str, Sequence[str]]] = (),
 ) -> DataFrame:
     """Refresh the clean tables, the star schema, its stored reports and the quality report together.
 
     The dimensions are written first and the fact is keyed from the written
     dimensions, so stored keys always agree.  Offending rows of each failed check
-    are kept next to the report.  Clean tables and star are published together, and
-    only if every step succeeds.
+    are published with the report, in layer ``quality`` as ``<check>__<table>``.  Clean tables and star are published together, and
+    only if every step succeeds; ``along`` names versions (layer, run id, tables) to publish with them.
     """
     wh = Warehouse(spark, root)
     silver_run, _ = load_silver(spark, raw, root, as_of, on_step, publish=False)
@@ -285,13 +262,86 @@ def refresh_warehouse(
     finally:
         # The numbering staging folders were made by this run; the stored dimensions replace them.
         wh.remove(staging)
-    wh.publish_together([("silver", silver_run, SOURCE_TABLES), ("gold", run_id, [*GOLD_TABLES, *STORED_REPORTS, "quality_report"])])
+    wh.publish_together([
+        *along, ("silver", silver_run, SOURCE_TABLES), ("gold", run_id, [*GOLD_TABLES, *STORED_REPORTS, "quality_report"]),
+        ("quality", run_id, [name for name, _ in keep]),
+    ])
     wh.audit(
         {"run_id": run_id, "layer": "gold", "table_name": t, "rows_out": n, "status": "ok"} for t, n in counts.items()
     )
     return spark.createDataFrame([(t, counts[t]) for t in GOLD_TABLES], "table_name STRING, rows BIGINT")
 
 
+def store_raw(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> None:
+    """Store raw tables as the warehouse's own, for drops to be added to."""
+    wh, run_id = Warehouse(spark, root), new_run_id()
+    run_concurrently([(t, lambda t=t: wh.write(raw[t], "bronze", t, run_id)) for t in SOURCE_TABLES])
+    wh.publish("bronze", run_id, SOURCE_TABLES)
+
+
+def refresh_warehouse_from_drop(spark: SparkSession, lines: DataFrame, root: str, as_of=DEFAULT_AS_OF, on_step: StepHook = _noop) -> DataFrame:
+    """Take the files of a drop into the raw tables, each file once, and refresh the warehouse from them.
+
+    Customer revisions and sales lines are added.  In the other tables a drop row replaces all earlier
+    rows with its key, and of several drop rows with one key only the last counts (greatest file name,
+    then line); rows without a key are added.  Raw tables, the record of the files taken in (``drop_files``), rejected
+    lines (``rejected_lines``), clean tables and star are published together at the end, so after a stop
+    at any step the same call does the whole work again, and a second call changes nothing.
+    Returns the published fact.
+    """
+    wh = Warehouse(spark, root)
+    run_id = new_run_id()
+    if wh.current_run("bronze", "crm_sales_details") is None:
+        raise LookupError("the raw tables have not been loaded")
+    known = wh.read("bronze", "drop_files") if wh.current_run("bronze", "drop_files") else None
+    if known is not None:
+        lines = lines.join(known, "file_name", "left_anti")
+    if known is not None and lines.isEmpty():
+        return wh.read("gold", "fact_sales")
+    classified = extracts.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    raw = {t: wh.read("bronze", t) for t in SOURCE_TABLES}
+
+    def take_in(table: str) -> DataFrame:
+        rows = extracts.accepted_rows(classified, table)
+        if table not in REPLACED_BY_KEY:
+            wh.write(rows.select(raw[table].columns), "bronze", table, run_id)
+            return raw[table].unionByName(wh.read_version("bronze", table, run_id))
+        key = REPLACED_BY_KEY[table]()
+        last = latest_per_key(rows.where(key.isNotNull()), [key], [F.desc("file_name"), F.desc("line_no")]).union(rows.where(key.isNull()))
+        kept = raw[table].join(rows.where(key.isNotNull()).select(key.alias("__taken")).distinct(), key == F.col("__taken"), "left_anti")
+        wh.write(kept.unionByName(last.select(raw[table].columns)), "bronze", table, run_id)
+        return wh.read_version("bronze", table, run_id)
+
+    try:
+        raw = dict(zip(SOURCE_TABLES, run_concurrently([(t, lambda t=t: take_in(t)) for t in SOURCE_TABLES])))
+        on_step("bronze.drop")
+        wh.write(extracts.rejected_lines(classified), "bronze", "rejected_lines", run_id)
+        wh.write(lines.select("file_name").distinct(), "bronze", "drop_files", run_id)
+        on_step("bronze.drop_files")
+        # Tables that only grow keep their earlier versions and add this one.
+        grown = [f"{t}{ADDED}" for t in (*SOURCE_TABLES, "rejected_lines", "drop_files") if t not in REPLACED_BY_KEY]
+        refresh_warehouse(spark, raw, root, as_of, on_step, along=[("bronze", run_id, [*REPLACED_BY_KEY, *grown])])
+    finally:
+        classified.unpersist()
+    return wh.read("gold", "fact_sales")
+
+
+def refresh_reports(spark: SparkSession, star: gold.Star, root: str) -> DataFrame:
+    """Store the reports of the gold layer from one star and publish them together.
+
+    Output: one row per stored report with its rows, revenue and units, read from the stored table.
+    """
+    wh, run_id = Warehouse(spark, root), new_run_id()
+    run_concurrently([(n, lambda n=n, r=r: wh.write(r(star), "gold", n, run_id)) for n, r in STORED_REPORTS.items()])
+    wh.publish("gold", run_id, STORED_REPORTS)
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+    stored = [
+        wh.read_version("gold", n, run_id).agg(F.count("*").alias("rows"), total("revenue"), total("units")).select(F.lit(n).alias("table_name"), "rows", "revenue", "units")
+        for n in STORED_REPORTS
+    ]
+    return reduce(DataFrame.union, stored)
+
+
 def define_layer_tables(
     spark: SparkSession, raw: dict[str, DataFrame], layers: dict[str, str] | None = None
 ) -> DataFrame:

@@ -23,6 +23,7 @@ import time
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +74,10 @@ def bucket_of(key, buckets: int):
     return F.concat(F.lit(f"{buckets}_"), F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string"))
 
 
+#: Ends the name of a published table whose rows are added to its earlier versions.
+ADDED = "+"
+
+
 @dataclass
 class TableWrite:
     table: str
@@ -213,22 +218,24 @@ class Warehouse:
             return self.spark.createDataFrame([], PUBLICATION_SCHEMA)
         return self.spark.read.schema(PUBLICATION_SCHEMA).parquet(self.publications_path)
 
+    def current_runs(self, layer: str, table: str) -> list[str]:
+        """Run ids that make up a table: the newest version of ``layer`` that covers it and what was added since."""
+        covers, adds = F.array_contains("tables", table), F.array_contains("tables", f"{table}{ADDED}")
+        of_table = self.publications().filter((F.col("layer") == layer) & (covers | adds))
+        whole = of_table.filter(covers).agg(F.max("run_id")).first()[0]
+        # One row per publication since the newest whole version.
+        return sorted(r.run_id for r in of_table.filter(F.col("run_id") >= (whole or "")).select("run_id").distinct().collect())
+
     def current_run(self, layer: str, table: str) -> str | None:
-        """Run id of the newest publication of ``layer`` that covers ``table``."""
-        latest = (
-            self.publications()
-            .filter((F.col("layer") == layer) & F.array_contains("tables", table))
-            .agg(F.max("run_id").alias("run_id"))
-            .collect()[0]["run_id"]
-        )
-        return latest
+        """Run id of the newest publication of ``layer`` that covers ``table`` or adds to it."""
+        return max(self.current_runs(layer, table), default=None)
 
     def read(self, layer: str, table: str) -> DataFrame:
         """The current published version of a table."""
-        run_id = self.current_run(layer, table)
-        if run_id is None:
+        runs = self.current_runs(layer, table)
+        if not runs:
             raise LookupError(f"{layer}.{table} has never been published under {self.root}")
-        return self.read_version(layer, table, run_id)
+        return reduce(DataFrame.unionByName, [self.read_version(layer, table, run) for run in runs])
 
     def read_version(self, layer: str, table: str, run_id: str) -> DataFrame:
         """One stored version of a table, without its storage-only partition columns."""

@@ -161,11 +161,11 @@ def test_csv_drop_round_trip(spark, scratch, tmp_path_factory):
         with open(path, "w", encoding="utf-8", newline="") as fh:
             fh.write("\n".join(line for _, line in sorted(numbered)) + "\n")
     root = _root(scratch, "csv")
-    out = {r.table_name: (r.rows_loaded, r.rows_rejected) for r in jobs.load_bronze_from_files(spark, drop, root).collect()}
+    per_file = jobs.load_bronze_from_files(spark, drop, root).collect()
+    out = {t: tuple(sum(r[i] for r in per_file if r.table_name == t) for i in (2, 3)) for t in {r.table_name for r in per_file}}
     lines = read_landing_lines(spark, source)
     ref = {r.table_name: (r.rows_loaded, r.rows_rejected) for r in jobs.load_bronze(spark, lines, _root(scratch, "ref")).collect()}
-    for name, (loaded, _) in ref.items():
-        assert out[name][0] == loaded, name
+    assert out == ref
     from_files = Warehouse(spark, root).read("bronze", "crm_sales_details")
     assert_same_rows(from_files, duck_for(source).execute(
         "SELECT * EXCLUDE (file_name, line_no) FROM (" + extracts_sql.PARSE_SALES_EXTRACT_SQL + ")"
@@ -284,3 +284,93 @@ def test_stopped_refresh_leaves_every_published_table(spark, scratch):
         with pytest.raises(RuntimeError):
             jobs.refresh_warehouse(spark, raw, root, on_step=stop)
         assert [wh.current_run(*t) for t in tables] == before
+
+
+def test_files_split_anywhere_keep_all_lines(spark, scratch):
+    """Empty lines, a header alone and a file cut into many splits; the rows are made up."""
+    drop = os.path.join(scratch, f"drop-{uuid.uuid4().hex}")
+    rows = ["CID,CNTRY", *[f"CU-{i},Land {i}" for i in range(500)], "", "a,b,c", "", "CU-7,X\r"]
+    texts = {"one/source_erp/loc_a101.csv": rows, "two/source_erp/loc_a101.csv": ["CID,CNTRY"], "two/notes.txt": ["not an extract"], "two/source_erp/PX_CAT_G1V2.csv": ["", "A,B,C,D"]}
+    for name, lines in texts.items():
+        os.makedirs(os.path.dirname(f"{drop}/{name}"), exist_ok=True)
+        with open(f"{drop}/{name}", "w", newline="") as f:
+            f.write("\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    root = _root(scratch, "splits")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+        got = jobs.load_bronze_from_files(spark, drop, root)
+        assert sorted(map(tuple, got.collect())) == [
+            ("one/source_erp/loc_a101.csv", "erp_loc_a101", 501, 3), ("two/source_erp/PX_CAT_G1V2.csv", "erp_px_cat_g1v2", 1, 0), ("two/source_erp/loc_a101.csv", "erp_loc_a101", 0, 0),
+        ]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    wh = Warehouse(spark, root)
+    assert {r.cntry for r in wh.read("bronze", "erp_loc_a101").where("cid = 'CU-7'").collect()} == {"Land 7", "X"}
+    assert sorted(r.reason for r in wh.read("bronze", "_quarantine").collect()) == ["empty", "empty", "field_count"]
+
+
+def _small_warehouse(spark, scratch, name):
+    """Raw tables of a few made-up rows, and a drop that changes them."""
+    from ledgerlake.sources.schemas import BRONZE
+
+    rows = {
+        "crm_cust_info": [(1, "CU1", "Ann", "Old", "S", "F", None)],
+        "crm_prd_info": [(1, "AA-BB-P1", "one", 5, "M ", None, None), (2, "AA-BB-P2", "two", 6, "M ", None, None)],
+        "crm_sales_details": [("SO1", "P1", 1, 20240101, 20240102, 20240103, 10, 1, 10)],
+        "erp_cust_az12": [("NASCU1", None, "F"), ("nascu1 ", None, "M"), ("CU9", None, None)],
+        "erp_loc_a101": [("CU-1", "DE")],
+        "erp_px_cat_g1v2": [("AA_BB", "Bikes", "Road", "Yes")],
+    }
+    root = _root(scratch, name)
+    jobs.store_raw(spark, {t: spark.createDataFrame(r, BRONZE[t]) for t, r in rows.items()}, root)
+    files = {
+        "d1/source_crm/cust_info.csv": ["h", "1,CU1,Ann,New,M,F,2024-05-01", "2,CU2,Bo,Two,M,M,2024-05-01", "too,few"],
+        "d1/source_crm/prd_info.csv": ["h", "2,AA-BB-P2,first,7,M,2024-01-01,", "2,AA-BB-P2,last,8,M,2024-01-01,"],
+        "d1/source_crm/sales_details.csv": ["h", "SO2,P2,2,20240201,20240202,20240203,8,1,8", "SO2,P2,2,20240201,20240202,20240203,8,1,8"],
+        "d1/source_erp/cust_az12.csv": ["h", "CU1,1990-01-01,F"],
+        "d1/source_erp/loc_a101.csv": ["h", "CU2,US"],
+    }
+    lines = [(f, n, line) for f, texts in files.items() for n, line in enumerate(texts, 1)]
+    return root, spark.createDataFrame(lines, "file_name string, line_no int, line string")
+
+
+def _fact(df):
+    return sorted((r.order_number, r.product_key, r.customer_key, r.sales_amount) for r in df.collect())
+
+
+def test_a_drop_is_taken_in_once(spark, scratch):
+    root, lines = _small_warehouse(spark, scratch, "drop")
+    wh = Warehouse(spark, root)
+    want = [("SO1", 1, 1, 10), ("SO2", 2, 2, 8), ("SO2", 2, 2, 8)]
+    for _ in range(2):
+        assert _fact(jobs.refresh_warehouse_from_drop(spark, lines, root)) == want
+        read = lambda t, *c: sorted(tuple(r) for r in wh.read("bronze", t).select(*c).collect())
+        assert read("crm_cust_info", "cst_id", "cst_lastname") == [(1, "New"), (1, "Old"), (2, "Two")]
+        assert read("crm_prd_info", "prd_id", "prd_nm") == [(1, "one"), (2, "last")]
+        assert read("erp_cust_az12", "cid") == [("CU1",), ("CU9",)] and read("erp_loc_a101", "cid") == [("CU-1",), ("CU2",)]
+        assert [r.line for r in wh.read("bronze", "rejected_lines").collect()] == ["too,few"] and wh.read("bronze", "drop_files").count() == 5
+    assert wh.read("quality", "check_primary_keys__bronze.crm_cust_info").count() == 1
+    later = spark.createDataFrame([("d2/source_crm/sales_details.csv", 1, "h"), ("d2/source_crm/sales_details.csv", 2, "SO3,P1,1,20240301,,,9,1,9")], lines.schema)
+    assert _fact(jobs.refresh_warehouse_from_drop(spark, lines.union(later), root)) == [*want, ("SO3", 1, 1, 9)]
+
+
+@pytest.mark.parametrize("step", ["bronze.drop", "bronze.drop_files", "silver.crm_prd_info", "gold.fact_sales", "gold.quality_report"])
+def test_a_stopped_drop_leaves_everything_as_it_was(spark, scratch, step):
+    root, lines = _small_warehouse(spark, scratch, "stopped")
+    wh = Warehouse(spark, root)
+    with pytest.raises(Stop):
+        jobs.refresh_warehouse_from_drop(spark, lines, root, on_step=_stop_at(step))
+    assert wh.read("bronze", "crm_sales_details").count() == 1 and wh.current_run("gold", "fact_sales") is None
+    assert _fact(jobs.refresh_warehouse_from_drop(spark, lines, root)) == [("SO1", 1, 1, 10), ("SO2", 2, 2, 8), ("SO2", 2, 2, 8)]
+
+
+def test_reports_are_stored_together(spark, scratch):
+    from ledgerlake import entrypoints as ep
+
+    root = _root(scratch, "stored-reports")
+    got = {r.table_name: r for r in ep.refresh_reports(spark, sf_dir("sf0.001"), root).collect()}
+    fact = ep.fact_sales(spark, sf_dir("sf0.001"))
+    total = fact.agg(F.sum("sales_amount"), F.sum(F.when(F.col("customer_key").isNotNull(), F.col("sales_amount")))).first()
+    assert (got["report_sales_monthly"].revenue, got["report_customers"].revenue) == tuple(total)
+    assert Warehouse(spark, root).read("gold", "report_customers").count() == got["report_customers"].rows
