@@ -288,7 +288,7 @@ def test_stopped_refresh_leaves_every_published_table(spark, scratch):
 
 def test_files_split_anywhere_keep_all_lines(spark, scratch):
     """Empty lines, a header alone and a file cut into many splits; the rows are made up."""
-    drop = os.path.join(scratch, f"drop-{uuid.uuid4().hex}")
+    drop = os.path.join(scratch, f"all-files-{uuid.uuid4().hex}", "files")
     rows = ["CID,CNTRY", *[f"CU-{i},Land {i}" for i in range(500)], "", "a,b,c", "", "CU-7,X\r"]
     texts = {"one/source_erp/loc_a101.csv": rows, "two/source_erp/loc_a101.csv": ["CID,CNTRY"], "two/notes.txt": ["not an extract"], "two/source_erp/PX_CAT_G1V2.csv": ["", "A,B,C,D"]}
     for name, lines in texts.items():
