@@ -12,7 +12,7 @@ import json
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator
-from itertools import permutations
+from itertools import chain, permutations
 from math import factorial
 
 import pandas as pd
@@ -35,6 +35,8 @@ FAILURES: dict[str, Callable[[Column], Column]] = {
 REPEATED = "E"
 #: Rows without an id come after all others.
 LAST = 2**63 - 1
+#: What stands for the rows of one text with the same part and failures.
+COLUMNS = ["digest", "part", "failed", "id", "n_least", "n"]
 
 
 def _combined(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -43,11 +45,22 @@ def _combined(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for part in parts:
         by_id = part.groupby([*same, "id"], sort=True).size().reset_index(name="n_least")
         totals = by_id.groupby(same)["n_least"].transform("sum")
-        yield by_id.assign(n=totals).drop_duplicates(same)
+        yield by_id.assign(n=totals).drop_duplicates(same)[COLUMNS]
 
 
 def _changes(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What new rows of one text change in the counts of its parts and failures."""
+    """What new rows of one text change in the counts of its parts and failures, in ``n_least``."""
+    if not state.exists:
+        rows = next(parts)
+        if len(rows) == 1:
+            _, part, failed, id_, n_least, n = rows.to_numpy()[0]
+            if n == n_least and (rest := next(parts, None)) is None:  # a text like no other so far: its row is the change
+                state.update((id_, json.dumps([[part, failed, n]])))
+                yield rows
+                return
+            parts = chain([rows], parts if n != n_least else chain([rest], parts))
+        else:
+            parts = chain([rows], parts)
     least, first = state.get if state.exists else (LAST, "[]")
     owners = Counter({(part, failed): n for part, failed, n in json.loads(first)})
     changed: Counter = Counter()
@@ -68,7 +81,7 @@ def _changes(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> It
                 move(part, failed, n_least)
     state.update((least, json.dumps([[*owner, n] for owner, n in owners.items()])))
     found = [(part, failed, n) for (part, failed), n in changed.items() if n]
-    yield pd.DataFrame(found, columns=["part", "failed", "n"])
+    yield pd.DataFrame([(key[0], part, failed, least, n, n) for part, failed, n in found], columns=COLUMNS)
 
 
 def count_failures(spark: SparkSession, docs_path: str, labels: DataFrame, files_per_batch: int = 64) -> DataFrame:
@@ -91,14 +104,15 @@ def count_failures(spark: SparkSession, docs_path: str, labels: DataFrame, files
     marks = F.concat(*[F.when(F.max(F.col(c)) == 1, mark).otherwise("") for c, mark in (("quality", "g"), ("toxic", "t"))])
     marked = labels.groupBy(F.col("doc_id").cast("long").alias("id")).agg(marks.alias("marks")).where("marks != ''")
     docs = docs.join(marked, "id", "left").select("id", "part", "digest", F.concat(F.coalesce("marks", F.lit("")), "failed").alias("failed"))
+    columns = "digest binary, part string, failed string, id long, n_least long, n long"
     changes = (
-        docs.mapInPandas(_combined, "digest binary, part string, failed string, id long, n_least long, n long")
+        docs.mapInPandas(_combined, columns)
         .groupBy("digest")
-        .applyInPandasWithState(_changes, "part string, failed string, n long", "least long, owners string", "update", GroupStateTimeout.NoTimeout)
+        .applyInPandasWithState(_changes, columns, "least long, owners string", "update", GroupStateTimeout.NoTimeout)
     )
 
     def add(batch: DataFrame, number: int) -> None:  # a batch that runs again replaces its own changes
-        batch.groupBy("part", "failed").agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(f"{folder}/changes/batch={number}")
+        batch.groupBy("part", "failed").agg(F.sum("n_least").alias("n")).write.mode("overwrite").parquet(f"{folder}/changes/batch={number}")
 
     run_until_caught_up(changes.writeStream.outputMode("update").foreachBatch(add), f"{folder}/progress")
     counts = spark.read.schema("part string, failed string, n long, batch long").parquet(f"{folder}/changes")
