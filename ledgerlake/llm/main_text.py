@@ -28,7 +28,9 @@ OUTSIDE = frozenset(
 )
 #: Elements whose content is no markup.
 RAW = "script|style|textarea|title|xmp"
-#: Words in class, id or role attributes that name something other than the article.
+#: Elements that hold the article's own words.
+TEXT_ELEMENTS = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre li figcaption".split())
+#: Words in class or role attributes, and whole ids, that name something other than the article.
 OUTSIDE_NAMES = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disclaimer disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices "
@@ -53,7 +55,12 @@ def _is_outside(name: str, attributes: str, in_article: bool) -> bool:
         return True
     if not attributes or name in ("html", "body", "article", "main") and not _NAMES.search(attributes):
         return False
-    named = {w for m in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(m).lower())}
+    # An id, or the class of a heading or paragraph, often says what the text is about; only a whole name counts there.
+    named = set()
+    for m in _NAMES.finditer(attributes):
+        value = (m[1] or m[2] or m[3] or "").lower()
+        whole = name in TEXT_ELEMENTS or m[0][:2].lower() == "id"
+        named.update(value.split() if whole else re.split(r"[^a-z]+", value))
     return (bool(named & OUTSIDE_NAMES) and name not in ("html", "body", "main")) or bool(_HIDDEN.search(attributes))
 
 

@@ -154,3 +154,12 @@ def test_stop_words_are_asked_of_languages_with_a_list(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert [r.kept for r in quality.judge(docs).orderBy("doc_id").collect()] == [True] * 3 + [False] * 3
     assert not any(r.kept for r in quality.judge(docs.drop("lang")).collect())
+
+
+def test_text_about_searching_and_sharing_stays():
+    parts = ['<h2 id="search-algorithms">Search</h2>', '<section id="related-work"><p>Others did it too.</p></section>', '<p class="social-history">It was long ago.</p>']
+    long = "<p>" + "A paragraph that goes on for a while. " * 5 + "</p>"
+    menu = '<div class="share-bar">Share this</div><p class="advert">Buy it</p><div id="comments">First!</div>'
+    for element in ("article", "div"):
+        got = main_text.extract(f"<body><{element}>{long}{''.join(parts)}{menu}{long}</{element}></body>").split("\n\n")
+        assert got[1:4] == ["Search", "Others did it too.", "It was long ago."] and len(got) == 5
