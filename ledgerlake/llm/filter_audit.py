@@ -3,24 +3,24 @@
 Whether a text repeats one with a smaller id isn't known until all files are read.  So every
 distinct text keeps its smallest id as state; when a file brings a smaller one, the counts of the
 former first document are taken back and given again with that failure.  Counts are kept per part
-and set of failed filters, which is enough to tell what any order of the filters does.
+and set of failed filters, which is enough to tell what any order of the filters does.  Texts are
+spread over many groups by their digests, each with one state, so Python works on whole tables.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections import Counter
 from collections.abc import Callable, Iterator
-from itertools import chain, permutations
-from math import factorial
+from itertools import permutations
+from math import ceil, factorial
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ledgerlake.llm.text import count_words, let, words
+from ledgerlake.llm.text import count_files, count_words, let, words
 from ledgerlake.session import ensure_checkpoint_dir
 from ledgerlake.streaming.jobs import run_until_caught_up, stream_source_path
 
@@ -37,6 +37,10 @@ REPEATED = "E"
 LAST = 2**63 - 1
 #: What stands for the rows of one text with the same part and failures.
 COLUMNS = ["digest", "part", "failed", "id", "n_least", "n"]
+#: Distinct texts that share one state, on average.  More documents make more groups, not larger ones.
+GROUP_TEXTS = 4000
+#: Most micro-batches of a run, as each one reads and writes the state of nearly all texts so far.
+BATCHES = 16
 
 
 def _combined(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -49,53 +53,48 @@ def _combined(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _changes(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What new rows of one text change in the counts of its parts and failures, in ``n_least``."""
-    if not state.exists:
-        rows = next(parts)
-        if len(rows) == 1:
-            _, part, failed, id_, n_least, n = rows.to_numpy()[0]
-            if n == n_least and (rest := next(parts, None)) is None:  # a text like no other so far: its row is the change
-                state.update((id_, json.dumps([[part, failed, n]])))
-                yield rows
-                return
-            parts = chain([rows], parts if n != n_least else chain([rest], parts))
-        else:
-            parts = chain([rows], parts)
-    least, first = state.get if state.exists else (LAST, "[]")
-    owners = Counter({(part, failed): n for part, failed, n in json.loads(first)})
-    changed: Counter = Counter()
-
-    def move(part: str, failed: str, n: int) -> None:
-        changed[part, failed] += n
-        changed[part, failed + REPEATED] -= n
-
-    for rows in parts:
-        for part, failed, id_, n_least, n in zip(*(rows[c].tolist() for c in ("part", "failed", "id", "n_least", "n"))):
-            changed[part, failed + REPEATED] += n
-            if id_ < least:
-                for owner, count in owners.items():
-                    move(*owner, -count)
-                least, owners = id_, Counter()
-            if id_ == least:
-                owners[part, failed] += n_least
-                move(part, failed, n_least)
-    state.update((least, json.dumps([[*owner, n] for owner, n in owners.items()])))
-    found = [(part, failed, n) for (part, failed), n in changed.items() if n]
-    yield pd.DataFrame([(key[0], part, failed, least, n, n) for part, failed, n in found], columns=COLUMNS)
-
-
-def count_failures(spark: SparkSession, docs_path: str, labels: DataFrame, files_per_batch: int = 64) -> DataFrame:
+    """What new rows of a group of texts change in the counts of its parts and failures.
+
+    The state holds the rows with the smallest id of each text.  All other rows repeat a text.
+    """
+    new = pd.concat(parts)[COLUMNS]
+    known = pa.ipc.open_stream(state.get[0]).read_pandas() if state.exists else new[:0]
+    rows = pd.concat([known, new]) if len(known) else new
+    first = rows[rows["id"] == rows.groupby("digest")["id"].transform("min")]
+    first = first.groupby(["digest", "part", "failed", "id"], as_index=False)["n_least"].sum()
+    table = pa.Table.from_pandas(first, preserve_index=False)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    state.update((sink.getvalue().to_pybytes(),))
+
+    def counted(rows: pd.DataFrame, n: pd.Series, repeated: str = "") -> pd.DataFrame:
+        return pd.DataFrame({"part": rows["part"], "failed": rows["failed"] + repeated, "n": n})
+
+    changed = pd.concat([
+        counted(new, new["n"], REPEATED),
+        counted(known, known["n_least"], REPEATED), counted(known, -known["n_least"]),  # taken back
+        counted(first, -first["n_least"], REPEATED), counted(first, first["n_least"]),
+    ])
+    totals = changed.groupby(["part", "failed"], as_index=False)["n"].sum()
+    yield totals[totals["n"] != 0]
+
+
+def count_failures(spark: SparkSession, docs_path: str, labels: DataFrame, files_per_batch: int | None = None) -> DataFrame:
     """part, failed (the letters of all filters that fail), good, toxic and n for the documents under ``docs_path``.
 
-    All files there are read as a stream of micro-batches, ``files_per_batch`` files at a time, whose progress and
-    state stand in the checkpoint folder.  Documents have doc_id, text and source, in any type that casts to long and
+    All files there are read as a stream of micro-batches, ``files_per_batch`` files at a time (by default 64, or more
+    where that would take over 16 batches), whose progress and state stand in the checkpoint folder.  Documents have doc_id, text and source, in any type that casts to long and
     text; a null text is an empty one, a null source the part ''.  ``labels`` tell good (quality = 1)
     and toxic documents.  Repeated rows count each and are no repeats of one another.
     """
     folder = f"{ensure_checkpoint_dir(spark)}/filter-audit-{uuid.uuid4().hex}"
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     failed = F.concat(*[F.when(fails(text), letter).otherwise("") for letter, fails in FAILURES.items()])
-    stream = spark.readStream.schema(spark.read.parquet(docs_path).schema).option("maxFilesPerTrigger", files_per_batch)
+    stored = spark.read.parquet(docs_path)
+    groups = max(64, stored.count() // GROUP_TEXTS)
+    files_per_batch = files_per_batch or max(64, ceil(count_files(spark, docs_path) / BATCHES))
+    stream = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", files_per_batch)
     docs = stream.parquet(stream_source_path(spark, docs_path)).select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("id"), F.coalesce(F.col("source").cast("string"), F.lit("")).alias("part"),
         failed.alias("failed"), F.unhex(F.sha2(text, 256)).alias("digest"),
@@ -104,15 +103,15 @@ def count_failures(spark: SparkSession, docs_path: str, labels: DataFrame, files
     marks = F.concat(*[F.when(F.max(F.col(c)) == 1, mark).otherwise("") for c, mark in (("quality", "g"), ("toxic", "t"))])
     marked = labels.groupBy(F.col("doc_id").cast("long").alias("id")).agg(marks.alias("marks")).where("marks != ''")
     docs = docs.join(marked, "id", "left").select("id", "part", "digest", F.concat(F.coalesce("marks", F.lit("")), "failed").alias("failed"))
-    columns = "digest binary, part string, failed string, id long, n_least long, n long"
     changes = (
-        docs.mapInPandas(_combined, columns)
-        .groupBy("digest")
-        .applyInPandasWithState(_changes, columns, "least long, owners string", "update", GroupStateTimeout.NoTimeout)
+        docs.mapInPandas(_combined, "digest binary, part string, failed string, id long, n_least long, n long")
+        .withColumn("texts", F.pmod(F.xxhash64("digest"), F.lit(groups)))
+        .groupBy("texts")
+        .applyInPandasWithState(_changes, "part string, failed string, n long", "first binary", "update", GroupStateTimeout.NoTimeout)
     )
 
     def add(batch: DataFrame, number: int) -> None:  # a batch that runs again replaces its own changes
-        batch.groupBy("part", "failed").agg(F.sum("n_least").alias("n")).write.mode("overwrite").parquet(f"{folder}/changes/batch={number}")
+        batch.groupBy("part", "failed").agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(f"{folder}/changes/batch={number}")
 
     run_until_caught_up(changes.writeStream.outputMode("update").foreachBatch(add), f"{folder}/progress")
     counts = spark.read.schema("part string, failed string, n long, batch long").parquet(f"{folder}/changes")
