@@ -14,7 +14,7 @@ product version, and number rows without joining the fact to them.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -179,6 +179,26 @@ def alt_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return number_rows(rows, order, "ID").select("ID", *rows.columns)
 
 
+def _own_number(cid: str) -> Column:
+    """The customer id that the digits ending an ERP customer number spell."""
+    return F.regexp_extract(cid, r"[0-9]+\z", 0).try_cast("bigint")
+
+
+def own_demographics(raw: DataFrame) -> DataFrame:
+    """ERP demographics with the whole id of their customer, genders as written."""
+    return raw.select(F.col("cid").alias("CID"), _own_number("cid").alias("id_customer"), F.col("bdate").alias("bird_date"), codes.erp_gender(F.col("gen")).alias("Genre"))
+
+
+def own_locations(raw: DataFrame) -> DataFrame:
+    """ERP countries with the whole id of their customer, unlisted countries kept."""
+    return raw.select(F.col("cid").alias("CID"), _own_number("cid").alias("customer_id"), codes.country(F.col("cntry")).alias("COUNTRY"))
+
+
+def all_products(raw: DataFrame) -> DataFrame:
+    """Every product version, a missing cost read as 0, with its valid end date."""
+    return alt_silver_products(raw.withColumn("prd_cost", F.coalesce("prd_cost", F.lit(0))), keep_valid_end=True)
+
+
 def alt_silver_products_corrected(raw: DataFrame) -> DataFrame:
     """The alternate products with their valid end dates kept."""
     return alt_silver_products(raw, keep_valid_end=True)
@@ -194,14 +214,16 @@ def alt_silver_locations_corrected(raw: DataFrame) -> DataFrame:
     return alt_silver_locations(raw, country=lambda c: codes.decode(c, codes.ALT_COUNTRY, unknown=codes.KEEP_TRIMMED))
 
 
-def sales_with_product_versions(sales: DataFrame, products: DataFrame) -> DataFrame:
+def sales_with_product_versions(
+    sales: DataFrame, products: DataFrame, columns: Sequence[str] = ("prd_id", "prd_key", "prd_nm", "prd_start_dt")
+) -> DataFrame:
     """Raw sales lines with every product version whose key ends in the same seven characters.
 
     Lines without such a version are left out.  Versions are few for each key, and the lines of
     best-selling products don't gather in one task.
     """
     suffix = lambda c: keys.match_key(keys.last_chars(F.trim(F.col(c)), 7))
-    versions = products.select(suffix("prd_key").alias("__suffix"), "prd_id", "prd_key", "prd_nm", "prd_start_dt", F.lit(True).alias("__met"))
+    versions = products.select(suffix("prd_key").alias("__suffix"), *columns, F.lit(True).alias("__met"))
     joined = skew_aware_left_join(sales, versions, suffix("sls_prd_key"), "__suffix")
     return joined.filter("__met").drop("__met")
 
@@ -226,7 +248,7 @@ ALT_FACT_COLUMNS = (
 )
 
 
-def alt_fact_sales(sales: DataFrame) -> DataFrame:
+def alt_fact_sales(sales: DataFrame, price: str = "sls_sales_fomarted", amount: str = "sls_price_fomarted") -> DataFrame:
     """Clean alternate sales lines renamed (amount and price names swapped as that load has them) and numbered."""
     rows = sales.select(
         F.col("sls_prd_key").alias("PK_ID_SALES"),
@@ -236,8 +258,8 @@ def alt_fact_sales(sales: DataFrame) -> DataFrame:
         F.col("sls_ship_dt").alias("ship_date"),
         F.col("sls_due_dt").alias("due_date"),
         F.col("sls_quantity").alias("quantity"),
-        F.col("sls_sales_fomarted").alias("price_un"),
-        F.col("sls_price_fomarted").alias("total"),
+        F.col(price).alias("price_un"),
+        F.col(amount).alias("total"),
     )
     order = [F.col(c).asc_nulls_first() for c in ALT_FACT_COLUMNS]
     return number_rows(rows, order, "ID").select("ID", *ALT_FACT_COLUMNS)
@@ -262,3 +284,23 @@ def alt_gold(clean: dict[str, DataFrame], as_of=DEFAULT_AS_OF) -> dict[str, Data
         "alt_dim_products": alt_dim_products(clean["alt_silver_products"], clean["alt_silver_categories"]),
         "alt_fact_sales": alt_fact_sales(clean["alt_silver_sales"]),
     }
+
+
+#: Clean tables of the load as documented, by name: their raw table and builder.
+CORRECTED_BUILDERS = {
+    "customers": ("crm_cust_info", alt_silver_customers),
+    "products": ("crm_prd_info", all_products),
+    "sales": ("crm_sales_details", alt_silver_sales_corrected),
+    "demographics": ("erp_cust_az12", own_demographics),
+    "locations": ("erp_loc_a101", own_locations),
+    "categories": ("erp_px_cat_g1v2", alt_silver_categories),
+}
+
+
+def corrected_gold(clean: dict[str, DataFrame], as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """The gold objects of the load as documented, from its six clean tables."""
+    return {
+        "dim_customers": alt_dim_customers(clean["customers"], clean["demographics"], clean["locations"], as_of),
+        "dim_products": alt_dim_products(clean["products"], clean["categories"]),
+        "fact_sales": alt_fact_sales(clean["sales"], price="sls_price_fomarted", amount="sls_sales_fomarted"),
+    }

@@ -159,3 +159,8 @@ SALES_BY_SHIP_DELAY_SQL = f"""WITH {STAR_CTE}
 SELECT CAST(datediff('day', order_date, shipping_date) AS INTEGER) AS ship_delay_days, count(*) AS lines,
        CAST(sum(sales_amount) AS BIGINT) AS revenue, CAST(count(DISTINCT order_number) AS BIGINT) AS orders
 FROM fact_sales GROUP BY ALL"""
+
+PUBLISHED_LINES_SQL = f"""WITH {STAR_CTE}
+SELECT f.order_number, f.order_date, c.customer_number, c.country, p.product_number, p.category, f.sales_amount, f.quantity
+FROM fact_sales f LEFT JOIN dim_customers c USING (customer_key) LEFT JOIN dim_products p USING (product_key)
+"""

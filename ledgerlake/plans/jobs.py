@@ -403,6 +403,39 @@ def alt_build_warehouse(
     return spark.createDataFrame(counts, "object_name STRING, rows BIGINT")
 
 
+def alt_build_warehouse_corrected(
+    spark: SparkSession, raw: dict[str, DataFrame], root: str, namespace: str = "alt_gold", as_of=DEFAULT_AS_OF
+) -> DataFrame:
+    """Store the alternate load's tables as documented and publish its gold objects as views of ``namespace``.
+
+    Clean tables and gold objects are replaced together.  Returns the sales fact, read through its view.
+    """
+    wh, run_id = Warehouse(spark, root), new_run_id()
+    builders = alternate.CORRECTED_BUILDERS
+    run_concurrently([(n, lambda n=n, t=t, build=build: wh.write(build(raw[t]), "alt_silver", n, run_id)) for n, (t, build) in builders.items()])
+    objects = alternate.corrected_gold({n: wh.read_version("alt_silver", n, run_id) for n in builders}, as_of)
+    run_concurrently([(n, lambda n=n, df=df: wh.write(df, "alt_gold", n, run_id)) for n, df in objects.items()])
+    wh.publish_together([("alt_silver", run_id, builders), ("alt_gold", run_id, objects)])
+    wh.create_views(namespace, "alt_gold", list(objects))
+    return spark.table(f"{namespace}.fact_sales")
+
+
+def publish_gold_views(
+    spark: SparkSession, raw: dict[str, DataFrame], root: str, namespace: str = "gold", as_of=DEFAULT_AS_OF, on_step: StepHook = _noop
+) -> DataFrame:
+    """Refresh the warehouse and show its star as the views dim_customers, dim_products and fact_sales of ``namespace``.
+
+    The views always show the newest complete publication, also after later refreshes of the same warehouse.
+    Returns the sales lines with their customer and product, read through the views.
+    """
+    refresh_warehouse(spark, raw, root, as_of, on_step)
+    Warehouse(spark, root).create_views(namespace, "gold", GOLD_TABLES)
+    star = gold.Star.from_tables(*[spark.table(f"{namespace}.{t}") for t in GOLD_TABLES])
+    return star.fact_with(["product_number", "category"], ["customer_number", "country"]).select(
+        "order_number", "order_date", "customer_number", "country", "product_number", "category", "sales_amount", "quantity"
+    )
+
+
 # Drops merged into existing clean tables -------------------------------------------
 
 

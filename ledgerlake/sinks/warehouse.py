@@ -241,6 +241,22 @@ class Warehouse:
         """One stored version of a table, without its storage-only partition columns."""
         return self.spark.read.parquet(self.table_path(layer, table, run_id)).drop(BUCKET_COLUMN, DROP_COLUMN)
 
+    def create_views(self, namespace: str, layer: str, tables: Sequence[str]) -> None:
+        """Catalog views named after ``tables`` that show their newest common publication.
+
+        Each view looks up that publication whenever it is read and then reads only its folder.  So one
+        written publication switches all views together, and a run that fails leaves them as they were.
+        Tables with storage-only columns show these too.
+        """
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+        common = " AND ".join(f"array_contains(tables, '{t}')" for t in tables)
+        newest = f"SELECT max(run_id) FROM parquet.`{self.publications_path}` WHERE layer = '{layer}' AND {common}"
+        for table in tables:
+            columns = ", ".join(f"`{c}`" for c in self.read(layer, table).columns)
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {namespace}.{table} AS SELECT {columns} FROM parquet.`{self.root}/{layer}/{table}` WHERE run = ({newest})"
+            )
+
     def audit_log(self) -> DataFrame:
         if not self._exists(self.audit_path):
             return self.spark.createDataFrame([], AUDIT_SCHEMA)
