@@ -228,6 +228,14 @@ def profile_code_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiles.profile_code_mapping(read_sources(spark, source_dir))
 
 
+def rows_with_missing_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.rows_with_missing_values(read_sources(spark, source_dir))
+
+
+def profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.profile_columns(read_sources(spark, source_dir))
+
+
 def incomplete_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiles.incomplete_customers(read_table(spark, source_dir, "crm_cust_info"))
 
@@ -293,6 +301,11 @@ def sales_with_product_versions(spark: SparkSession, source_dir: str) -> DataFra
     )
 
 
+def raw_sales_with_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    products = read_table(spark, source_dir, "crm_prd_info")
+    return alternate.sales_with_product_versions(read_table(spark, source_dir, "crm_sales_details"), products, products.columns)
+
+
 def products_with_category_prefix(spark: SparkSession, source_dir: str) -> DataFrame:
     return alternate.products_with_category_prefix(
         read_table(spark, source_dir, "crm_prd_info"), read_table(spark, source_dir, "erp_px_cat_g1v2")
@@ -311,6 +324,20 @@ def alt_silver_locations_corrected(spark: SparkSession, source_dir: str) -> Data
     return alternate.alt_silver_locations_corrected(read_table(spark, source_dir, "erp_loc_a101"))
 
 
+def alt_dim_customers_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
+    return alternate.alt_dim_customers(
+        alt_silver_customers(spark, source_dir),
+        alternate.own_demographics(read_table(spark, source_dir, "erp_cust_az12")),
+        alternate.own_locations(read_table(spark, source_dir, "erp_loc_a101")),
+    )
+
+
+def alt_dim_products_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
+    return alternate.alt_dim_products(
+        alternate.all_products(read_table(spark, source_dir, "crm_prd_info")), alt_silver_categories(spark, source_dir)
+    )
+
+
 def alt_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return alternate.alt_fact_sales(alt_silver_sales(spark, source_dir))
 
@@ -340,6 +367,10 @@ def customer_source_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.customer_source_gaps(clean_tables(spark, source_dir))
 
 
+def reconcile_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.reconcile_revenue(read_table(spark, source_dir, "crm_sales_details"), star(spark, source_dir))
+
+
 # Approximate reports -------------------------------------------------------------
 
 
@@ -430,6 +461,14 @@ def alt_build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.alt_build_warehouse(spark, read_sources(spark, source_dir), namespace)
 
 
+def alt_build_warehouse_corrected(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return jobs.alt_build_warehouse_corrected(spark, read_sources(spark, source_dir), root or default_warehouse_root(spark))
+
+
+def publish_gold_views(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return jobs.publish_gold_views(spark, read_sources(spark, source_dir), root or default_warehouse_root(spark))
+
+
 def append_sales_from_drop(spark: SparkSession, source_dir: str) -> DataFrame:
     root = _run_root(spark, "append_sales_from_drop")
     raw = read_sources(spark, source_dir)

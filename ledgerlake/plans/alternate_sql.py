@@ -166,3 +166,48 @@ FROM (
   FROM alt_silver_sales
 )
 """
+
+ALT_DIM_CUSTOMERS_CORRECTED_SQL = f"""WITH customers AS ({ALT_SILVER_CUSTOMERS_SQL}),
+d AS (
+  SELECT TRY_CAST(regexp_extract(cid, '[0-9]+$') AS BIGINT) AS id, bdate,
+         CASE WHEN upper(trim(gen)) IN ('F', 'FEMALE') THEN 'Female' WHEN upper(trim(gen)) IN ('M', 'MALE') THEN 'Male' ELSE 'n/a' END AS gen
+  FROM erp_cust_az12
+),
+l AS (
+  SELECT TRY_CAST(regexp_extract(cid, '[0-9]+$') AS BIGINT) AS id,
+         CASE WHEN cntry IS NULL OR trim(cntry) = '' THEN 'n/a' WHEN upper(trim(cntry)) = 'DE' THEN 'Germany'
+              WHEN upper(trim(cntry)) IN ('US', 'USA') THEN 'United States' ELSE trim(cntry) END AS country
+  FROM erp_loc_a101
+)
+SELECT c.cst_id AS customer_id, c.frist_name, c.last_name, CASE WHEN c.gender != 'n/a' THEN c.gender ELSE d.gen END AS Gender,
+       c.marital_status, c.cst_create_date AS create_at, d.bdate AS bird_date,
+       CAST(year({AS_OF_SQL}) - year(d.bdate) AS INTEGER) AS Age, l.country AS Country
+FROM customers c LEFT JOIN d ON d.id = c.cst_id LEFT JOIN l ON l.id = c.cst_id
+"""
+
+ALT_DIM_PRODUCTS_CORRECTED_SQL = f"""WITH categories AS ({ALT_SILVER_CATEGORIES_SQL})
+SELECT row_number() OVER (ORDER BY product_id NULLS FIRST, categori NULLS FIRST, sub_categori NULLS FIRST, support_maintenance NULLS FIRST) AS ID, *
+FROM (
+  SELECT p.prd_id AS product_id, left(p.prd_key, 5) AS PK_ERP_PRODUCT, right(trim(p.prd_key), 7) AS PK_SALES_INFO, p.prd_nm AS product_name,
+         coalesce(p.prd_cost, 0) AS product_cost,
+         CASE upper(trim(p.prd_line)) WHEN 'M' THEN 'Mountain' WHEN 'R' THEN 'Road' WHEN 'S' THEN 'Sport' WHEN 'T' THEN 'Touring' ELSE 'n/a' END AS product_line,
+         c.CAT AS categori, c.SUBCAT AS sub_categori,
+         CAST(CASE WHEN p.prd_start_dt > p.prd_end_dt THEN p.prd_end_dt ELSE p.prd_start_dt END AS DATE) AS product_start_date,
+         CAST(CASE WHEN p.prd_start_dt > p.prd_end_dt THEN p.prd_start_dt ELSE p.prd_end_dt END AS DATE) AS product_end_date,
+         c.MAINTENANCE AS support_maintenance
+  FROM crm_prd_info p LEFT JOIN categories c ON trim(left(p.prd_key, 5)) = replace(trim(c.ID), '_', '-')
+)
+"""
+
+ALT_FACT_SALES_CORRECTED_SQL = f"""WITH sales AS ({ALT_SILVER_SALES_CORRECTED_SQL})
+SELECT row_number() OVER (ORDER BY PK_ID_SALES NULLS FIRST, PK_KEY_PRODUCT_INFO NULLS FIRST, FK_CUSTOMER_ID NULLS FIRST, created_at NULLS FIRST,
+         ship_date NULLS FIRST, due_date NULLS FIRST, quantity NULLS FIRST, price_un NULLS FIRST, total NULLS FIRST) AS ID, *
+FROM (
+  SELECT sls_prd_key AS PK_ID_SALES, PK_KEY_SALES_INFO AS PK_KEY_PRODUCT_INFO, sls_cust_id AS FK_CUSTOMER_ID,
+         sls_order_dt AS created_at, sls_ship_dt AS ship_date, sls_due_dt AS due_date, sls_quantity AS quantity,
+         sls_price_fomarted AS price_un, sls_sales_fomarted AS total
+  FROM sales
+)
+"""
+
+RAW_SALES_WITH_PRODUCTS_SQL = SALES_WITH_PRODUCT_VERSIONS_SQL.replace("p.prd_id, p.prd_key, p.prd_nm, p.prd_start_dt", "p.*")

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.keys import match_key
+from ledgerlake.plans.checks import with_dimension_rows
 from ledgerlake.plans.gold import Star
+from ledgerlake.plans.silver import clean_sales_columns
 
 #: Products of one order that a task pairs with others at a time; larger orders are spread over tasks.
 BASKET_SLICE = 500
@@ -82,3 +84,24 @@ def customer_retention(star: Star) -> DataFrame:
     # All customers of a cohort order in its first month.
     size = F.max(F.when(F.col("month_number") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
     return counts.select("cohort_month", "month_number", size.alias("cohort_size"), "customers", (F.col("customers") / size).alias("retention"))
+
+
+def reconcile_revenue(raw_sales: DataFrame, star: Star) -> DataFrame:
+    """Per month, how amounts of the source system became those of the fact, and why they differ.
+
+    Raw amounts that are missing or not positive were filled, others kept or replaced; ``multiplied`` stands for
+    the further fact rows of lines whose customer or product has several dimension rows.
+    """
+    lines = with_dimension_rows(raw_sales.select(*clean_sales_columns(raw_sales), F.col("sls_sales").alias("source")), star)
+    source, clean = F.col("source").cast("bigint"), F.col("sls_sales").cast("bigint")
+    further = F.coalesce("c", F.lit(1)) * F.coalesce("p", F.lit(1)) - 1
+    reason = (
+        F.when(source.isNull(), "missing").when(source <= 0, "not_positive").when(source.eqNullSafe(clean), "kept").otherwise("replaced")
+    )
+    amounts = lambda reason, lines, source, clean: F.struct(reason.alias("reason"), lines.alias("n"), source.alias("source"), clean.alias("clean"))
+    both = F.array(amounts(reason, F.lit(1).cast("bigint"), source, clean), amounts(F.lit("multiplied"), further, F.lit(0).cast("bigint"), clean * further))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    return (
+        lines.select(F.trunc("sls_order_dt", "month").alias("month"), F.inline(both)).where("n > 0").groupBy("month", "reason")
+        .agg(total("n").alias("lines"), total("source").alias("source_amount"), total("clean").alias("warehouse_amount"))
+    )

@@ -63,3 +63,24 @@ numbers AS (
 )
 SELECT k AS customer_number, max(crm) = 1 AS in_crm, max(demo) = 1 AS in_demographics, max(loc) = 1 AS in_locations
 FROM numbers WHERE k IS NOT NULL GROUP BY k HAVING max(crm) + max(demo) + max(loc) < 3"""
+
+RECONCILE_REVENUE_SQL = f"""WITH {STAR_CTE},
+lines AS (
+  SELECT r.sls_sales AS source, s.* FROM crm_sales_details r POSITIONAL JOIN silver_sales s
+),
+matched AS (
+  SELECT l.*, greatest(1, (SELECT count(*) FROM dim_customers c WHERE c.customer_id = l.sls_cust_id))
+            * greatest(1, (SELECT count(*) FROM dim_products p WHERE upper(rtrim(p.product_number)) = upper(rtrim(l.sls_prd_key)))) AS times
+  FROM lines l
+),
+reasons AS (
+  SELECT date_trunc('month', sls_order_dt)::DATE AS month,
+         CASE WHEN source IS NULL THEN 'missing' WHEN source <= 0 THEN 'not_positive'
+              WHEN source IS DISTINCT FROM sls_sales THEN 'replaced' ELSE 'kept' END AS reason, 1 AS n, source, sls_sales AS clean FROM matched
+  UNION ALL
+  SELECT date_trunc('month', sls_order_dt)::DATE, 'multiplied', times - 1, 0, sls_sales * (times - 1) FROM matched WHERE times > 1
+)
+SELECT month, reason, CAST(sum(n) AS BIGINT) AS lines, CAST(coalesce(sum(source), 0) AS BIGINT) AS source_amount,
+       CAST(coalesce(sum(clean), 0) AS BIGINT) AS warehouse_amount
+FROM reasons GROUP BY ALL
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import compact_text_length
@@ -24,6 +24,38 @@ BIRTHDATE_FLOOR = dt.date(1924, 1, 1)
 DUE_DATE_RANGE = (19000101, 20500101)
 
 
+def bad_cost() -> Column:
+    return F.col("prd_cost").isNull() | (F.col("prd_cost") < 0)
+
+
+def ends_before_start() -> Column:
+    return F.col("prd_end_dt") < F.col("prd_start_dt")
+
+
+def ordered_too_late() -> Column:
+    order = F.col("sls_order_dt")
+    return F.coalesce((order > F.col("sls_ship_dt")) | (order > F.col("sls_due_dt")), F.lit(False))
+
+
+def bad_due_date() -> Column:
+    due, (lo, hi) = F.col("sls_due_dt"), DUE_DATE_RANGE
+    return (due <= 0) | (compact_text_length(due) != 8) | (due > hi) | (due < lo)
+
+
+def bad_amounts() -> Column:
+    s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
+    missing = s.isNull() | q.isNull() | p.isNull()
+    return (s.cast("long") != q.cast("long") * p.cast("long")) | missing | (s <= 0) | (q <= 0) | (p <= 0)
+
+
+def bad_birthdate(as_of) -> Column:
+    return (F.col("bdate") < F.lit(BIRTHDATE_FLOOR)) | (F.col("bdate") > F.lit(as_date(as_of)))
+
+
+def misses_a_dimension() -> Column:
+    return F.col("customer_key").isNull() | F.col("product_key").isNull()
+
+
 def check_primary_keys(raw: dict[str, DataFrame], clean: dict[str, DataFrame]) -> DataFrame:
     """Customer and product ids that repeat or are missing, raw and clean."""
     sets = [
@@ -56,62 +88,37 @@ def check_untrimmed_values(clean: dict[str, DataFrame]) -> DataFrame:
 
 def check_product_cost(clean_products: DataFrame) -> DataFrame:
     """Product versions with a negative or missing cost; zero passes."""
-    cost = F.col("prd_cost")
-    return clean_products.filter(cost.isNull() | (cost < 0)).select("prd_id", "prd_cost")
+    return clean_products.filter(bad_cost()).select("prd_id", "prd_cost")
 
 
 def check_product_date_order(clean_products: DataFrame) -> DataFrame:
     """Product versions that end before they start."""
-    return clean_products.filter(F.col("prd_end_dt") < F.col("prd_start_dt")).select(
+    return clean_products.filter(ends_before_start()).select(
         "prd_id", "prd_key", "prd_start_dt", "prd_end_dt"
     )
 
 
 def check_sales_date_order(clean_sales: DataFrame) -> DataFrame:
     """Order lines ordered after they were shipped or due."""
-    order = F.col("sls_order_dt")
-    bad = (order > F.col("sls_ship_dt")) | (order > F.col("sls_due_dt"))
-    return clean_sales.filter(F.coalesce(bad, F.lit(False))).select(
+    return clean_sales.filter(ordered_too_late()).select(
         "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt"
     )
 
 
 def check_bronze_due_dates(raw_sales: DataFrame) -> DataFrame:
     """Raw due dates that are not positive, not 8 digits, or outside the plausible range; 0 shown as NULL."""
-    due = F.col("sls_due_dt")
-    lo, hi = DUE_DATE_RANGE
-    bad = (due <= 0) | (compact_text_length(due) != 8) | (due > hi) | (due < lo)
-    return raw_sales.filter(bad).select(F.nullif(due, F.lit(0)).alias("sls_due_dt"))
+    return raw_sales.filter(bad_due_date()).select(F.nullif(F.col("sls_due_dt"), F.lit(0)).alias("sls_due_dt"))
 
 
 def check_sales_amounts(clean_sales: DataFrame) -> DataFrame:
     """Distinct (amount, quantity, price) triples that are inconsistent, missing or not positive, sorted."""
-    s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
-    bad = (
-        (s.cast("long") != q.cast("long") * p.cast("long"))
-        | s.isNull()
-        | q.isNull()
-        | p.isNull()
-        | (s <= 0)
-        | (q <= 0)
-        | (p <= 0)
-    )
-    return (
-        clean_sales.filter(bad)
-        .select("sls_sales", "sls_quantity", "sls_price")
-        .distinct()
-        .orderBy(s.asc_nulls_first(), q.asc_nulls_first(), p.asc_nulls_first())
-    )
+    triple = ("sls_sales", "sls_quantity", "sls_price")
+    return clean_sales.filter(bad_amounts()).select(*triple).distinct().orderBy(*[F.col(c).asc_nulls_first() for c in triple])
 
 
 def check_birthdates(clean_demographics: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Distinct birth dates before 1924 or after the run date."""
-    b = F.col("bdate")
-    return (
-        clean_demographics.filter((b < F.lit(BIRTHDATE_FLOOR)) | (b > F.lit(as_date(as_of))))
-        .select("bdate")
-        .distinct()
-    )
+    return clean_demographics.filter(bad_birthdate(as_of)).select("bdate").distinct()
 
 
 def check_creation_dates(raw_customers: DataFrame) -> DataFrame:
@@ -163,15 +170,12 @@ def check_erp_ids(clean: dict[str, DataFrame]) -> DataFrame:
 
 def check_fact_references(star: Star) -> DataFrame:
     """Fact lines missing their customer or their product (either, not only both)."""
-    fact = star.fact
-    miss_c = F.col("customer_key").isNull()
-    miss_p = F.col("product_key").isNull()
-    return fact.filter(miss_c | miss_p).select(
+    return star.fact.filter(misses_a_dimension()).select(
         "order_number",
         "order_date",
         "sales_amount",
-        miss_c.alias("missing_customer"),
-        miss_p.alias("missing_product"),
+        F.col("customer_key").isNull().alias("missing_customer"),
+        F.col("product_key").isNull().alias("missing_product"),
     )
 
 
@@ -184,16 +188,20 @@ def products_without_category(clean: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def check_multiplied_orders(sales: DataFrame, star: Star) -> DataFrame:
-    """Orders with more fact rows than clean lines, because customers or products have several dimension rows.
+def with_dimension_rows(lines: DataFrame, star: Star) -> DataFrame:
+    """Sales lines with the number of customer rows (``c``) and product rows (``p``) that each matches, NULL for none.
 
-    A clean line becomes one fact row for each customer row and product row that it matches, so the
-    rows of each key tell how often its lines are repeated, before and without building the fact.
+    A clean line becomes one fact row for each customer row and product row that it matches, so these tell
+    how often it is repeated, before and without building the fact.
     """
     rows = lambda df, key, name: df.groupBy(key.alias("key")).agg(quality.count_rows().alias(name)).where("key is not null")
-    lines = sales.select("sls_ord_num", "sls_cust_id", "sls_prd_key", "sls_sales")
     lines = skew_aware_left_join(lines, rows(star.dim_customers, F.col("customer_id"), "c"), F.col("sls_cust_id"), "key")
-    lines = skew_aware_left_join(lines, rows(star.dim_products, match_key(F.col("product_number")), "p"), match_key(F.col("sls_prd_key")), "key")
+    return skew_aware_left_join(lines, rows(star.dim_products, match_key(F.col("product_number")), "p"), match_key(F.col("sls_prd_key")), "key")
+
+
+def check_multiplied_orders(sales: DataFrame, star: Star) -> DataFrame:
+    """Orders with more fact rows than clean lines, because customers or products have several dimension rows."""
+    lines = with_dimension_rows(sales.select("sls_ord_num", "sls_cust_id", "sls_prd_key", "sls_sales"), star)
     times = F.coalesce("c", F.lit(1)) * F.coalesce("p", F.lit(1))
     return lines.groupBy(F.col("sls_ord_num").alias("order_number")).agg(
         quality.count_rows().alias("clean_lines"),
@@ -249,17 +257,43 @@ def violations(
     yield "check_fact_references", "fact_sales", check_fact_references(star)
 
 
+def row_check_counts(
+    raw: dict[str, DataFrame], clean: dict[str, DataFrame], star: Star, as_of=DEFAULT_AS_OF
+) -> list[DataFrame]:
+    """(check_name, table_name, violations) of every check that looks at single rows, from one aggregation per table."""
+    distinct = lambda bad, *columns: F.count_distinct(F.when(bad, F.struct(*columns)))
+    per_table = [
+        ("crm_prd_info", clean["crm_prd_info"], {
+            "check_product_cost": F.count_if(bad_cost()), "check_product_date_order": F.count_if(ends_before_start())}),
+        ("crm_sales_details", clean["crm_sales_details"], {
+            "check_sales_date_order": F.count_if(ordered_too_late()),
+            "check_sales_amounts": distinct(bad_amounts(), "sls_sales", "sls_quantity", "sls_price")}),
+        ("crm_sales_details", raw["crm_sales_details"], {"check_bronze_due_dates": F.count_if(bad_due_date())}),
+        ("erp_cust_az12", clean["erp_cust_az12"], {"check_birthdates": distinct(bad_birthdate(as_of), "bdate")}),
+        ("fact_sales", star.fact, {"check_fact_references": F.count_if(misses_a_dimension())}),
+    ]
+    return [
+        df.agg(*[count.alias(check) for check, count in counts.items()])
+        .select(F.inline(F.array(*[F.struct(F.lit(c).alias("check_name"), F.lit(table).alias("table_name"), F.col(c).alias("violations")) for c in counts])))
+        for table, df, counts in per_table
+    ]
+
+
 def quality_report(
     raw: dict[str, DataFrame], clean: dict[str, DataFrame], star: Star, as_of=DEFAULT_AS_OF
 ) -> DataFrame:
-    """(check_name, table_name, violations, passed): one row per checked pair, counts from each check."""
-    rows = [
+    """(check_name, table_name, violations, passed): one row per checked pair, as many violations as offending rows."""
+    counted = row_check_counts(raw, clean, star, as_of)
+    by_row = {"check_product_cost", "check_product_date_order", "check_sales_date_order", "check_bronze_due_dates",
+              "check_sales_amounts", "check_birthdates", "check_fact_references"}
+    counted += [
         offending.agg(quality.count_rows().alias("violations")).select(
             F.lit(check).alias("check_name"), F.lit(table).alias("table_name"), "violations"
         )
         for check, table, offending in violations(raw, clean, star, as_of)
+        if check not in by_row
     ]
-    return _union(rows).withColumn("passed", F.col("violations") == 0)
+    return _union(counted).withColumn("passed", F.col("violations") == 0)
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

@@ -1,6 +1,7 @@
 """DuckDB SQL for the data-quality checks and probes."""
 
 from ledgerlake.plans.gold_sql import STAR_CTE
+from ledgerlake.plans.profiles import ASKED_BACK
 from ledgerlake.plans.silver_sql import AS_OF_SQL, CLEAN_TABLES_CTE
 from ledgerlake.sources.schemas import BRONZE, SOURCE_TABLES
 
@@ -229,3 +230,24 @@ QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
     f"FROM (SELECT count(*) AS v FROM ({sql}) q WHERE {cond})"
     for check, table, sql, cond in _REPORT_PARTS
 )
+
+
+def _text_sql(column: str, value: str | None = None) -> str:
+    value = value or column
+    return f"strftime({value}, '%Y-%m-%d')" if column.endswith(("start_dt", "end_dt")) else f"CAST({value} AS VARCHAR)"
+
+
+ROWS_WITH_MISSING_VALUES_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, "
+    + " || ',' || ".join(f"coalesce({_text_sql(f.name)}, '')" for f in BRONZE[table].fields)
+    + f" AS record FROM {table} WHERE {column} IS NULL"
+    for table, columns in ASKED_BACK.items() for column in columns
+)
+
+PROFILE_COLUMNS_SQL = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{f.name}' AS column_name, CAST(coalesce(sum(n), 0) AS BIGINT) AS filled, count(*) AS distinct_values,
+  count(*) FILTER (n > 1) AS repeated_values, coalesce(max(n), 0) AS most_rows, {_text_sql(f.name, f"min({f.name})")} AS smallest,
+  {_text_sql(f.name, f"max({f.name})")} AS largest
+FROM (SELECT {f.name}, count(*) AS n FROM {table} WHERE {f.name} IS NOT NULL GROUP BY ALL)"""
+    for table in SOURCE_TABLES for f in BRONZE[table].fields
+)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlake.functions import codes
 from ledgerlake.functions.dates import is_invalid_compact_date
@@ -39,6 +41,65 @@ def incomplete_products(raw_products: DataFrame) -> DataFrame:
     return quality.rows_with_missing(raw_products, ("prd_id", "prd_key", "prd_nm", "prd_cost", "prd_start_dt"))
 
 
+#: Columns whose missing values are sent back to the source, by raw table.
+ASKED_BACK = {
+    "crm_cust_info": ("cst_create_date",),
+    "crm_prd_info": ("prd_cost", "prd_start_dt"),
+    "crm_sales_details": ("sls_sales", "sls_price"),
+    "erp_cust_az12": ("cid",),
+    "erp_px_cat_g1v2": ("id", "cat", "subcat", "maintenance"),
+}
+
+
+def rows_with_missing_values(raw: dict[str, DataFrame]) -> DataFrame:
+    """Every raw row and column to ask back about, with the row as a line of its extract file."""
+    parts = []
+    for table, columns in ASKED_BACK.items():
+        df = raw[table]
+        record = F.concat_ws(",", *[F.coalesce(_as_text(f), F.lit("")) for f in df.schema.fields])
+        missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns]))
+        parts.append(df.select(F.lit(table).alias("table_name"), F.explode(missing).alias("column_name"), record.alias("record")))
+    return reduce(DataFrame.union, parts)
+
+
+def _as_text(field: T.StructField) -> Column:
+    """A raw value as its extract file has it."""
+    value = F.col(field.name)
+    return value.cast("date").cast("string") if isinstance(field.dataType, T.TimestampNTZType) else value.cast("string")
+
+
+def profile_columns(raw: dict[str, DataFrame]) -> DataFrame:
+    """Of every raw column: values present, distinct and repeated, rows of the most frequent one, smallest and largest.
+
+    All columns of all tables are counted together, each value once per map task before the shuffle.
+    """
+    def values(table: str) -> DataFrame:
+        def entry(field: T.StructField) -> Column:
+            value = F.col(field.name)
+            # Numbers and dates compare by size, text by its characters.
+            size = {T.StringType: F.lit(None), T.DateType: F.unix_date(value.cast("date")), T.TimestampNTZType: F.unix_date(value.cast("date"))}
+            size = size[type(field.dataType)] if type(field.dataType) in size else value
+            return F.struct(F.lit(field.name).alias("column_name"), F.struct(size.cast("bigint").alias("size"), _as_text(field).alias("text")).alias("value"))
+
+        return raw[table].select(F.lit(table).alias("table_name"), F.inline(F.array(*[entry(f) for f in raw[table].schema.fields])))
+
+    column = ["table_name", "column_name"]
+    # A missing value stays as a row without text, so columns without any value are listed too.
+    counts = reduce(DataFrame.union, [values(t) for t in SOURCE_TABLES]).groupBy(*column, "value").agg(F.count(F.lit(1)).alias("n"))
+    filled = F.col("value.text").isNotNull()
+    present = lambda c: F.when(filled, c)
+    total = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    found = counts.groupBy(*column).agg(
+        total(F.sum(present(F.col("n")))).alias("filled"), F.count_if(filled).alias("distinct_values"),
+        F.count_if(filled & (F.col("n") > 1)).alias("repeated_values"), total(F.max(present(F.col("n")))).alias("most_rows"),
+        F.min(present(F.col("value")))["text"].alias("smallest"), F.max(present(F.col("value")))["text"].alias("largest"),
+    )
+    # Empty tables have no rows at all; their columns are known from the schema.
+    names = [F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name")) for t in SOURCE_TABLES for c in raw[t].columns]
+    listed = raw[SOURCE_TABLES[0]].sparkSession.range(1).select(F.inline(F.array(*names)))
+    return listed.join(found, column, "left").fillna(0, ["filled", "distinct_values", "repeated_values", "most_rows"])
+
+
 def null_counts(raw: dict[str, DataFrame]) -> DataFrame:
     """NULL and blank counts of every column of the six raw tables."""
     parts = [quality.null_and_blank_counts(raw[name], name) for name in SOURCE_TABLES]

@@ -15,6 +15,7 @@ CASES = {
     "products_bought_together": analyses_sql.PRODUCTS_BOUGHT_TOGETHER_SQL,
     "customer_retention": analyses_sql.CUSTOMER_RETENTION_SQL,
     "check_multiplied_orders": analyses_sql.CHECK_MULTIPLIED_ORDERS_SQL,
+    "reconcile_revenue": analyses_sql.RECONCILE_REVENUE_SQL,
     "customer_source_gaps": analyses_sql.CUSTOMER_SOURCE_GAPS_SQL,
 }
 
@@ -71,3 +72,19 @@ def test_orders_counted_more_than_once(spark):
     )
     sales = spark.createDataFrame([("o1", 10, "p", 5), ("o1", 99, None, None), ("o2", 20, "q", 5), ("o3", None, "p", None)], "sls_ord_num string, sls_cust_id long, sls_prd_key string, sls_sales int")
     assert normalized(checks.check_multiplied_orders(sales, star).collect()) == normalized([("o1", 2, 5, 5, 20, 2, 2), ("o3", 1, 2, None, None, 0, 2)])
+
+
+def test_revenue_explained(spark):
+    star = gold.Star.from_tables(
+        spark.createDataFrame([(1, 10), (2, 10)], "customer_key long, customer_id long"),
+        spark.createDataFrame([(1, "p"), (2, "P "), (3, "q")], "product_key long, product_number string"), None,
+    )
+    #        order, product, customer, dates, amount, quantity, price
+    raw = [("o1", "p", 10, 20240105, None, 2, 5), ("o2", "q", 99, 20240131, -3, 1, 4), ("o3", "q", 10, 20240201, 99, 1, 4), ("o4", None, None, 0, 8, 2, 4)]
+    raw = [(o, p, c, d, d, d, s, q, u) for o, p, c, d, s, q, u in raw]
+    columns = "sls_ord_num string, sls_prd_key string, sls_cust_id long, sls_order_dt int, sls_ship_dt int, sls_due_dt int, sls_sales int, sls_quantity int, sls_price int"
+    got = analyses.reconcile_revenue(spark.createDataFrame(raw, columns), star).collect()
+    assert normalized(got) == normalized([
+        (day(1), "missing", 1, 0, 10), (day(1), "multiplied", 3, 0, 30), (day(1), "not_positive", 1, -3, 4),
+        (day(2), "replaced", 1, 99, 4), (day(2), "multiplied", 1, 0, 4), (None, "kept", 1, 8, 8),
+    ])

@@ -6,7 +6,7 @@ import pytest
 
 from conftest import assert_same_rows, duck_for, sf_dir
 from ledgerlake import entrypoints as ep
-from ledgerlake.plans import alternate_sql, checks_sql
+from ledgerlake.plans import alternate_sql, checks_sql, gold_sql
 
 CASES = {
     "check_primary_keys": checks_sql.CHECK_PRIMARY_KEYS_SQL,
@@ -49,6 +49,13 @@ CASES = {
     "alt_dim_customers": alternate_sql.ALT_DIM_CUSTOMERS_SQL,
     "alt_dim_products": alternate_sql.ALT_DIM_PRODUCTS_SQL,
     "alt_fact_sales": alternate_sql.ALT_FACT_SALES_SQL,
+    "alt_dim_customers_corrected": alternate_sql.ALT_DIM_CUSTOMERS_CORRECTED_SQL,
+    "alt_dim_products_corrected": alternate_sql.ALT_DIM_PRODUCTS_CORRECTED_SQL,
+    "alt_build_warehouse_corrected": alternate_sql.ALT_FACT_SALES_CORRECTED_SQL,
+    "rows_with_missing_values": checks_sql.ROWS_WITH_MISSING_VALUES_SQL,
+    "profile_columns": checks_sql.PROFILE_COLUMNS_SQL,
+    "raw_sales_with_products": alternate_sql.RAW_SALES_WITH_PRODUCTS_SQL,
+    "publish_gold_views": gold_sql.PUBLISHED_LINES_SQL,
 }
 
 

@@ -47,3 +47,19 @@ def test_top_one_per_customer_limits_before_the_shuffle(spark):
 def test_clean_sales_scan_reads_only_needed_columns(spark):
     plan = _plan(ep.check_bronze_due_dates(spark, sf_dir("sf0.001")))
     assert "ReadSchema: struct<sls_due_dt:int>" in plan
+
+
+def test_columns_of_empty_and_small_tables(spark):
+    from ledgerlake.plans import profiles
+    from ledgerlake.sources.schemas import BRONZE
+
+    raw = {t: spark.createDataFrame([], schema) for t, schema in BRONZE.items()}
+    raw["erp_loc_a101"] = spark.createDataFrame([("b", None), ("b", None), ("", None), (None, None)], BRONZE["erp_loc_a101"])
+    raw["crm_sales_details"] = spark.createDataFrame([(None,) * 6 + (9, 10, 0), (None,) * 6 + (10, 10, None)], BRONZE["crm_sales_details"])
+    got = {(r.table_name, r.column_name): tuple(r)[2:] for r in profiles.profile_columns(raw).collect()}
+    assert len(got) == sum(len(s.fields) for s in BRONZE.values())
+    assert got["erp_loc_a101", "cid"] == (3, 2, 1, 2, "", "b")
+    assert got["erp_loc_a101", "cntry"] == got["erp_cust_az12", "bdate"] == (0, 0, 0, 0, None, None)
+    assert got["crm_sales_details", "sls_sales"] == (2, 2, 0, 1, "9", "10")
+    missing = profiles.rows_with_missing_values(raw).collect()
+    assert [tuple(r) for r in missing] == [("crm_sales_details", "sls_price", ",,,,,,10,10,")]
