@@ -33,6 +33,11 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     )
 
 
+def present_per_key(df: DataFrame, key: str, name: str = "present") -> DataFrame:
+    """How many rows hold each value of ``key``; missing keys form a group of their own that counts 0."""
+    return df.groupBy(key).agg(F.count(key).alias(name))
+
+
 def rows_with_missing(df: DataFrame, columns: Sequence[str], name: str = "missing") -> DataFrame:
     """Every row with a NULL in any of ``columns``, and the names of those columns in ``name``."""
     missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns]))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions import codes
 from ledgerlake.functions.amounts import imputed_amounts, imputed_amounts_as_written, repaired_amounts
 from ledgerlake.functions.dates import compact_to_date, format_compact_as_dmy, is_invalid_compact_date
-from ledgerlake.operators.quality import with_key_count
+from ledgerlake.operators.quality import present_per_key, with_key_count
 from ledgerlake.operators.ranking import latest_per_key, number_rows
 from ledgerlake.plans import silver
 
@@ -185,3 +185,8 @@ def test_hot_and_missing_keys_spread_over_the_join(spark):
     finally:
         for k, v in old.items():
             spark.conf.set(k, v)
+
+
+def test_missing_keys_count_nothing(spark):
+    rows = spark.createDataFrame([(1,), (1,), (2,), (None,), (None,)], "id long")
+    assert {tuple(r) for r in present_per_key(rows, "id").collect()} == {(1, 2), (2, 1), (None, 0)}
