@@ -92,7 +92,7 @@ def reconcile_revenue(raw_sales: DataFrame, star: Star) -> DataFrame:
     Raw amounts that are missing or not positive were filled, others kept or replaced; ``multiplied`` stands for
     the further fact rows of lines whose customer or product has several dimension rows.
     """
-    lines = with_dimension_rows(raw_sales.select(*clean_sales_columns(raw_sales), F.col("sls_sales").alias("source")), star)
+    lines = with_dimension_rows(raw_sales.select(*clean_sales_columns(raw_sales), F.col("sls_sales").alias("source")), star, repeated_only=True)
     source, clean = F.col("source").cast("bigint"), F.col("sls_sales").cast("bigint")
     further = F.coalesce("c", F.lit(1)) * F.coalesce("p", F.lit(1)) - 1
     reason = (

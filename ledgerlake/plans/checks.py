@@ -188,15 +188,27 @@ def products_without_category(clean: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def with_dimension_rows(lines: DataFrame, star: Star) -> DataFrame:
+#: Up to so many repeated keys are sent to every task; more of them meet the sales lines in a shuffle.
+SENT_KEYS = 500_000
+
+
+def with_dimension_rows(lines: DataFrame, star: Star, repeated_only: bool = False) -> DataFrame:
     """Sales lines with the number of customer rows (``c``) and product rows (``p``) that each matches, NULL for none.
 
     A clean line becomes one fact row for each customer row and product row that it matches, so these tell
-    how often it is repeated, before and without building the fact.
+    how often it is repeated, before and without building the fact.  With ``repeated_only`` a single row
+    counts as none; keys with several rows are few as a rule, and then the lines stay where they are.
     """
-    rows = lambda df, key, name: df.groupBy(key.alias("key")).agg(quality.count_rows().alias(name)).where("key is not null")
-    lines = skew_aware_left_join(lines, rows(star.dim_customers, F.col("customer_id"), "c"), F.col("sls_cust_id"), "key")
-    return skew_aware_left_join(lines, rows(star.dim_products, match_key(F.col("product_number")), "p"), match_key(F.col("sls_prd_key")), "key")
+    def count_matches(lines: DataFrame, dimension: DataFrame, key: Column, name: str, line_key: Column) -> DataFrame:
+        rows = dimension.groupBy(key.alias("key")).agg(quality.count_rows().alias(name)).where("key is not null")
+        if repeated_only:
+            rows = rows.where(F.col(name) > 1)
+            if rows.count() <= SENT_KEYS:
+                return lines.join(F.broadcast(rows), line_key == F.col("key"), "left").drop("key")
+        return skew_aware_left_join(lines, rows, line_key, "key")
+
+    lines = count_matches(lines, star.dim_customers, F.col("customer_id"), "c", F.col("sls_cust_id"))
+    return count_matches(lines, star.dim_products, match_key(F.col("product_number")), "p", match_key(F.col("sls_prd_key")))
 
 
 def check_multiplied_orders(sales: DataFrame, star: Star) -> DataFrame:

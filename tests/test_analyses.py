@@ -88,3 +88,18 @@ def test_revenue_explained(spark):
         (day(1), "missing", 1, 0, 10), (day(1), "multiplied", 3, 0, 30), (day(1), "not_positive", 1, -3, 4),
         (day(2), "replaced", 1, 99, 4), (day(2), "multiplied", 1, 0, 4), (None, "kept", 1, 8, 8),
     ])
+
+
+def test_revenue_is_reconciled_without_moving_the_sales_lines(spark, monkeypatch):
+    reconciled = lambda: ep.reconcile_revenue(spark, sf_dir("sf0.001"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for dimensions too large to send
+    try:
+        kept = reconciled()
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan
+        # Too many repeated keys to send: the lines are shuffled, with the same result.
+        monkeypatch.setattr(checks, "SENT_KEYS", -1)
+        assert normalized(reconciled().collect()) == normalized(kept.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
