@@ -26,7 +26,7 @@ from ledgerlake.operators.joins import skew_aware_left_join
 from ledgerlake.operators.quality import with_key_count
 from ledgerlake.operators.ranking import latest_per_key, number_rows
 from ledgerlake.plans.silver import CUSTOMER_TIEBREAK
-from ledgerlake.session import DEFAULT_AS_OF, as_date
+from ledgerlake.session import DEFAULT_AS_OF, as_date, run_concurrently
 
 
 def alt_silver_customers(raw: DataFrame) -> DataFrame:
@@ -276,14 +276,15 @@ ALT_SILVER_BUILDERS = {
 
 
 def alt_gold(clean: dict[str, DataFrame], as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """The alternate load's three gold objects from its six clean tables."""
-    return {
-        "alt_dim_customers": alt_dim_customers(
-            clean["alt_silver_customers"], clean["alt_silver_demographics"], clean["alt_silver_locations"], as_of
-        ),
-        "alt_dim_products": alt_dim_products(clean["alt_silver_products"], clean["alt_silver_categories"]),
-        "alt_fact_sales": alt_fact_sales(clean["alt_silver_sales"]),
-    }
+    """The alternate load's three gold objects from its six clean tables; products and sales are numbered concurrently."""
+    products, sales = run_concurrently(
+        [
+            ("alt_dim_products", lambda: alt_dim_products(clean["alt_silver_products"], clean["alt_silver_categories"])),
+            ("alt_fact_sales", lambda: alt_fact_sales(clean["alt_silver_sales"])),
+        ]
+    )
+    customers = alt_dim_customers(clean["alt_silver_customers"], clean["alt_silver_demographics"], clean["alt_silver_locations"], as_of)
+    return {"alt_dim_customers": customers, "alt_dim_products": products, "alt_fact_sales": sales}
 
 
 #: Clean tables of the load as documented, by name: their raw table and builder.
