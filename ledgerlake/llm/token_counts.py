@@ -57,9 +57,13 @@ class PrefixCounter(dict):
         for word in self.words(text):
             if before >= limit:
                 break
-            _, _, counts = next(self._last.tables([word]))
-            fits = max(start + i for i, n in enumerate(counts) if before + n <= limit)
-            start, before = start + len(word), before + counts[-1]
+            whole = self.get(word)
+            if whole is not None and before + whole <= limit:
+                fits = start + len(word)
+            else:  # only the word that the limit falls in is looked at prefix by prefix
+                _, _, counts = next(self._last.tables([word]))
+                fits, whole = max(start + i for i, n in enumerate(counts) if before + n <= limit), counts[-1]
+            start, before = start + len(word), before + whole
         return max(0, fits - 1)  # without the space that the model puts before a text
 
 
@@ -81,16 +85,19 @@ def count_tokens(docs: DataFrame, model_path: str, limit: int, text: str = "text
         counter = _counter(model)
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
-            tokens = [n for some in in_slices(texts) for n in counter.counts(some)]
+            tokens, fitting = [], []
+            for some in in_slices(texts):
+                counts = counter.counts(some)
+                tokens += counts
+                # At once, while the words of these texts are remembered.
+                fitting += [len(t) if n <= limit else counter.fitting(t, limit) for t, n in zip(some, counts)]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
                     pa.array([len(t.encode()) for t in texts], pa.int64()),
                     pa.array(tokens, pa.int64()),
                     pa.array([n > limit for n in tokens], pa.bool_()),
-                    pa.array(
-                        [len(t) if n <= limit else counter.fitting(t, limit) for t, n in zip(texts, tokens)], pa.int64()
-                    ),
+                    pa.array(fitting, pa.int64()),
                 ],
                 ["key", "n_bytes", "n_tokens", "over_limit", "fitting_chars"],
             )

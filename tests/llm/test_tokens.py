@@ -35,6 +35,18 @@ def test_counts_equal_the_library():
         assert counter.fitting(text, 7) == max(i for i, n in enumerate(prefixes) if n <= 7)
 
 
+def test_cutting_a_counted_text_looks_into_one_word_only(monkeypatch):
+    with open(model("piece_bpe_32k.model"), "rb") as f:
+        counter = token_counts.PrefixCounter(f.read())
+    text = " ".join(f"word{i}" for i in range(500))
+    uncounted = [counter.fitting(text, n) for n in (1, 700, 701, 702)]
+    counter.counts([text])
+    looked_into, tables = [], counter._last.tables
+    monkeypatch.setattr(counter._last, "tables", lambda words: looked_into.extend(words) or tables(words))
+    assert [counter.fitting(text, n) for n in (1, 700, 701, 702)] == uncounted
+    assert len(looked_into) <= 4
+
+
 def test_ids_equal_the_library_and_decode_back():
     path = model("byte_bpe_50k.json")
     with open(path, "rb") as f:
