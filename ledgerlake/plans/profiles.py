@@ -71,33 +71,47 @@ def _as_text(field: T.StructField) -> Column:
 def profile_columns(raw: dict[str, DataFrame]) -> DataFrame:
     """Of every raw column: values present, distinct and repeated, rows of the most frequent one, smallest and largest.
 
-    All columns of all tables are counted together, each value once per map task before the shuffle.
+    All columns of all tables are counted together, each value once per map task before the shuffle.  A value is
+    kept with its column's number only, and smallest and largest ones come from a pass of their own, so
+    no task has to sort the values it counts.
     """
+    number = {(t, c): i for i, (t, c) in enumerate((t, c) for t in SOURCE_TABLES for c in raw[t].columns)}
+
     def values(table: str) -> DataFrame:
         def entry(field: T.StructField) -> Column:
-            value = F.col(field.name)
-            # Numbers and dates compare by size, text by its characters.
-            size = {T.StringType: F.lit(None), T.DateType: F.unix_date(value.cast("date")), T.TimestampNTZType: F.unix_date(value.cast("date"))}
-            size = size[type(field.dataType)] if type(field.dataType) in size else value
-            return F.struct(F.lit(field.name).alias("column_name"), F.struct(size.cast("bigint").alias("size"), _as_text(field).alias("text")).alias("value"))
-
-        return raw[table].select(F.lit(table).alias("table_name"), F.inline(F.array(*[entry(f) for f in raw[table].schema.fields])))
-
-    column = ["table_name", "column_name"]
-    # A missing value stays as a row without text, so columns without any value are listed too.
-    counts = reduce(DataFrame.union, [values(t) for t in SOURCE_TABLES]).groupBy(*column, "value").agg(F.count(F.lit(1)).alias("n"))
-    filled = F.col("value.text").isNotNull()
-    present = lambda c: F.when(filled, c)
-    total = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
-    found = counts.groupBy(*column).agg(
-        total(F.sum(present(F.col("n")))).alias("filled"), F.count_if(filled).alias("distinct_values"),
-        F.count_if(filled & (F.col("n") > 1)).alias("repeated_values"), total(F.max(present(F.col("n")))).alias("most_rows"),
-        F.min(present(F.col("value")))["text"].alias("smallest"), F.max(present(F.col("value")))["text"].alias("largest"),
+            value, whole, text = F.col(field.name), F.lit(None), F.lit(None)
+            if isinstance(field.dataType, T.IntegralType):
+                whole = value
+            elif isinstance(field.dataType, (T.DateType, T.TimestampNTZType)):
+                whole = F.unix_date(value.cast("date"))
+            else:
+                text = _as_text(field)
+            return F.struct(F.lit(number[table, field.name]).alias("column"), whole.cast("bigint").alias("whole"), text.cast("string").alias("text"))
+
+        return raw[table].select(F.inline(F.array(*[entry(f) for f in raw[table].schema.fields])))
+
+    def ends(table: str) -> DataFrame:
+        """One row per column, also of an empty table."""
+        fields = raw[table].schema.fields
+        found = raw[table].agg(*[end(f.name).alias(f"{name}_{f.name}") for f in fields for name, end in (("min", F.min), ("max", F.max))])
+        text = lambda f, name: _as_text(T.StructField(f"{name}_{f.name}", f.dataType))
+        return found.select(F.inline(F.array(*[
+            F.struct(
+                F.lit(number[table, f.name]).alias("column"), F.lit(table).alias("table_name"), F.lit(f.name).alias("column_name"),
+                text(f, "min").alias("smallest"), text(f, "max").alias("largest"),
+            )
+            for f in fields
+        ])))
+
+    counts = reduce(DataFrame.union, [values(t) for t in SOURCE_TABLES]).groupBy("column", "whole", "text").agg(F.count(F.lit(1)).alias("n"))
+    found = counts.where("whole is not null or text is not null").groupBy("column").agg(
+        F.sum("n").alias("filled"), F.count(F.lit(1)).alias("distinct_values"),
+        F.count_if(F.col("n") > 1).alias("repeated_values"), F.max("n").alias("most_rows"),
+    )
+    totals = ["filled", "distinct_values", "repeated_values", "most_rows"]
+    return reduce(DataFrame.union, [ends(t) for t in SOURCE_TABLES]).join(found, "column", "left").fillna(0, totals).select(
+        "table_name", "column_name", *totals, "smallest", "largest"
     )
-    # Empty tables have no rows at all; their columns are known from the schema.
-    names = [F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name")) for t in SOURCE_TABLES for c in raw[t].columns]
-    listed = raw[SOURCE_TABLES[0]].sparkSession.range(1).select(F.inline(F.array(*names)))
-    return listed.join(found, column, "left").fillna(0, ["filled", "distinct_values", "repeated_values", "most_rows"])
 
 
 def null_counts(raw: dict[str, DataFrame]) -> DataFrame:

@@ -49,6 +49,12 @@ def test_clean_sales_scan_reads_only_needed_columns(spark):
     assert "ReadSchema: struct<sls_due_dt:int>" in plan
 
 
+def test_column_profile_does_not_sort_the_values_it_counts(spark):
+    plan = _plan(ep.profile_columns(spark, sf_dir("sf0.001")))
+    assert "HashAggregate(keys=[column" in plan
+    assert "SortAggregate(key=[]" in plan and plan.count("SortAggregate(key=[") == plan.count("SortAggregate(key=[]")
+
+
 def test_columns_of_empty_and_small_tables(spark):
     from ledgerlake.plans import profiles
     from ledgerlake.sources.schemas import BRONZE
