@@ -10,11 +10,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
+from ledgerlake.llm.batches import slices as _slices
 from ledgerlake.llm.bpe import LastTokens, tokens_of
 
 #: How byte-level BPE cuts a text into words before merging.
@@ -98,15 +98,6 @@ def codec(config: bytes) -> ByteCodec:
     return ByteCodec(config)
 
 
-def _slices(batch: pa.RecordBatch, text: str, size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
-    """Consecutive rows of a batch whose texts start within the same ``size`` bytes."""
-    lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-    group = (np.cumsum(lengths) - lengths) // size
-    starts = [0, *(np.flatnonzero(np.diff(group)) + 1), len(batch)]
-    for start, end in zip(starts, starts[1:]):
-        yield batch.slice(start, end - start)
-
-
 def encode(df: DataFrame, config_path: str, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
     """Add ``ids``: the token ids of ``text`` as little-endian unsigned 32-bit integers.
 

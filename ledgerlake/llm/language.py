@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from ledgerlake.llm.batches import slices
+
 #: The answer for texts without letters.
 UNDETERMINED = "und"
 #: N-grams are told apart by hashes of so many values.
@@ -112,7 +114,7 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFr
     shared = docs.sparkSession.sparkContext.broadcast(model)  # languages x buckets: it doesn't grow with the data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, text)):
             names, scores = shared.value.predict(batch.column(text).to_pylist())
             added = [pa.array(names, pa.string()), pa.array(scores, pa.float64())]
             yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, "lang_pred", "score"])

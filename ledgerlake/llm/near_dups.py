@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.batches import slices
 from ledgerlake.llm.links import Scratch, components
 
 #: Two sets that are just similar enough share no table key at most so often.
@@ -121,7 +122,7 @@ def _sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """id, n_shingles, digest of the shingle set, and for other than empty sets band values and parities."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "text")):
             sets = [shingles(t.as_py(), size) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -162,15 +163,16 @@ def _table_keys(nodes: DataFrame, percent: int, steps: Scratch) -> DataFrame:
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int, steps: Scratch) -> DataFrame:
     """The pairs (``a``, ``b``) whose whole shingle sets are similar enough."""
 
+    def similar(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sets, kept = lru_cache(maxsize=8)(lambda text: shingles(text, size)), []
+        for a, b in zip(batch.column("text_a"), batch.column("text_b")):
+            own, other = shingles(a.as_py(), size), sets(b.as_py())
+            common = len(np.intersect1d(own, other, assume_unique=True))
+            kept.append(100 * common >= percent * (len(own) + len(other) - common))
+        return batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets = lru_cache(maxsize=8)(lambda text: shingles(text, size))
-        for batch in batches:
-            kept = []
-            for a, b in zip(batch.column("text_a"), batch.column("text_b")):
-                own, other = shingles(a.as_py(), size), sets(b.as_py())
-                common = len(np.intersect1d(own, other, assume_unique=True))
-                kept.append(100 * common >= percent * (len(own) + len(other) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+        return map(similar, batches)  # unlike a loop, it lets go of a batch before it reads the next
 
     ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     needed = steps.keep(texts.join(ends, "id"), "texts")

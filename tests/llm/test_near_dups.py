@@ -3,9 +3,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from ledgerlake.llm.near_dups import band_values, near_duplicates, partners, table_sizes
+from ledgerlake.llm.near_dups import _sets, band_values, near_duplicates, partners, table_sizes
 
 
 def all_pairs(rows, size, percent):
@@ -63,3 +64,18 @@ def test_sets_at_the_bound_share_a_table_key(percent):
         same = band_values(found[lacking:], percent) == band_values(found[:-lacking], percent)
         missed += not same[ends].all(axis=1).any()
     assert missed <= 1
+
+
+class Task:
+    """Takes a step's function over Arrow batches instead of running it, as one task would get it."""
+
+    def mapInArrow(self, run, schema):
+        return run
+
+
+def test_long_texts_are_worked_on_in_small_pieces():
+    texts = [f"{i} " + "word " * 20_000 for i in range(200)] + [None, ""]  # 20 MB
+    batch = pa.RecordBatch.from_pydict({"id": list(range(202)), "text": texts})
+    parts = list(_sets(Task(), 5, 80)(iter([batch])))
+    assert [i for p in parts for i in p["id"].to_pylist()] == list(range(202))
+    assert max(map(len, parts)) <= 41
